@@ -91,7 +91,7 @@ def url_path(c: Column | str) -> Column:
     A text without ``scheme://`` is taken as a bare path, as URL parsers do.
     Outer white space is ignored.
     """
-    u = F.trim(_col(c), " \t\r\n")
+    u = trim_space(_col(c))
     return F.when(u.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), F.regexp_extract(u, _URL_WITH_HOST, 1)) \
         .otherwise(F.regexp_extract(u, _URL_NO_HOST, 1))
 
@@ -101,8 +101,8 @@ def product_name_from_url(c: Column | str) -> Column:
     path = F.regexp_replace(url_path(c), r"^/+|/+$", "")
     parts = F.split(path, "/")
     n = F.size(parts)
-    last = F.element_at(parts, -1)
-    slug = F.when((last == "p") & (n >= 2), F.element_at(parts, -2)).otherwise(last)
+    last = F.try_element_at(parts, F.lit(-1))
+    slug = F.when((last == "p") & (n >= 2), F.try_element_at(parts, F.lit(-2))).otherwise(last)
     s = F.regexp_replace(slug, r"\.html", "")
     s = F.regexp_replace(s, r"[_\-]", " ")
     s = F.regexp_replace(s, r"\b[0-9]{5,}\b", "")
@@ -114,8 +114,8 @@ def clean_display_name(c: Column | str) -> Column:
     """One-line product name without a leading breadcrumb ('Inicio > ... > ')."""
     lines = F.filter(F.transform(F.split(_col(c), r"\r\n|\r|\n"), lambda x: F.trim(x)),
                      lambda x: x != "")
-    first = F.element_at(lines, 1)
+    first = F.try_element_at(lines, F.lit(1))
     joined = F.when((F.size(lines) > 1) & (F.length(first) < 10),
-                    F.concat_ws(" ", first, F.element_at(lines, 2))).otherwise(first)
+                    F.concat_ws(" ", first, F.try_element_at(lines, F.lit(2)))).otherwise(first)
     stripped = F.trim(F.regexp_replace(joined, r"^.*>\s*", ""))
     return F.when(stripped == "", joined).otherwise(stripped)
