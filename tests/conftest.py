@@ -68,10 +68,10 @@ def _norm(v):
         return ("t", v)
     if isinstance(v, dict):
         return ("m", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+    if hasattr(v, "asDict"):
+        return ("m", tuple(sorted((k, _norm(x)) for k, x in v.asDict().items())))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return ("r", tuple(_norm(x) for x in v))
     return ("v", v)
 
 
