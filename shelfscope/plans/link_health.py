@@ -7,10 +7,18 @@ like the Parquet files; tests run them in DuckDB and compare.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.operators import link_health as H
+from shelfscope.operators import loading as L
 from shelfscope.plans.common import tables
+from shelfscope.session import new_output_dir
+from shelfscope.sources.snapshots import write_snapshot
+
+LOG = logging.getLogger(__name__)
 
 
 def repair_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +62,57 @@ def apply_link_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.apply_link_corrections(t.links, t.corrections)
 
 
+def link_health_cycle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Whole link-health job; returns the next links table.
+
+    1. The newest raw snapshot's failed rows become a failure report,
+       written as a CSV snapshot under ``<root>/failure_reports`` (writing
+       the same snapshot again replaces it).  Failures per store are written
+       to ``<root>/failures_by_store`` and logged.
+    2. The newest failure report (the one just written, unless an older
+       saved report is newer) becomes the repair queue with search
+       suggestions, written under ``<root>/repair_queue``.
+    3. The newest correction set is applied to the links; the next links
+       version is written under ``<root>/links/snapshot_ts=<correction time>``
+       and returned.
+
+    Every output is keyed by the snapshot it came from and overwritten in
+    place, so running the cycle again on the same input changes nothing.
+    """
+    t = tables(spark, data_dir)
+    root = (root or new_output_dir(spark, "link_health")).rstrip("/")
+
+    failures = L.broken_links(H.newest_rows(t.raw_observations))
+    write_snapshot(failures, f"{root}/failure_reports")
+    by_store = L.failures_by_store(failures)
+    write_snapshot(by_store, f"{root}/failures_by_store", fmt="parquet")
+    for row in spark.read.parquet(f"{root}/failures_by_store").toLocalIterator():
+        LOG.info("failures at %s for store %r: %s", row["snapshot_ts"], row["store"],
+                 row["failures"])
+
+    report_ts = H.newest_ts(failures)
+    saved = t.failure_reports
+    if report_ts is not None:
+        saved = saved.filter(F.col("snapshot_ts") != F.lit(report_ts)).unionByName(
+            failures.select(*saved.columns))
+    queue = H.repair_queue(saved)
+    queue_ts = H.newest_ts(saved)
+    repairs = H.with_suggestions(queue).withColumn("snapshot_ts",
+                                                   F.lit(queue_ts).cast("timestamp"))
+    write_snapshot(repairs, f"{root}/repair_queue")
+
+    links_next = H.apply_link_corrections(t.links, t.corrections)
+    version = H.newest_ts(t.corrections)
+    write_snapshot(links_next.withColumn("snapshot_ts", F.lit(version).cast("timestamp")),
+                   f"{root}/links", fmt="parquet")
+    written = spark.read.parquet(f"{root}/links")
+    if version is None:
+        written = written.filter(F.col("snapshot_ts").isNull())
+    else:
+        written = written.filter(F.col("snapshot_ts") == F.lit(version))
+    return written.select("link_id", "url", "active", "synced_at")
+
+
 # --- the same results in SQL -------------------------------------------------
 
 _NEWEST_REPORT = "(SELECT max(snapshot_ts) FROM failure_reports)"

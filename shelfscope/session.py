@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Work folders made for local sessions that lack the setting, by application id.
+_LOCAL_WORK_DIRS: dict[str, str] = {}
 
 # Settings every job relies on: UTC timestamps, ANSI semantics, AQE with
 # skew-join splitting and partition coalescing.
@@ -61,11 +63,12 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for job output and checkpoints.
 
     Reads ``spark.checkpoint.dir``.  When it is unset and the session runs in
-    local mode, a new temporary folder is created and recorded in the session,
-    so later calls return the same folder.  A cluster session without the
+    local mode, a new temporary folder is created and remembered for the
+    application, so later calls return the same folder.  A cluster session without the
     setting is an error: a machine-local folder would not be shared.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
+    current = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_WORK_DIRS.get(
+        spark.sparkContext.applicationId)
     if current:
         return current.rstrip("/")
     master = spark.sparkContext.master or ""
@@ -73,7 +76,7 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a shared folder before running jobs on a cluster")
     folder = tempfile.mkdtemp(prefix="shelfscope-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
+    _LOCAL_WORK_DIRS[spark.sparkContext.applicationId] = folder
     spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
     return folder
 

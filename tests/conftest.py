@@ -10,12 +10,11 @@ import datetime
 import decimal
 import math
 import os
-import tempfile
 import time
 
 import pytest
 
-from shelfscope.session import build_session
+from shelfscope.session import build_session, work_dir
 from shelfscope.tables import TABLE_NAMES, table_path
 
 
@@ -36,10 +35,7 @@ def spark():
     session = build_session(master="local[4]", app_name="shelfscope-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "4g",
                                    "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="shelfscope-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder + "/rdd")
+    work_dir(session)
     yield session
 
 
