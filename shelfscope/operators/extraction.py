@@ -8,13 +8,17 @@ selector) and has a rank; lower ranks are tried first.
 
 The pipeline is:
 
-* :func:`page_candidates`  one row per element that matches a rule;
-* ``resolve_*``            one value per page and field from its candidates;
+* :func:`with_candidates`  each page once: its matching elements as an array
+  of (field, rule rank, position, text, visibility, context) structs;
+* ``resolve_*``            one value per page and field, picked from that array
+  with higher-order functions (filter, min over structs, sort);
 * :func:`extract_observations` one raw row per page, with the error type
   chosen by precedence and the link id attached.
 
-Everything is column expressions and aggregations keyed by page, so pages
-are processed where they are read and only small per-page results shuffle.
+A page's HTML is parsed once, in the task that reads it, and every field is
+resolved within the same row: nothing but the final rows shuffles, and only
+:func:`extract_observations` joins (to the links, for their stored URL).
+:func:`page_candidates` is the same array exploded to one row per element.
 """
 
 from __future__ import annotations
@@ -99,135 +103,214 @@ def _coloured_promo(el: Column) -> Column:
             & F.lower(el["text"]).rlike(words))
 
 
+def _annotate(store: Column):
+    """Function for ``transform``: an element and its index become a candidate struct."""
+    def annotate(el: Column, i: Column) -> Column:
+        field, rank = _rule_match(store, el)
+        promo = _coloured_promo(el)
+        return F.struct(
+            F.when(field.isNull() & promo, F.lit("promo")).otherwise(field).alias("field"),
+            F.when(rank.isNull() & promo, F.lit(8)).otherwise(rank).alias("rule_rank"),
+            i.cast("int").alias("position"), el["tag"].alias("tag"),
+            el["class"].alias("class"), el["text"].alias("text"),
+            el["visible"].alias("visible"), el["disabled"].alias("disabled"),
+            el["context"].alias("context"))
+    return annotate
+
+
+CANDIDATES = "_cands"
+CANDIDATE_TYPE = ("array<struct<field:string,rule_rank:int,position:int,tag:string,class:string,"
+                  "text:string,visible:boolean,disabled:boolean,context:string>>")
+
+
+def with_candidates(pages: DataFrame) -> DataFrame:
+    """Keyed pages with ``_cands``: the elements a rule of the page's store matches.
+
+    Pages without HTML get an empty array.  The array is in document order.
+    """
+    keyed = with_page_id(pages)
+    annotated = F.transform(H.elements(F.col("html")), _annotate(F.col("store")))
+    matched = F.filter(annotated, lambda c: c["field"].isNotNull())
+    return keyed.withColumn(CANDIDATES, F.coalesce(matched, F.array().cast(CANDIDATE_TYPE)))
+
+
 def page_candidates(pages: DataFrame) -> DataFrame:
     """One row per page element that a rule of its store's profile matches."""
-    keyed = with_page_id(pages).filter(F.col("html").isNotNull())
-    exploded = keyed.select("page_id", "link_id", "store", "url",
-                            F.posexplode(H.elements(F.col("html"))).alias("position", "el"))
-    field, rank = _rule_match(F.col("store"), F.col("el"))
-    field = F.when(field.isNull() & _coloured_promo(F.col("el")), F.lit("promo")).otherwise(field)
-    rank = F.when(rank.isNull() & _coloured_promo(F.col("el")), F.lit(8)).otherwise(rank)
-    return (exploded.select("page_id", "link_id", "store", "url", field.alias("field"),
-                            rank.alias("rule_rank"), F.col("position").cast("int").alias("position"),
-                            F.col("el.tag").alias("tag"), F.col("el.class").alias("class"),
-                            F.col("el.text").alias("text"), F.col("el.visible").alias("visible"),
-                            F.col("el.disabled").alias("disabled"),
-                            F.col("el.context").alias("context"))
-            .filter(F.col("field").isNotNull()))
-
-
-def _first_text(candidates: DataFrame, field: str, alias: str, main_only: bool = True,
-                visible_only: bool = True) -> DataFrame:
-    """Per page, the text of the first non-empty candidate of ``field`` (rank, position)."""
-    c = candidates.filter((F.col("field") == field) & (F.col("text") != ""))
-    if main_only:
-        c = c.filter(F.col("context") == "main")
-    if visible_only:
-        c = c.filter(F.col("visible"))
-    return c.groupBy("page_id").agg(
-        F.min_by("text", F.struct("rule_rank", "position")).alias(alias))
-
-
-def resolve_names(pages: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Product name per page: first non-empty name candidate, else the URL slug."""
-    names = _first_text(candidates, "name", "_raw")
-    base = with_page_id(pages).select("page_id", "link_id", "store", "url")
-    out = base.join(names, "page_id", "left")
-    cleaned = clean_display_name(F.col("_raw"))
-    fallback = F.when(F.col("store").isin(*URL_NAME_FALLBACK_STORES),
-                      product_name_from_url(F.col("url")))
+    return (with_candidates(pages)
+            .select("page_id", "link_id", "store", "url",
+                    F.explode(CANDIDATES).alias("c"))
+            .select("page_id", "link_id", "store", "url", "c.field", "c.rule_rank",
+                    "c.position", "c.tag", "c.class", "c.text", "c.visible", "c.disabled",
+                    "c.context"))
+
+
+def _of(field: str, main_only: bool = True, visible_only: bool = True):
+    def keep(c: Column) -> Column:
+        cond = (c["field"] == field) & (c["text"] != "")
+        if main_only:
+            cond = cond & (c["context"] == "main")
+        if visible_only:
+            cond = cond & c["visible"]
+        return cond
+    return keep
+
+
+def first_text(field: str, cands: Column | None = None) -> Column:
+    """Text of the page's first non-empty visible main-content candidate, by (rank, position)."""
+    cands = F.col(CANDIDATES) if cands is None else cands
+    keyed = F.transform(F.filter(cands, _of(field)),
+                        lambda c: F.struct(c["rule_rank"].alias("r"), c["position"].alias("p"),
+                                           c["text"].alias("t")))
+    return F.array_min(keyed)["t"]
+
+
+def names(url: Column | None = None, store: Column | None = None) -> Column:
+    """Struct (raw_name, name, name_source) from the name candidates and the URL slug."""
+    url = F.col("url") if url is None else url
+    store = F.col("store") if store is None else store
+    raw = first_text("name")
+    cleaned = clean_display_name(raw)
+    fallback = F.when(store.isin(*URL_NAME_FALLBACK_STORES), product_name_from_url(url))
     source = (F.when(cleaned.isNotNull() & (cleaned != ""), F.lit("page"))
               .when(fallback.isNotNull(), F.lit("url")))
-    return out.select("page_id", "link_id", "store",
-                      F.when(source == "page", F.col("_raw")).otherwise(fallback).alias("raw_name"),
-                      F.when(source == "page", cleaned).otherwise(fallback).alias("name"),
-                      source.alias("name_source"))
+    return F.struct(F.when(source == "page", raw).otherwise(fallback).alias("raw_name"),
+                    F.when(source == "page", cleaned).otherwise(fallback).alias("name"),
+                    source.alias("name_source"))
+
+
+def resolve_names(pages: DataFrame) -> DataFrame:
+    """Product name per page: first non-empty name candidate, else the URL slug."""
+    return with_candidates(pages).select("page_id", "link_id", "store",
+                                         names().alias("n")).select(
+        "page_id", "link_id", "store", "n.raw_name", "n.name", "n.name_source")
 
 
-def rank_price_candidates(candidates: DataFrame) -> DataFrame:
-    """Every price-bearing candidate with validity, tier and rank within its page.
+def price_ranking(cands: Column | None = None) -> Column:
+    """The page's price candidates, best first, each with value, tier, validity and rank.
 
     Tier 1 is the profile's selling price, 2 its list price, 3 any other
     price in the main content; prices in the header (cart total) or the
     related-products section are tier 4.  A candidate is valid when it is
-    visible and parses to more than zero.  Rank 1 is the product's own price.
+    visible and parses to more than zero.  Rank 1 is the product's own price
+    when it is valid and below tier 4.
     """
-    c = candidates.filter(F.col("field").isin("selling", "list", "price"))
-    value = shelf_price(F.col("text"))
-    tier = (F.when(F.col("context") != "main", F.lit(4))
-            .when(F.col("field") == "selling", F.lit(1))
-            .when(F.col("field") == "list", F.lit(2)).otherwise(F.lit(3)))
-    valid = F.col("visible") & F.coalesce(value > 0, F.lit(False))
-    scored = c.select("page_id", "link_id", "store", "field", "position", "context", "text",
-                      value.alias("value"), tier.alias("tier"), valid.alias("valid"))
-    w = Window.partitionBy("page_id").orderBy(F.col("valid").desc(), "tier", "position")
-    return scored.withColumn("rank", F.row_number().over(w).cast("int")) \
-        .withColumn("own_price", (F.col("rank") == 1) & F.col("valid") & (F.col("tier") < 4))
-
-
-def resolve_price_pairs(candidates: DataFrame) -> DataFrame:
-    """Selling and list price per page; a missing list price takes the selling price."""
-    ranked = rank_price_candidates(candidates).filter(F.col("valid") & (F.col("tier") <= 2))
-    def pick(alias: str) -> Column:
-        return F.min_by(F.col("value"), F.col("position")).alias(alias)
-
-    sell = ranked.filter(F.col("field") == "selling").groupBy("page_id").agg(pick("selling_price"))
-    lst = ranked.filter(F.col("field") == "list").groupBy("page_id").agg(pick("list_price"))
-    pairs = sell.join(lst, "page_id", "full")
-    return pairs.select("page_id", "selling_price",
-                        F.coalesce(F.col("list_price"), F.col("selling_price")).alias("list_price"))
-
-
-def resolve_unit_prices(candidates: DataFrame) -> DataFrame:
-    """Displayed per-unit price and unit label per page (nothing derived from pack size)."""
-    first = _first_text(candidates, "unit", "unit_text")
-    text = F.col("unit_text")
+    cands = F.col(CANDIDATES) if cands is None else cands
+    priced = F.filter(cands, lambda c: c["field"].isin("selling", "list", "price"))
+
+    def score(c: Column) -> Column:
+        value = shelf_price(c["text"])
+        valid = c["visible"] & F.coalesce(value > 0, F.lit(False))
+        tier = (F.when(c["context"] != "main", F.lit(4))
+                .when(c["field"] == "selling", F.lit(1))
+                .when(c["field"] == "list", F.lit(2)).otherwise(F.lit(3)))
+        return F.struct((~valid).alias("_invalid"), tier.alias("tier"),
+                        c["position"].alias("position"), c["field"].alias("field"),
+                        c["context"].alias("context"), c["text"].alias("text"),
+                        value.alias("value"), valid.alias("valid"))
+    ordered = F.array_sort(F.transform(priced, score))
+    return F.transform(ordered, lambda c, i: F.struct(
+        c["field"].alias("field"), c["position"].alias("position"),
+        c["context"].alias("context"), c["text"].alias("text"), c["value"].alias("value"),
+        c["tier"].alias("tier"), c["valid"].alias("valid"), (i + 1).cast("int").alias("rank"),
+        ((i == 0) & c["valid"] & (c["tier"] < 4)).alias("own_price")))
+
+
+def rank_price_candidates(pages: DataFrame) -> DataFrame:
+    """Every price-bearing candidate of every page with validity, tier and rank."""
+    return (with_candidates(pages)
+            .select("page_id", "link_id", "store", F.explode(price_ranking()).alias("c"))
+            .select("page_id", "link_id", "store", "c.field", "c.position", "c.context",
+                    "c.text", "c.value", "c.tier", "c.valid", "c.rank", "c.own_price"))
+
+
+def price_pair(ranking: Column | None = None) -> Column:
+    """Struct (selling_price, list_price); a missing list price takes the selling price."""
+    ranking = price_ranking() if ranking is None else ranking
+    usable = F.filter(ranking, lambda c: c["valid"] & (c["tier"] <= 2))
+
+    def first_of(field: str) -> Column:
+        picked = F.filter(usable, lambda c: c["field"] == field)
+        return F.array_min(F.transform(picked, lambda c: F.struct(
+            c["position"].alias("p"), c["value"].alias("v"))))["v"]
+    selling = first_of("selling")
+    return F.struct(selling.alias("selling_price"),
+                    F.coalesce(first_of("list"), selling).alias("list_price"))
+
+
+def resolve_price_pairs(pages: DataFrame) -> DataFrame:
+    """Selling and list price per page that has either."""
+    return (with_candidates(pages).select("page_id", price_pair().alias("p"))
+            .select("page_id", "p.selling_price", "p.list_price")
+            .filter(F.col("selling_price").isNotNull() | F.col("list_price").isNotNull()))
+
+
+def unit_price() -> Column:
+    """Struct (unit_text, unit_price, unit) from the page's displayed per-unit price."""
+    text = first_text("unit")
     unit = F.coalesce(
         F.nullif(F.regexp_extract(text, r"(?i)\bpor\s+([a-záéíóúñ]+)", 1), F.lit("")),
         F.nullif(F.regexp_extract(text, r"(?i)\bx\s*([a-záéíóúñ]+)\s*$", 1), F.lit("")))
-    return first.select("page_id", "unit_text", shelf_price(text).alias("unit_price"),
-                        F.lower(unit).alias("unit"))
+    return F.struct(text.alias("unit_text"), shelf_price(text).alias("unit_price"),
+                    F.lower(unit).alias("unit"))
+
+
+def resolve_unit_prices(pages: DataFrame) -> DataFrame:
+    """Displayed per-unit price and unit label per page (nothing derived from pack size)."""
+    return (with_candidates(pages).select("page_id", unit_price().alias("u"))
+            .filter(F.col("u.unit_text").isNotNull())
+            .select("page_id", "u.unit_text", "u.unit_price", "u.unit"))
+
 
+def promotions() -> Column:
+    """Valid, cleaned badges of the page in document order (see ``normalize_items``)."""
+    badges = F.filter(F.col(CANDIDATES), _of("promo"))
+    return normalize_items(F.transform(badges, lambda c: c["text"]))
 
-def collect_promotions(candidates: DataFrame) -> DataFrame:
-    """Valid, cleaned and ordered promotion badges per page."""
-    promos = candidates.filter((F.col("field") == "promo") & F.col("visible")
-                               & (F.col("context") == "main") & (F.col("text") != ""))
-    gathered = promos.groupBy("page_id").agg(
-        F.array_sort(F.collect_list(F.struct("position", "text"))).alias("_items"))
-    return gathered.select("page_id", normalize_items(
-        F.transform("_items", lambda x: x["text"])).alias("promotions"))
 
+def collect_promotions(pages: DataFrame) -> DataFrame:
+    """Valid, cleaned and ordered promotion badges per page that shows any badge."""
+    return (with_candidates(pages)
+            .filter(F.exists(CANDIDATES, _of("promo")))
+            .select("page_id", promotions().alias("promotions")))
 
-def flag_error_pages(pages: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Not-found pages by title, body text or an error marker class."""
-    keyed = with_page_id(pages).filter(F.col("html").isNotNull())
-    markers = candidates.filter(F.col("field") == "error").select("page_id").distinct() \
-        .withColumn("_marker", F.lit(True))
+
+def error_flags() -> Column:
+    """Struct (by_title, by_body, by_marker, is_error): is the page a not-found page."""
     title = F.lower(H.page_title(F.col("html")))
     body = F.lower(H.body_text(F.col("html")))
-    by_title = title.rlike(NOT_FOUND_TITLE)
-    by_body = body.rlike(NOT_FOUND_BODY)
-    out = keyed.select("page_id", "link_id", by_title.alias("by_title"),
-                       by_body.alias("by_body")).join(markers, "page_id", "left")
-    return out.select("page_id", "link_id", "by_title", "by_body",
-                      F.coalesce("_marker", F.lit(False)).alias("by_marker"),
-                      (F.col("by_title") | F.col("by_body") | F.coalesce("_marker", F.lit(False)))
-                      .alias("is_error"))
-
-
-def resolve_availability(candidates: DataFrame) -> DataFrame:
-    """Stock status per page: a stock label or disabled buy button says out of stock."""
-    c = candidates.filter(F.col("field").isin("stock", "buy") & (F.col("context") == "main"))
-    out_label = (F.col("field") == "stock") & F.lower(F.col("text")).rlike(OUT_OF_STOCK)
-    disabled = (F.col("field") == "buy") & F.col("disabled")
-    enabled = (F.col("field") == "buy") & ~F.col("disabled")
-    agg = c.groupBy("page_id").agg(
-        F.max(out_label).alias("_out"), F.max(disabled).alias("_disabled"),
-        F.max(enabled).alias("_enabled"))
-    status = (F.when(F.col("_out") | F.col("_disabled"), F.lit("sin_stock"))
-              .when(F.col("_enabled"), F.lit("disponible")).otherwise(F.lit("desconocido")))
-    return agg.select("page_id", status.alias("availability"))
+    by_title = F.coalesce(title.rlike(NOT_FOUND_TITLE), F.lit(False))
+    by_body = F.coalesce(body.rlike(NOT_FOUND_BODY), F.lit(False))
+    by_marker = F.exists(CANDIDATES, lambda c: c["field"] == "error")
+    return F.struct(by_title.alias("by_title"), by_body.alias("by_body"),
+                    by_marker.alias("by_marker"),
+                    (by_title | by_body | by_marker).alias("is_error"))
+
+
+def flag_error_pages(pages: DataFrame) -> DataFrame:
+    """Not-found pages by title, body text or an error marker class (pages with HTML)."""
+    return (with_candidates(pages).filter(F.col("html").isNotNull())
+            .select("page_id", "link_id", error_flags().alias("e"))
+            .select("page_id", "link_id", "e.by_title", "e.by_body", "e.by_marker",
+                    "e.is_error"))
+
+
+def availability() -> Column:
+    """Stock status: a stock label or disabled buy button says out of stock."""
+    main = F.filter(F.col(CANDIDATES), lambda c: c["field"].isin("stock", "buy")
+                    & (c["context"] == "main"))
+    out_label = F.exists(main, lambda c: (c["field"] == "stock")
+                         & F.lower(c["text"]).rlike(OUT_OF_STOCK))
+    disabled = F.exists(main, lambda c: (c["field"] == "buy") & c["disabled"])
+    enabled = F.exists(main, lambda c: (c["field"] == "buy") & ~c["disabled"])
+    return (F.when(F.size(main) == 0, F.lit(None).cast("string"))
+            .when(out_label | disabled, F.lit("sin_stock"))
+            .when(enabled, F.lit("disponible")).otherwise(F.lit("desconocido")))
+
+
+def resolve_availability(pages: DataFrame) -> DataFrame:
+    """Stock status per page that shows a stock label or a buy button."""
+    return (with_candidates(pages).select("page_id", availability().alias("availability"))
+            .filter(F.col("availability").isNotNull()))
 
 
 def _price_text(v: Column) -> Column:
@@ -239,52 +322,53 @@ RAW_COLUMNS = ["page_id", "link_id", "store", "url", "name", "list_price", "prom
                "unit_price", "unit", "promotions", "fetched_at", "error_type", "page_title"]
 
 
-def extract_observations(pages: DataFrame, links: DataFrame,
-                         candidates: DataFrame | None = None) -> DataFrame:
-    """One raw row per stored page, error type by precedence, link id attached.
+def page_observations(pages: DataFrame) -> DataFrame:
+    """One row per stored page with every resolved field (no join, no shuffle).
 
-    Precedence: fetch failure, not-found page, page with no usable element
-    (``SIN_DATOS``), missing name, missing price, out of stock.
+    Error type by precedence: fetch failure, not-found page, page with no
+    usable element (``SIN_DATOS``), missing name, missing price, out of stock.
     """
-    if candidates is None:
-        candidates = page_candidates(pages)
-    keyed = with_page_id(pages)
+    c = with_candidates(pages)
     # Raw rows keep the name as shown (line breaks, breadcrumbs); cleaning is a later step.
-    names = resolve_names(pages, candidates).select("page_id", F.col("raw_name").alias("name"))
-    prices = resolve_price_pairs(candidates)
-    units = resolve_unit_prices(candidates).select("page_id", "unit_price", "unit")
-    promos = collect_promotions(candidates)
-    errors = flag_error_pages(pages, candidates).select("page_id", "is_error")
-    stock = resolve_availability(candidates)
-    used = candidates.select("page_id").distinct().withColumn("_any", F.lit(True))
-    lk = links.select("link_id", F.col("url").alias("_link_url"))
-    rows = (keyed.join(names, "page_id", "left").join(prices, "page_id", "left")
-            .join(units, "page_id", "left").join(promos, "page_id", "left")
-            .join(errors, "page_id", "left").join(stock, "page_id", "left")
-            .join(used, "page_id", "left").join(lk, "link_id", "left"))
+    resolved = c.select(
+        "page_id", "link_id", "store", "url", "final_url", "html", "fetch_error", "fetched_at",
+        names().alias("_n"), price_pair().alias("_p"), unit_price().alias("_u"),
+        promotions().alias("_promos"), error_flags()["is_error"].alias("_is_error"),
+        availability().alias("_stock"), (F.size(CANDIDATES) > 0).alias("_any"))
+    name = F.col("_n.raw_name")
     error = (F.when(F.col("fetch_error").isNotNull() | F.col("html").isNull(), F.lit(ERROR_FETCH))
-             .when(F.coalesce("is_error", F.lit(False)), F.lit(ERROR_NOT_FOUND))
-             .when(F.col("_any").isNull(), F.lit(ERROR_EMPTY))
-             .when(F.col("name").isNull() | (F.col("name") == ""), F.lit(ERROR_NO_NAME))
-             .when(F.col("selling_price").isNull(), F.lit(ERROR_NO_PRICE))
-             .when(F.col("availability") == "sin_stock", F.lit(ERROR_NO_STOCK)))
-    promo = F.when(F.col("selling_price") < F.col("list_price"), F.col("selling_price"))
-    return rows.select(
-        "page_id", "link_id", "store", F.coalesce("_link_url", "url").alias("url"), "name",
-        _price_text(F.col("list_price")).alias("list_price"),
-        _price_text(promo).alias("promo_price"),
-        _price_text(F.col("unit_price")).alias("unit_price"), "unit",
-        join_items(F.coalesce("promotions", F.array().cast("array<string>"))).alias("promotions"),
+             .when(F.col("_is_error"), F.lit(ERROR_NOT_FOUND))
+             .when(~F.col("_any"), F.lit(ERROR_EMPTY))
+             .when(name.isNull() | (name == ""), F.lit(ERROR_NO_NAME))
+             .when(F.col("_p.selling_price").isNull(), F.lit(ERROR_NO_PRICE))
+             .when(F.col("_stock") == "sin_stock", F.lit(ERROR_NO_STOCK)))
+    sell, lst = F.col("_p.selling_price"), F.col("_p.list_price")
+    return resolved.select(
+        "page_id", "link_id", "store", "url", "final_url", name.alias("name"),
+        _price_text(lst).alias("list_price"),
+        _price_text(F.when(sell < lst, sell)).alias("promo_price"),
+        _price_text(F.col("_u.unit_price")).alias("unit_price"), F.col("_u.unit").alias("unit"),
+        join_items(F.coalesce("_promos", F.array().cast("array<string>"))).alias("promotions"),
         F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss").alias("fetched_at"),
         error.alias("error_type"),
         F.when(F.col("html").isNotNull(), H.page_title(F.col("html"))).alias("page_title"))
 
 
-def validate_links(observations: DataFrame, pages: DataFrame) -> DataFrame:
+def extract_observations(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """One raw row per stored page, error type by precedence, link id and URL attached.
+
+    The URL is the link's stored URL when the link exists, else the page's.
+    """
+    obs = page_observations(pages)
+    lk = links.select("link_id", F.col("url").alias("_link_url"))
+    return (obs.join(lk, "link_id", "left")
+            .withColumn("url", F.coalesce("_link_url", "url"))
+            .select(*RAW_COLUMNS))
+
+
+def validate_links(pages: DataFrame) -> DataFrame:
     """Validity flag, status and message per stored page's link."""
-    keyed = with_page_id(pages).select("page_id", "final_url", "url")
-    rows = observations.select("page_id", "link_id", "store", "error_type").join(
-        keyed, "page_id")
+    rows = page_observations(pages)
     home = F.regexp_extract(F.col("final_url"), r"^(https?://[^/]+)/?$", 1)
     moved_home = F.col("final_url").isNotNull() & (home != "") & (F.col("final_url") != F.col("url"))
     status = (F.when(F.col("error_type") == ERROR_FETCH, F.lit("fetch_error"))
@@ -309,15 +393,14 @@ def validate_links(observations: DataFrame, pages: DataFrame) -> DataFrame:
 def validation_summary(validated: DataFrame) -> DataFrame:
     """Total, valid and invalid links with the count of every status.
 
-    Pages are counted per status first; the totals are sums over those few
-    status rows.
+    Pages are counted per status first (a map-side partial aggregate); the
+    totals are sums over those few status rows.
     """
     per_status = validated.groupBy("status").agg(
         F.count(F.lit(1)).alias("links"),
         F.count(F.when(F.col("valid"), True)).alias("_valid"))
     everything = Window.partitionBy()
-    return per_status.select(
-        "status", "links", F.sum("links").over(everything).alias("total_links"),
-        F.sum("_valid").over(everything).alias("valid_links"),
-        (F.sum("links").over(everything) - F.sum("_valid").over(everything))
-        .alias("invalid_links"))
+    total = F.sum("links").over(everything)
+    valid = F.sum("_valid").over(everything)
+    return per_status.select("status", "links", total.alias("total_links"),
+                             valid.alias("valid_links"), (total - valid).alias("invalid_links"))

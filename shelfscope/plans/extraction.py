@@ -22,33 +22,31 @@ def page_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = _pages(spark, data_dir)
-    return X.resolve_names(pages, X.page_candidates(pages))
+    return X.resolve_names(_pages(spark, data_dir))
 
 
 def resolve_price_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.resolve_price_pairs(page_candidates(spark, data_dir))
+    return X.resolve_price_pairs(_pages(spark, data_dir))
 
 
 def rank_price_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.rank_price_candidates(page_candidates(spark, data_dir))
+    return X.rank_price_candidates(_pages(spark, data_dir))
 
 
 def resolve_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.resolve_unit_prices(page_candidates(spark, data_dir))
+    return X.resolve_unit_prices(_pages(spark, data_dir))
 
 
 def collect_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.collect_promotions(page_candidates(spark, data_dir))
+    return X.collect_promotions(_pages(spark, data_dir))
 
 
 def flag_error_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = _pages(spark, data_dir)
-    return X.flag_error_pages(pages, X.page_candidates(pages))
+    return X.flag_error_pages(_pages(spark, data_dir))
 
 
 def resolve_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.resolve_availability(page_candidates(spark, data_dir))
+    return X.resolve_availability(_pages(spark, data_dir))
 
 
 def extract_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +55,7 @@ def extract_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tables(spark, data_dir)
-    return X.validate_links(X.extract_observations(t.product_pages, t.links), t.product_pages)
+    return X.validate_links(_pages(spark, data_dir))
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

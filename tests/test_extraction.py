@@ -78,14 +78,14 @@ def test_observations(spark, pages, links):
 
 
 def test_price_ranking_skips_decoys(spark, pages):
-    ranked = X.rank_price_candidates(X.page_candidates(pages)).filter("own_price").collect()
+    ranked = X.rank_price_candidates(pages).filter("own_price").collect()
     own = {r.link_id: r.value for r in ranked}
     assert own[1] == decimal.Decimal("1234.50")
     assert own[3] == decimal.Decimal("2389.20")
 
 
 def test_summary_counts_every_page(spark, pages, links):
-    validated = X.validate_links(X.extract_observations(pages, links), pages)
+    validated = X.validate_links(pages)
     rows = X.validation_summary(validated).collect()
     assert sum(r.links for r in rows) == 6
     assert {r.total_links for r in rows} == {6}
