@@ -45,7 +45,9 @@ class PriceStore:
         """The stored table ``name`` or None when nothing was written yet."""
         if not self._exists(name):
             return None
-        return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        # The run id comes back from the folder names, where it reads as int.
+        return df.withColumn("run_id", F.col("run_id").cast("long"))
 
     def write_runs(self, name: str, df: DataFrame) -> None:
         """Replace the partitions of the runs present in ``df`` (others stay)."""
