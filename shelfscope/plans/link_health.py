@@ -253,3 +253,6 @@ SELECT l.link_id,
   CASE WHEN f.last IS NULL THEN l.synced_at ELSE (SELECT ts FROM latest) END AS synced_at
 FROM links l LEFT JOIN fin f USING (link_id) LEFT JOIN rules r ON r.seq = f.last
 """
+
+# The cycle returns the links as the newest correction set leaves them.
+LINK_HEALTH_CYCLE_SQL = APPLY_LINK_CORRECTIONS_SQL

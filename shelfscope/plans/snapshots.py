@@ -22,3 +22,7 @@ def write_snapshot(spark: SparkSession, data_dir: str, path: str | None = None)
     write_csv_snapshot(raw, path)
     back = read_snapshot(spark, path, raw.schema)
     return back.select("snapshot_ts", "seq", "link_id", "name", "list_price")
+
+
+# The same result in SQL: the backup reads back as the raw rows themselves.
+WRITE_SNAPSHOT_SQL = "SELECT snapshot_ts, seq, link_id, name, list_price FROM raw_observations"

@@ -91,3 +91,12 @@ def test_link_health_cycle_is_repeatable(spark):
     assert first == again == expected
     for part in ("failure_reports", "repair_queue", "links", "failures_by_store"):
         assert os.listdir(os.path.join(root, part))
+
+
+def test_cycle_and_backup_match_sql(spark):
+    from tests.conftest import compare_with_sql
+    for name in ("odd", "sf0.001"):
+        folder = os.path.join(data_root(), name)
+        compare_with_sql(spark, link_health.link_health_cycle,
+                         link_health.LINK_HEALTH_CYCLE_SQL, folder)
+        compare_with_sql(spark, snapshots.write_snapshot, snapshots.WRITE_SNAPSHOT_SQL, folder)
