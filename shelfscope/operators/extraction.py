@@ -164,25 +164,32 @@ def first_text(field: str, cands: Column | None = None) -> Column:
     return F.array_min(keyed)["t"]
 
 
-def names(url: Column | None = None, store: Column | None = None) -> Column:
-    """Struct (raw_name, name, name_source) from the name candidates and the URL slug."""
-    url = F.col("url") if url is None else url
-    store = F.col("store") if store is None else store
-    raw = first_text("name")
-    cleaned = clean_display_name(raw)
-    fallback = F.when(store.isin(*URL_NAME_FALLBACK_STORES), product_name_from_url(url))
+def with_names(df: DataFrame) -> DataFrame:
+    """Add ``raw_name``, ``name`` and ``name_source`` from the candidates and the URL slug.
+
+    The raw name, its cleaned form and the slug name are separate columns
+    first, so each is computed once per page however often it is used.
+    """
+    fallback = F.when(F.col("store").isin(*URL_NAME_FALLBACK_STORES),
+                      product_name_from_url(F.col("url")))
+    staged = (df.withColumn("_nm_raw", first_text("name"))
+              .withColumn("_nm_url", fallback)
+              .withColumn("_nm_clean", clean_display_name(F.col("_nm_raw"))))
+    cleaned, slug = F.col("_nm_clean"), F.col("_nm_url")
     source = (F.when(cleaned.isNotNull() & (cleaned != ""), F.lit("page"))
-              .when(fallback.isNotNull(), F.lit("url")))
-    return F.struct(F.when(source == "page", raw).otherwise(fallback).alias("raw_name"),
-                    F.when(source == "page", cleaned).otherwise(fallback).alias("name"),
-                    source.alias("name_source"))
+              .when(slug.isNotNull(), F.lit("url")))
+    return (staged.withColumn("name_source", source)
+            .withColumn("raw_name", F.when(F.col("name_source") == "page", F.col("_nm_raw"))
+                        .otherwise(slug))
+            .withColumn("name", F.when(F.col("name_source") == "page", cleaned)
+                        .otherwise(slug))
+            .drop("_nm_raw", "_nm_url", "_nm_clean"))
 
 
 def resolve_names(pages: DataFrame) -> DataFrame:
     """Product name per page: first non-empty name candidate, else the URL slug."""
-    return with_candidates(pages).select("page_id", "link_id", "store",
-                                         names().alias("n")).select(
-        "page_id", "link_id", "store", "n.raw_name", "n.name", "n.name_source")
+    return with_names(with_candidates(pages)).select(
+        "page_id", "link_id", "store", "raw_name", "name", "name_source")
 
 
 def price_ranking(cands: Column | None = None) -> Column:
@@ -328,14 +335,14 @@ def page_observations(pages: DataFrame) -> DataFrame:
     Error type by precedence: fetch failure, not-found page, page with no
     usable element (``SIN_DATOS``), missing name, missing price, out of stock.
     """
-    c = with_candidates(pages)
+    c = with_names(with_candidates(pages))
     # Raw rows keep the name as shown (line breaks, breadcrumbs); cleaning is a later step.
     resolved = c.select(
         "page_id", "link_id", "store", "url", "final_url", "html", "fetch_error", "fetched_at",
-        names().alias("_n"), price_pair().alias("_p"), unit_price().alias("_u"),
+        "raw_name", price_pair().alias("_p"), unit_price().alias("_u"),
         promotions().alias("_promos"), error_flags()["is_error"].alias("_is_error"),
         availability().alias("_stock"), (F.size(CANDIDATES) > 0).alias("_any"))
-    name = F.col("_n.raw_name")
+    name = F.col("raw_name")
     error = (F.when(F.col("fetch_error").isNotNull() | F.col("html").isNull(), F.lit(ERROR_FETCH))
              .when(F.col("_is_error"), F.lit(ERROR_NOT_FOUND))
              .when(~F.col("_any"), F.lit(ERROR_EMPTY))
