@@ -106,3 +106,27 @@ def test_one_observation_per_page(spark):
     folder = sf_dir("sf0.001")
     pages = spark.read.parquet(folder + "/product_pages.parquet")
     assert P.extract_observations(spark, folder).count() == pages.count()
+
+
+def test_odd_pages_keep_one_row_each(spark, links):
+    """Repeated pages, empty markup and a page with no known element, one row per input row."""
+    rows = [
+        (1, "Alfa Market", "https://www.alfamarket.example/leche-entera-1l-123456/p", None, ALFA,
+         None, T0),
+        (1, "Alfa Market", "https://www.alfamarket.example/leche-entera-1l-123456/p", None, ALFA,
+         None, T0),
+        (2, "Súper Río", "https://superrio.example/x_1.html", None, "", None, T0),
+        (3, "Delimerc", "https://www.delimerc.example/productos/x/y/", None,
+         "<html><body><p>nada</p></body></html>", None, T0),
+        (4, "Mercado Norte", "https://mercadonorte.example/a", None, ALFA, None, T0),
+    ]
+    pages = spark.createDataFrame(
+        rows, "link_id long, store string, url string, final_url string, html string, "
+              "fetch_error string, fetched_at timestamp")
+    got = sorted((r.link_id, r.error_type, r.name) for r in
+                 X.extract_observations(pages, links).collect())
+    assert got[0] == got[1] == (1, None, "Leche Entera 1L")
+    assert got[2][:2] == (2, "SIN_DATOS")
+    assert got[3][:2] == (3, "SIN_DATOS")
+    # A store without a profile still gets the shared rules (name from <h1>, any price).
+    assert got[4][0] == 4 and len(got) == 5
