@@ -4,8 +4,9 @@ Raw rows are read as a file stream.  Each micro-batch is processed by
 ``foreachBatch`` in three idempotent steps, so a restart from the
 checkpoint (which may replay the last batch) never loses or doubles a run:
 
-1. the batch's rows are staged under ``staging/batch_id=<n>`` (overwritten
-   when the batch is replayed);
+1. the batch's rows are staged under
+   ``staging/snapshot_ts=<t>/batch_id=<n>`` (overwritten when the batch is
+   replayed);
 2. every snapshot touched by the batch is rebuilt from all staged rows of
    that snapshot, so a snapshot that lands twice, late or split over
    batches still gives one run; landed copies collapse in the dedupe step;
@@ -40,10 +41,14 @@ def _process(store: PriceStore, base_prices: DataFrame, min_positive: int):
         staged_path = store.path("staging")
         (batch.withColumn("batch_id", F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(staged_path))
-        touched = batch.select("snapshot_ts").distinct()
-        raw = (spark.read.parquet(staged_path).drop("batch_id")
-               .join(F.broadcast(touched), "snapshot_ts", "left_semi")
+         .partitionBy("snapshot_ts", "batch_id").parquet(staged_path))
+        # A batch touches a handful of snapshots (runs are made a few times a
+        # day), so their times are read to the driver and prune the staged
+        # folders by name: only the touched snapshots' files are opened.
+        touched_ts = [r[0] for r in batch.select("snapshot_ts").distinct().collect()]
+        touched = spark.createDataFrame([(t,) for t in touched_ts], "snapshot_ts timestamp")
+        staged = spark.read.schema(batch.schema.add("batch_id", "long")).parquet(staged_path)
+        raw = (staged.filter(F.col("snapshot_ts").isin(touched_ts)).drop("batch_id")
                .dropDuplicates(["snapshot_ts", "seq"]))
         gate = L.quality_gate(raw, min_positive)
         passed = gate.filter(F.col("passed")).select("snapshot_ts")
