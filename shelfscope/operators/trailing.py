@@ -19,8 +19,9 @@ in three steps:
    every chunk; the halo is joined back on the chunk key, which is the
    window's own partitioning, so the large side is not shuffled again.
 
-Cold keys run as one window partition each, exactly as the plain window.
-The result equals the plain window for any data; tests compare the two.
+Cold keys run as one window partition each, exactly as the plain window;
+when no key is hot at all, the plain window is used directly.  The result
+equals the plain window for any data; tests compare the two.
 """
 
 from __future__ import annotations
@@ -54,7 +55,12 @@ def trailing_sum_count(df: DataFrame, key: str, ts: str, tie: str, value: str,
 
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.filter(F.col("_n") > hot_rows).select(key)
-    hot = checked_broadcast(hot, MAX_BROADCAST_HOT_KEYS)
+    n_hot = hot.limit(MAX_BROADCAST_HOT_KEYS + 1).count()
+    if n_hot == 0:
+        # No key is large enough to need splitting: one window partition per key.
+        return trailing_sum_count_plain(df, key, ts, tie, value, frame, sum_col, count_col)
+    if n_hot <= MAX_BROADCAST_HOT_KEYS:
+        hot = F.broadcast(hot)
     pcts = [i / quantiles for i in range(1, quantiles)]
     bounds = (df.join(hot, key, "left_semi")
               .groupBy(key)
@@ -125,7 +131,7 @@ def trailing_sum_count(df: DataFrame, key: str, ts: str, tie: str, value: str,
 def trailing_sum_count_plain(df: DataFrame, key: str, ts: str, tie: str, value: str,
                              frame: int = 21, sum_col: str = "hist_sum",
                              count_col: str = "hist_count") -> DataFrame:
-    """The same frame as one window partition per key (reference version)."""
+    """The same frame as one window partition per key (the plain form tests compare with)."""
     w = Window.partitionBy(key).orderBy(*_order(ts, tie)).rowsBetween(-frame, -1)
     out_type = df.schema[value].dataType
     res_type = ("decimal(22,%d)" % out_type.scale) if hasattr(out_type, "scale") else "double"
