@@ -44,14 +44,12 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def _element_struct(raw: Column, context: str) -> Column:
-    attrs = F.regexp_extract(raw, _ELEMENT, 2)
-    inner = F.regexp_extract(raw, _ELEMENT, 3)
+def _element_struct(tag: Column, attrs: Column, inner: Column, context: str) -> Column:
     text = F.trim(unescape(F.regexp_replace(inner, r"(?i)<br\s*/?>", "\n")))
     hidden = (attrs.rlike(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
               | attrs.rlike(r"(?i)(^|\s)hidden(\s|=|$)"))
     return F.struct(
-        F.lower(F.regexp_extract(raw, _ELEMENT, 1)).alias("tag"),
+        F.lower(tag).alias("tag"),
         F.regexp_extract(attrs, r"(?i)class\s*=\s*\"([^\"]*)\"", 1).alias("class"),
         F.regexp_extract(attrs, r"(?i)style\s*=\s*\"([^\"]*)\"", 1).alias("style"),
         attrs.rlike(r"(?i)(^|\s)disabled(\s|=|$)").alias("disabled"),
@@ -60,21 +58,30 @@ def _element_struct(raw: Column, context: str) -> Column:
         F.lit(context).alias("context"))
 
 
-def _tagger(context: str):
-    """One-argument function for ``transform`` that tags elements with ``context``."""
-    def tag(x: Column) -> Column:
-        return _element_struct(x, context)
-    return tag
+def _region_elements(region: Column, context: str) -> Column:
+    """Leaf elements of one region: tag, attributes and inner text are taken
+    as three parallel arrays (one regex pass each) and zipped."""
+    pattern = F.lit(_ELEMENT)
+    zipped = F.arrays_zip(F.regexp_extract_all(region, pattern, 1).alias("tag"),
+                          F.regexp_extract_all(region, pattern, 2).alias("attrs"),
+                          F.regexp_extract_all(region, pattern, 3).alias("inner"))
+    return F.transform(zipped, lambda e: _element_struct(e["tag"], e["attrs"], e["inner"],
+                                                         context))
+
+
+def elements_in(regions_col: Column) -> Column:
+    """Array of leaf elements of a :func:`regions` struct, in document order.
+
+    Each region is read three times (tag, attributes, text), so callers
+    should pass a column that holds the regions already, not the expression.
+    """
+    return F.concat(*[_region_elements(regions_col[context], context)
+                      for context in ("header", "main", "related")])
 
 
 def elements(html: Column | str) -> Column:
     """Array of leaf elements in document order, each tagged with its region."""
-    r = regions(html)
-    parts = []
-    for context in ("header", "main", "related"):
-        found = F.regexp_extract_all(r[context], F.lit(_ELEMENT), 0)
-        parts.append(F.transform(found, _tagger(context)))
-    return F.concat(*parts)
+    return elements_in(regions(html))
 
 
 def page_title(html: Column | str) -> Column:

@@ -128,10 +128,11 @@ def with_candidates(pages: DataFrame) -> DataFrame:
 
     Pages without HTML get an empty array.  The array is in document order.
     """
-    keyed = with_page_id(pages)
-    annotated = F.transform(H.elements(F.col("html")), _annotate(F.col("store")))
+    keyed = with_page_id(pages).withColumn("_regions", H.regions(F.col("html")))
+    annotated = F.transform(H.elements_in(F.col("_regions")), _annotate(F.col("store")))
     matched = F.filter(annotated, lambda c: c["field"].isNotNull())
-    return keyed.withColumn(CANDIDATES, F.coalesce(matched, F.array().cast(CANDIDATE_TYPE)))
+    return (keyed.withColumn(CANDIDATES, F.coalesce(matched, F.array().cast(CANDIDATE_TYPE)))
+            .drop("_regions"))
 
 
 def page_candidates(pages: DataFrame) -> DataFrame:
