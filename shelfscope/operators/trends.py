@@ -79,3 +79,30 @@ def price_volatility(prices: DataFrame, links: DataFrame, days: int = 90) -> Dat
     return (stats.join(lk, "link_id", "left")
             .select("link_id", "store_id", "product_id", "observations", "min_price",
                     "max_price", "mean_price", spread.alias("spread_pct")))
+
+
+def price_drop_alerts(prices: DataFrame, days: int = 30) -> DataFrame:
+    """Links whose newest final price is below their lowest of the ``days`` days before it.
+
+    One window per link (a link has at most one row per load run, so no
+    group is large) gives every row the lowest final price strictly earlier
+    in time within the period; the newest row per link is then taken with a
+    partial ``max_by`` aggregate.  ``drop_pct`` is the fall from that low.
+    """
+    span = int(days) * 86_400_000_000
+    w = (Window.partitionBy("link_id").orderBy(F.unix_micros("observed_at"))
+         .rangeBetween(-span, -1))
+    rows = (prices.filter(F.col("link_id").isNotNull() & F.col("observed_at").isNotNull())
+            .select("link_id", "price_id", "observed_at", "final_price")
+            .withColumn("previous_low", F.min("final_price").over(w))
+            .withColumn("prior_observations", F.count("final_price").over(w)))
+    newest = rows.groupBy("link_id").agg(F.max_by(
+        F.struct("price_id", "observed_at", "final_price", "previous_low", "prior_observations"),
+        F.struct("observed_at", "price_id")).alias("n"))
+    drop = ((F.col("previous_low") - F.col("final_price")).cast("double")
+            / F.col("previous_low").cast("double") * 100)
+    return (newest.select("link_id", "n.*")
+            .filter(F.col("final_price") < F.col("previous_low"))
+            .select("link_id", "price_id", "observed_at", "final_price", "previous_low",
+                    F.col("prior_observations").cast("long").alias("prior_observations"),
+                    drop.alias("drop_pct")))

@@ -1,4 +1,4 @@
-"""Trend jobs over a folder of tables: store price index and price volatility.
+"""Trend jobs over a folder of tables: store price index, volatility and price drops.
 
 Each function takes ``(spark, data_dir)`` and returns a lazy DataFrame; the
 ``*_SQL`` constants state the same results in plain SQL, and tests compare.
@@ -22,6 +22,10 @@ def price_volatility(spark: SparkSession, data_dir: str, days: int = 90) -> Data
     return TR.price_volatility(t.prices, t.links, days)
 
 
+def price_drop_alerts(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    return TR.price_drop_alerts(tables(spark, data_dir).prices, days)
+
+
 STORE_PRICE_INDEX_SQL = """
 WITH priced AS (
   SELECT l.product_id, l.store_id, CAST(p.observed_at AS DATE) AS day, p.final_price
@@ -63,3 +67,23 @@ SELECT s.link_id, l.store_id, l.product_id, observations, min_price, max_price,
     AS spread_pct
 FROM stats s LEFT JOIN links l ON s.link_id = l.link_id
 """
+
+PRICE_DROP_ALERTS_SQL = """
+WITH w AS (
+  SELECT link_id, price_id, observed_at, final_price,
+    min(final_price) OVER win AS previous_low,
+    count(final_price) OVER win AS prior_observations
+  FROM prices
+  WHERE link_id IS NOT NULL AND observed_at IS NOT NULL
+  WINDOW win AS (PARTITION BY link_id ORDER BY observed_at
+                 RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+),
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY link_id ORDER BY observed_at DESC, price_id DESC)
+      AS rn FROM w) WHERE rn = 1
+)
+SELECT link_id, price_id, observed_at, final_price, previous_low, prior_observations,
+  CAST(previous_low - final_price AS DOUBLE) / CAST(previous_low AS DOUBLE) * 100 AS drop_pct
+FROM newest WHERE final_price < previous_low
+"""

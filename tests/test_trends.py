@@ -22,6 +22,12 @@ def test_price_volatility(spark, folder):
                      os.path.join(data_root(), folder))
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.001", "sf0.01"])
+def test_price_drop_alerts(spark, folder):
+    compare_with_sql(spark, trends.price_drop_alerts, trends.PRICE_DROP_ALERTS_SQL,
+                     os.path.join(data_root(), folder))
+
+
 def test_index_is_one_hundred_when_stores_agree(spark):
     import datetime
     import decimal
