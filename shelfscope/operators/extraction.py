@@ -131,8 +131,14 @@ def with_candidates(pages: DataFrame) -> DataFrame:
     keyed = with_page_id(pages).withColumn("_regions", H.regions(F.col("html")))
     annotated = F.transform(H.elements_in(F.col("_regions")), _annotate(F.col("store")))
     matched = F.filter(annotated, lambda c: c["field"].isNotNull())
-    return (keyed.withColumn(CANDIDATES, F.coalesce(matched, F.array().cast(CANDIDATE_TYPE)))
-            .drop("_regions"))
+    cands = F.coalesce(matched, F.array().cast(CANDIDATE_TYPE))
+    # Pin the array to this projection.  A partition id is never negative, so
+    # the condition always holds, but the optimizer treats it as not
+    # deterministic: a later filter on a field picked from the array is then
+    # not pushed below this projection, where it would be rewritten into its
+    # own copies of the whole parsing expression (one per use of the array).
+    pinned = F.when(F.spark_partition_id() >= 0, cands)
+    return keyed.withColumn(CANDIDATES, pinned).drop("_regions")
 
 
 def page_candidates(pages: DataFrame) -> DataFrame:
@@ -247,7 +253,8 @@ def price_pair(ranking: Column | None = None) -> Column:
 
 def resolve_price_pairs(pages: DataFrame) -> DataFrame:
     """Selling and list price per page that has either."""
-    return (with_candidates(pages).select("page_id", price_pair().alias("p"))
+    ranked = with_candidates(pages).withColumn("_ranking", price_ranking())
+    return (ranked.select("page_id", price_pair(F.col("_ranking")).alias("p"))
             .select("page_id", "p.selling_price", "p.list_price")
             .filter(F.col("selling_price").isNotNull() | F.col("list_price").isNotNull()))
 
@@ -296,23 +303,36 @@ def error_flags() -> Column:
 
 def flag_error_pages(pages: DataFrame) -> DataFrame:
     """Not-found pages by title, body text or an error marker class (pages with HTML)."""
-    return (with_candidates(pages).filter(F.col("html").isNotNull())
+    return (with_candidates(pages.filter(F.col("html").isNotNull()))
             .select("page_id", "link_id", error_flags().alias("e"))
             .select("page_id", "link_id", "e.by_title", "e.by_body", "e.by_marker",
                     "e.is_error"))
 
 
 def availability() -> Column:
-    """Stock status: a stock label or disabled buy button says out of stock."""
-    main = F.filter(F.col(CANDIDATES), lambda c: c["field"].isin("stock", "buy")
-                    & (c["context"] == "main"))
-    out_label = F.exists(main, lambda c: (c["field"] == "stock")
-                         & F.lower(c["text"]).rlike(OUT_OF_STOCK))
-    disabled = F.exists(main, lambda c: (c["field"] == "buy") & c["disabled"])
-    enabled = F.exists(main, lambda c: (c["field"] == "buy") & ~c["disabled"])
-    return (F.when(F.size(main) == 0, F.lit(None).cast("string"))
-            .when(out_label | disabled, F.lit("sin_stock"))
-            .when(enabled, F.lit("disponible")).otherwise(F.lit("desconocido")))
+    """Stock status: a stock label or disabled buy button says out of stock.
+
+    One fold over the page's candidates collects what was seen; null when the
+    main content shows neither a stock label nor a buy button.
+    """
+    def step(acc: Column, c: Column) -> Column:
+        main = c["context"] == "main"
+        stock = main & (c["field"] == "stock")
+        buy = main & (c["field"] == "buy")
+        return F.struct(
+            (acc["seen"] | stock | buy).alias("seen"),
+            (acc["out"] | (stock & F.lower(c["text"]).rlike(OUT_OF_STOCK))
+             | (buy & c["disabled"])).alias("out"),
+            (acc["buyable"] | (buy & ~c["disabled"])).alias("buyable"))
+
+    def finish(acc: Column) -> Column:
+        return (F.when(~acc["seen"], F.lit(None).cast("string"))
+                .when(acc["out"], F.lit("sin_stock"))
+                .when(acc["buyable"], F.lit("disponible")).otherwise(F.lit("desconocido")))
+
+    start = F.struct(F.lit(False).alias("seen"), F.lit(False).alias("out"),
+                     F.lit(False).alias("buyable"))
+    return F.aggregate(F.col(CANDIDATES), start, step, finish)
 
 
 def resolve_availability(pages: DataFrame) -> DataFrame:
@@ -336,11 +356,11 @@ def page_observations(pages: DataFrame) -> DataFrame:
     Error type by precedence: fetch failure, not-found page, page with no
     usable element (``SIN_DATOS``), missing name, missing price, out of stock.
     """
-    c = with_names(with_candidates(pages))
+    c = with_names(with_candidates(pages)).withColumn("_ranking", price_ranking())
     # Raw rows keep the name as shown (line breaks, breadcrumbs); cleaning is a later step.
     resolved = c.select(
         "page_id", "link_id", "store", "url", "final_url", "html", "fetch_error", "fetched_at",
-        "raw_name", price_pair().alias("_p"), unit_price().alias("_u"),
+        "raw_name", price_pair(F.col("_ranking")).alias("_p"), unit_price().alias("_u"),
         promotions().alias("_promos"), error_flags()["is_error"].alias("_is_error"),
         availability().alias("_stock"), (F.size(CANDIDATES) > 0).alias("_any"))
     name = F.col("raw_name")
