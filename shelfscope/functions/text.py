@@ -96,18 +96,30 @@ def url_path(c: Column | str) -> Column:
         .otherwise(F.regexp_extract(u, _URL_NO_HOST, 1))
 
 
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it.
+
+    Spark copies a column expression into every place it is used; binding it
+    as the variable of a one-element ``transform`` computes it a single time.
+    """
+    return F.try_element_at(F.transform(F.array(value), body), F.lit(1))
+
+
 def product_name_from_url(c: Column | str) -> Column:
     """Master product name derived from a product URL's slug."""
     path = F.regexp_replace(url_path(c), r"^/+|/+$", "")
-    parts = F.split(path, "/")
-    n = F.size(parts)
-    last = F.try_element_at(parts, F.lit(-1))
-    slug = F.when((last == "p") & (n >= 2), F.try_element_at(parts, F.lit(-2))).otherwise(last)
-    s = F.regexp_replace(slug, r"\.html", "")
-    s = F.regexp_replace(s, r"[_\-]", " ")
-    s = F.regexp_replace(s, r"\b[0-9]{5,}\b", "")
-    s = python_title(collapse_spaces(s))
-    return F.when(F.coalesce(F.length(s), F.lit(0)) > 2, s).otherwise(F.lit(UNKNOWN_PRODUCT))
+
+    def from_parts(parts: Column) -> Column:
+        n = F.size(parts)
+        last = F.try_element_at(parts, F.lit(-1))
+        slug = F.when((last == "p") & (n >= 2), F.try_element_at(parts, F.lit(-2))).otherwise(last)
+        s = F.regexp_replace(slug, r"\.html", "")
+        s = F.regexp_replace(s, r"[_\-]", " ")
+        s = F.regexp_replace(s, r"\b[0-9]{5,}\b", "")
+        return let(python_title(collapse_spaces(s)), lambda t: F.when(
+            F.coalesce(F.length(t), F.lit(0)) > 2, t).otherwise(F.lit(UNKNOWN_PRODUCT)))
+
+    return let(F.split(path, "/"), from_parts)
 
 
 def clean_display_name(c: Column | str) -> Column:
