@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfscope.functions.text import let
+
 MONEY_TYPE = "decimal(12,2)"
 _PLAIN = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?$"
 
@@ -42,11 +44,15 @@ def plain_price(text: Column | str) -> Column:
 def shelf_price(text: Column | str) -> Column:
     """Parse shelf notation (``$ 1.234,56``); null for no digit or several commas."""
     t = F.col(text) if isinstance(text, str) else text
-    kept = F.regexp_replace(t, r"[^0-9,]", "")
-    commas = F.length(kept) - F.length(F.regexp_replace(kept, ",", ""))
-    has_digit = kept.rlike("[0-9]")
-    int_part = F.regexp_extract(kept, r"^([0-9]*)", 1)
-    frac_part = F.regexp_extract(kept, r",([0-9]*)$", 1)
-    int_part = F.when(int_part == "", F.lit("0")).otherwise(int_part)
-    value = _to_money(F.lit(""), int_part, frac_part)
-    return F.when(has_digit & (commas <= 1), value)
+
+    def parse(kept: Column) -> Column:
+        commas = F.length(kept) - F.length(F.regexp_replace(kept, ",", ""))
+        has_digit = kept.rlike("[0-9]")
+        int_part = F.regexp_extract(kept, r"^([0-9]*)", 1)
+        frac_part = F.regexp_extract(kept, r",([0-9]*)$", 1)
+        int_part = F.when(int_part == "", F.lit("0")).otherwise(int_part)
+        value = _to_money(F.lit(""), int_part, frac_part)
+        return F.when(has_digit & (commas <= 1), value)
+
+    # The digits-and-commas text is used five times; it is computed once.
+    return let(F.regexp_replace(t, r"[^0-9,]", ""), parse)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions import html as H
 from shelfscope.functions.money import shelf_price
 from shelfscope.functions.promotions import DISCOUNT_WORDS, join_items, normalize_items
-from shelfscope.functions.text import clean_display_name, product_name_from_url
+from shelfscope.functions.text import clean_display_name, let, product_name_from_url
 
 # Extraction profiles: (store, field, rank, tag or "" for any, class fragment or "").
 PROFILE_RULES = [
@@ -212,15 +212,16 @@ def price_ranking(cands: Column | None = None) -> Column:
     priced = F.filter(cands, lambda c: c["field"].isin("selling", "list", "price"))
 
     def score(c: Column) -> Column:
-        value = shelf_price(c["text"])
-        valid = c["visible"] & F.coalesce(value > 0, F.lit(False))
-        tier = (F.when(c["context"] != "main", F.lit(4))
-                .when(c["field"] == "selling", F.lit(1))
-                .when(c["field"] == "list", F.lit(2)).otherwise(F.lit(3)))
-        return F.struct((~valid).alias("_invalid"), tier.alias("tier"),
-                        c["position"].alias("position"), c["field"].alias("field"),
-                        c["context"].alias("context"), c["text"].alias("text"),
-                        value.alias("value"), valid.alias("valid"))
+        def scored(value: Column) -> Column:
+            valid = c["visible"] & F.coalesce(value > 0, F.lit(False))
+            tier = (F.when(c["context"] != "main", F.lit(4))
+                    .when(c["field"] == "selling", F.lit(1))
+                    .when(c["field"] == "list", F.lit(2)).otherwise(F.lit(3)))
+            return F.struct((~valid).alias("_invalid"), tier.alias("tier"),
+                            c["position"].alias("position"), c["field"].alias("field"),
+                            c["context"].alias("context"), c["text"].alias("text"),
+                            value.alias("value"), valid.alias("valid"))
+        return let(shelf_price(c["text"]), scored)
     ordered = F.array_sort(F.transform(priced, score))
     return F.transform(ordered, lambda c, i: F.struct(
         c["field"].alias("field"), c["position"].alias("position"),
