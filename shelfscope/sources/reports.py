@@ -81,8 +81,10 @@ def read_reports(spark: SparkSession, path: str | list[str], columns: list[str]
     headers = (lines.filter(F.col("line") == 1)
                .select("file", _cells(F.col("text"), max_columns).alias("_cells"),
                        _field_count(F.col("text")).alias("_width")))
-    headers = headers.select("file", "_width",
-                             F.slice("_cells", 1, F.col("_width")).alias("_header"))
+    # A byte-order mark written by some editors is not part of the first name.
+    headers = headers.select("file", "_width", F.transform(
+        F.slice("_cells", 1, F.col("_width")),
+        lambda h: F.regexp_replace(h, "^\ufeff", "")).alias("_header"))
     rows = (lines.filter(F.col("line") > 1)
             .join(checked_broadcast(headers, MAX_BROADCAST_ROWS), "file", "left"))
     missing = None

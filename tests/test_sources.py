@@ -53,7 +53,7 @@ def test_header_binding_across_column_orders(spark):
     _write(f"{root}/snapshot_ts=2026-01-01 10%3A00%3A00", "a.csv",
            'link_id,name,list_price,promo_price\n1,"Leche\nEntera",100.0,90.0\n2,,"",5\n')
     _write(f"{root}/snapshot_ts=2026-01-02 10%3A00%3A00", "b.csv",
-           'promo_price,list_price,link_id,url\n7,8,3,http://x\n')
+           '\ufeffpromo_price,list_price,link_id,url\n7,8,3,http://x\n')
     out = read_csv_by_header(spark, root, ["link_id", "name", "list_price", "promo_price", "url"],
                              partition_columns=["snapshot_ts"])
     rows = sorted(tuple(r[c] for c in ["link_id", "name", "list_price", "promo_price", "url",
@@ -69,11 +69,13 @@ def test_reports_reader_sets_malformed_lines_aside(spark):
     _write(root, "r1.csv", 'store,url,error_type\nAlfa,http://a,404\nAlfa,"http://b,x\n'
                            '\nDeli,http://c,404,extra\n"Deli, Sur",http://d,\n')
     _write(root, "r2.csv", "store,link,error_type\nAlfa,http://e,404\n")
+    _write(root, "r3.csv", "\ufeffurl,store\nhttp://f,Rio\n")
     accepted, rejected = read_reports(spark, root, ["url", "store", "error_type"])
     got = sorted((os.path.basename(r["file"]), r["line"], r["url"], r["store"], r["error_type"])
                  for r in accepted.collect())
     assert got == [("r1.csv", 2, "http://a", "Alfa", "404"),
-                   ("r1.csv", 6, "http://d", "Deli, Sur", None)]
+                   ("r1.csv", 6, "http://d", "Deli, Sur", None),
+                   ("r3.csv", 2, "http://f", "Rio", None)]
     bad = sorted((os.path.basename(r["file"]), r["line"], r["reason"]) for r in rejected.collect())
     assert bad == [("r1.csv", 3, "unclosed quote"), ("r1.csv", 5, "wrong field count"),
                    ("r2.csv", 2, "missing required column")]
