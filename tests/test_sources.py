@@ -102,3 +102,12 @@ def test_cycle_and_backup_match_sql(spark):
         compare_with_sql(spark, link_health.link_health_cycle,
                          link_health.LINK_HEALTH_CYCLE_SQL, folder)
         compare_with_sql(spark, snapshots.write_snapshot, snapshots.WRITE_SNAPSHOT_SQL, folder)
+
+
+def test_jdbc_scan_needs_one_source(spark):
+    import pytest
+
+    from shelfscope.sources.jdbc import INSERT_BATCH_ROWS, jdbc_scan
+    assert INSERT_BATCH_ROWS == 400
+    with pytest.raises(ValueError):
+        jdbc_scan(spark, "jdbc:postgresql://db.invalid/shop", table="links", query="SELECT 1")
