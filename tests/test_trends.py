@@ -33,6 +33,7 @@ def test_index_is_one_hundred_when_stores_agree(spark):
     import decimal
     d = decimal.Decimal
     t0 = datetime.datetime(2026, 1, 1, 12)
+    # Prices, links, products and stores made up for the test.
     prices = spark.createDataFrame(
         [(1, 1, d("10.00"), t0), (2, 2, d("10.00"), t0), (3, 3, d("30.00"), t0)],
         "price_id long, link_id long, final_price decimal(12,2), observed_at timestamp")
