@@ -176,16 +176,24 @@ def trap_alerts(latest: DataFrame) -> DataFrame:
 
 
 def top_offers(latest: DataFrame, k_offers: int = 6, k_traps: int = 6) -> DataFrame:
-    """First offers and first traps with their 1-based rank (a top-k report)."""
-    cols = ["link_id", "product_name", "store", "final_price", "real_saving_pct"]
-
-    def ranked(df: DataFrame, kind: str, k: int) -> DataFrame:
-        top = df.limit(k).select(*cols)
-        # k is small and fixed: numbering k rows in one partition is bounded.
-        order = (F.col("real_saving_pct").desc_nulls_last() if kind == "offer"
-                 else F.col("real_saving_pct").asc_nulls_last())
-        w = Window.orderBy(order, F.col("link_id").asc())
-        return top.select(F.lit(kind).alias("kind"), F.row_number().over(w).alias("rank"), *cols)
+    """First offers and first traps with their 1-based rank (a top-k report).
 
-    return ranked(real_offers(latest), "offer", k_offers).unionByName(
-        ranked(trap_alerts(latest), "trap", k_traps))
+    One pass over the latest rows: offers and traps are ranked in one window
+    partitioned by kind, and the rank filter is planned as a window group
+    limit, so each task keeps at most k rows per kind before the shuffle.
+    """
+    cols = ["link_id", "product_name", "store", "final_price", "real_saving_pct"]
+    kind = (F.when(F.col("verdict") == GREEN, F.lit("offer"))
+            .when(F.col("verdict") == RED, F.lit("trap")))
+    saving = F.col("real_saving_pct")
+    # Offers: largest saving first; traps: smallest first; nulls last, then link id.
+    key = F.when(F.col("kind") == "offer", -saving).otherwise(saving)
+    w = Window.partitionBy("kind").orderBy(key.asc_nulls_last(), F.col("link_id").asc())
+    ranked = (latest.withColumn("kind", kind).filter(F.col("kind").isNotNull())
+              .withColumn("rank", F.row_number().over(w))
+              .filter(F.col("rank") <= max(k_offers, k_traps)))
+    keep = (((F.col("kind") == "offer") & (F.col("rank") <= k_offers))
+            | ((F.col("kind") == "trap") & (F.col("rank") <= k_traps)))
+    return (ranked.filter(keep)
+            .select("kind", F.col("rank").cast("int").alias("rank"), *cols)
+            .orderBy("kind", "rank"))
