@@ -111,3 +111,23 @@ def test_jdbc_scan_needs_one_source(spark):
     assert INSERT_BATCH_ROWS == 400
     with pytest.raises(ValueError):
         jdbc_scan(spark, "jdbc:postgresql://db.invalid/shop", table="links", query="SELECT 1")
+
+
+def test_raw_backups_bind_by_header_and_type_keys(spark):
+    import datetime
+
+    from shelfscope.sources.snapshots import read_raw_backups
+    root = tempfile.mkdtemp(prefix="raw-backups-")
+    # Made-up backups: swapped price columns, a quoted trace over two lines.
+    _write(f"{root}/snapshot_ts=2026-03-01 08%3A30%3A00.5", "x.csv",
+           'link_id,store,promo_price,list_price,error_type,page_title\n'
+           '7,Delimerc,,1500.0,exception,"Traceback\n  line 2"\n'
+           '8,Delimerc,90.5,100.0,,\n')
+    out = read_raw_backups(spark, root)
+    assert dict(out.dtypes)["link_id"] == "bigint"
+    assert dict(out.dtypes)["snapshot_ts"] == "timestamp"
+    rows = sorted((r.seq, r.link_id, r.list_price, r.promo_price, r.error_type, r.page_title,
+                   r.snapshot_ts, r.url) for r in out.collect())
+    ts = datetime.datetime(2026, 3, 1, 8, 30, 0, 500000)
+    assert rows == [(0, 7, "1500.0", None, "exception", "Traceback\n  line 2", ts, None),
+                    (1, 8, "100.0", "90.5", None, None, ts, None)]
