@@ -61,6 +61,11 @@ class PieceCounter(dict):
             self._built[left + right] = (left, right, rank)
         self._longest = max(len(p.removesuffix(WORD_END)) for p in self._built)
         self._fits: dict[tuple[str, str], bool] = {}
+        sizes: dict[str, set[int]] = {}
+        for piece in self._built:
+            if len(piece) > 1 and not piece.endswith(WORD_END):
+                sizes.setdefault(piece[-2:], set()).add(len(piece))
+        self._endings = {ending: sorted(found, reverse=True) for ending, found in sizes.items()}
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self._remembered:
@@ -99,38 +104,52 @@ class PieceCounter(dict):
         self._fits[left, right] = fits
         return fits
 
-    def _last_piece(self, word: str, end: int, last: list[str], suffix: str) -> int:
-        """Start of the piece that ends the encoding of ``word[:end]``."""
-        built, fits = self._built, self._fits
+    def _closing_start(self, word: str, end: int, last: list[str]) -> int:
+        """Start of the piece that ends the encoding of ``word[:end]`` taken as a whole word."""
         for start in range(max(0, end - self._longest), end):
-            piece = word[start:end] + suffix
-            if piece in built:
-                if start == 0:
-                    return start
-                fit = fits.get((last[start], piece))
-                if fit or fit is None and self._fit(last[start], piece):
-                    return start
+            piece = word[start:end] + WORD_END
+            if piece in self._built and (start == 0 or self._fitting(last[start], piece)):
+                return start
         raise ValueError(f"no piece ends {word[:end]!r}")
 
+    def _fitting(self, left: str, right: str) -> bool:
+        known = self._fits.get((left, right))
+        return self._fit(left, right) if known is None else known
+
     def _open_prefixes(self, word: str, length: int) -> tuple[list[str], list[int]]:
         """Last piece and count of each prefix that goes on inside the word."""
-        last, counts = [""], [0]
-        for end in range(1, length + 1):
-            start = self._last_piece(word, end, last, "")
-            last.append(word[start:end])
+        built, fits, endings = self._built, self._fits, self._endings
+        last, counts = ["", word[:1]], [0, 1]
+        for end in range(2, length + 1):
+            # Only lengths that some piece with these last two letters has, the longest first.
+            for size in endings.get(word[end - 2:end], ()):
+                start = end - size
+                if start < 0:
+                    continue
+                piece = word[start:end]
+                if piece in built:
+                    if start == 0:
+                        break
+                    fit = fits.get((last[start], piece))
+                    if fit or fit is None and self._fit(last[start], piece):
+                        break
+            else:
+                start = end - 1
+                piece = word[start]
+            last.append(piece)
             counts.append(counts[start] + 1)
         return last, counts
 
     def _last_counts(self, word: str) -> int:
-        if word + WORD_END in self._built and len(word) == 1:
+        if word + WORD_END in self._built:
             return 1
         last, counts = self._open_prefixes(word, len(word) - 1)
-        return counts[self._last_piece(word, len(word), last, WORD_END)] + 1
+        return counts[self._closing_start(word, len(word), last)] + 1
 
     def prefix_counts(self, word: str) -> list[int]:
         """Tokens of ``word[:1]``, ``word[:2]``, ... for a word in the splitter's byte letters."""
         last, counts = self._open_prefixes(word, len(word))
-        return [counts[self._last_piece(word, end, last, WORD_END)] + 1
+        return [counts[self._closing_start(word, end, last)] + 1
                 for end in range(1, len(word) + 1)]
 
 
