@@ -18,7 +18,9 @@ copied and edited again and again) gives no pairs.  Classes that mostly hold
 such values are dealt out in blocks of bounded size; each task compares two
 blocks exactly as one matrix product and reports a spanning star for each
 connected part, so the output grows with the classes, not with their pairs.
-Classes with enough rarer values are found through those and stay out.
+Classes with enough rarer values are found through those and stay out.  Linked
+classes that do take part share one of their 12 smallest such values but for a
+chance below one in a million.
 """
 
 from __future__ import annotations
@@ -39,7 +41,8 @@ SHINGLE_WORDS = 5
 SKETCH = 64        # retained values
 LISTED = 24        # of those, inverted into lists
 LONG_LIST = 64     # classes; longer lists are compared in blocks
-BLOCK = 512        # classes in a block
+LONG_LISTED = 12   # long lists that a class is compared in
+BLOCK = 768        # classes in a block
 MARGIN = 0.25      # five standard deviations of the estimate from 64 values
 
 
@@ -188,7 +191,8 @@ def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
 
     # Rarer values (listed or held by no other class) find a class unless half of its own are long.
     crowded = listed.where(2 * F.size("long") >= F.least("n", F.lit(LISTED)))
-    crowded = cut_lineage(crowded.select("set_id", F.explode("long").alias("v"))
+    crowded = cut_lineage(crowded.select("set_id", F.explode(
+        F.slice(F.array_sort("long"), 1, LONG_LISTED)).alias("v"))
                           .select("set_id", "v.value", "v.members"))
 
     wanted = (candidates.select(F.col("a").alias("set_id"))
