@@ -86,17 +86,20 @@ def _segment_rows(length: int):
     return rows
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted segments of each text."""
-    for batch in batches:
-        data, offsets = text_buffers(batch.column("text"))
-        raw = data.tobytes()
-        rows = [(wanted, raw[at + wanted["start"]:at + wanted["start"] + wanted["size"]])
-                for at, segments in zip(offsets.tolist(), batch.column("wanted").to_pylist())
-                for wanted in segments]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([w[name] for w, _ in rows], pa.int64()) for name in ("anchor", "segment", "copies")]
-            + [pa.array([b for _, b in rows], pa.binary())], names=["anchor", "segment", "copies", "bytes"])
+def _cut_out(wanted: str):
+    """The bytes of the segments that the column ``wanted`` lists for each text."""
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("anchor", "segment", "copies", "kinds")
+        for batch in batches:
+            for first, last, data, offsets in byte_chunks(batch.column("text")):
+                raw = data.tobytes()
+                rows = [(w, raw[at + w["start"]:at + w["start"] + w["size"]]) for at, segments in zip(
+                    offsets.tolist(), batch.column(wanted).slice(first, last - first).to_pylist())
+                        for w in segments]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([w[name] for w, _ in rows], pa.int64()) for name in names]
+                    + [pa.array([b for _, b in rows], pa.binary())], names=[*names, "bytes"])
+    return cut_out
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -195,36 +198,38 @@ def _string_rows(length: int):
     return rows
 
 
-def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
+def repeated_spans(docs: DataFrame, text_hash: str, length: int = 400) -> DataFrame:
     """Spans to remove from each distinct text: ``text_hash`` and ``spans``, (start, end) in bytes.
 
+    ``docs`` has ``text`` and, under the name ``text_hash``, its xxhash64.
     Spans may touch or overlap.  Texts without repeats are absent.  Null texts
     and texts shorter than ``length`` bytes have no spans.
     """
-    texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_hash"), "text")
-    segments = cut_lineage(texts.mapInArrow(
+    segments = cut_lineage(docs.select(F.col(text_hash).alias("text_hash"), "text").mapInArrow(
         _segment_rows(length), "text_hash long, start long, size long, anchor long, segment long"))
+    shared = segments.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
+    segments = cut_lineage(segments.join(shared.select("anchor"), "anchor"))
     kinds = segments.groupBy("anchor", "segment").agg(
         F.count("*").alias("copies"), F.min(F.struct("text_hash", "start", "size")).alias("at"))
-    kinds = cut_lineage(kinds)
-    varied = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    varied = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    kinds = cut_lineage(kinds.join(varied, "anchor"))
 
     whole = (segments.join(kinds.where("copies > 1").select("anchor", "segment"), ["anchor", "segment"])
              .select("text_hash", F.struct(F.col("start"), (F.col("start") + F.col("size")).alias("end"))
                      .alias("span")))
 
-    wanted = kinds.join(varied, "anchor")
-    by_text = wanted.groupBy(F.col("at.text_hash").alias("text_hash")).agg(F.collect_list(F.struct(
+    wanted = kinds.where("kinds > 1")
+    by_text = wanted.groupBy(F.col("at.text_hash").alias(text_hash)).agg(F.collect_list(F.struct(
         F.col("at.start").alias("start"), F.col("at.size").alias("size"), "anchor", "segment",
-        "copies")).alias("wanted"))
-    cut = (texts.join(by_text, "text_hash").dropDuplicates(["text_hash"]).select("text", "wanted")
-           .mapInArrow(_cut_out, "anchor long, segment long, copies long, bytes binary"))
-    cut = cut_lineage(cut.join(varied, "anchor"))
+        "copies", "kinds")).alias(free_name(docs, "wanted")))
+    # All columns go along, so that this shuffle of the texts also serves the caller's join with the spans.
+    cut = docs.join(by_text, text_hash).dropDuplicates([text_hash]).mapInArrow(
+        _cut_out(by_text.columns[1]), "anchor long, segment long, copies long, kinds long, bytes binary")
 
-    quiet = cut.where(F.col("kinds") <= CROWDED)
-    size = quiet.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    size = wanted.where(F.col("kinds") <= CROWDED).agg(F.sum("at.size")).first()[0] or 0
     bins = 1 + size // BIN_BYTES
-    indexed = (quiet.select("segment", "bytes", F.pmod(F.xxhash64("anchor"), F.lit(bins)).alias("bin"))
+    indexed = (cut.where(F.col("kinds") <= CROWDED)
+               .select("segment", "bytes", F.pmod(F.xxhash64("anchor"), F.lit(bins)).alias("bin"))
                .groupBy("bin").applyInArrow(_index_bin(length), "segment long, low long, high long"))
 
     strings = cut.where(F.col("kinds") > CROWDED).mapInArrow(
@@ -272,9 +277,10 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_spans(docs: DataFrame, length: int, hash_name: str, spans_name: str) -> DataFrame:
-    spans = repeated_spans(docs, length).select(F.col("text_hash").alias(hash_name),
-                                                F.col("spans").alias(spans_name))
-    return docs.withColumn(hash_name, F.xxhash64("text")).join(spans, hash_name, "left")
+    marked = docs.withColumn(hash_name, F.xxhash64("text"))
+    spans = repeated_spans(marked, hash_name, length).select(F.col("text_hash").alias(hash_name),
+                                                             F.col("spans").alias(spans_name))
+    return marked.join(spans, hash_name, "left")
 
 
 def removal_digests(docs: DataFrame, length: int = 400) -> DataFrame:
