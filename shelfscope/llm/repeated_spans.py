@@ -35,7 +35,8 @@ from shelfscope.llm.words import U64, RangeHash, byte_chunks, list_column, text_
 from shelfscope.session import cut_lineage
 
 ANCHOR_BYTES = 32
-BIN_BYTES = 2 << 20
+BIN_BYTES = 1 << 20
+SCAN_BYTES = 1 << 19  # texts looked at together; each byte takes about 100 bytes of working memory
 CROWDED = 1_000  # different segments around one anchor
 
 
@@ -77,7 +78,7 @@ def anchored_segments(data: np.ndarray, offsets: np.ndarray, length: int):
 def _segment_rows(length: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, data, offsets in byte_chunks(batch.column("text")):
+            for first, _, data, offsets in byte_chunks(batch.column("text"), SCAN_BYTES):
                 owner, start, size, anchor, segment = anchored_segments(data, offsets, length)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("text_hash").take(pa.array(first + owner)), pa.array(start),
