@@ -86,7 +86,7 @@ def units_of(text: str) -> list[str]:
 # Cuts between pieces are the bits of a number, at first all of them.  Each step drops the one cut
 # inside the best edge that spans exactly two pieces.
 _JOIN_IN_ORDER = """
-aggregate(sequence(2, size), shiftleft(2L, size) - 1, (cuts, step) -> cuts & ~coalesce(
+aggregate(sequence(2, size + 1), shiftrightunsigned(-1L, 63 - size), (cuts, step) -> cuts & ~coalesce(
   array_min(transform(
     filter(edges, e -> (cuts & e.ends) = e.ends and bit_count(cuts & e.inside) = 1),
     e -> struct(e.cost as cost, e.start as start, e.inside as inside))).inside, 0L))
