@@ -16,7 +16,10 @@ _SCRIPTS = r"(?is)<script\b.*?</script>|<style\b.*?</style>"
 _HEADER = r"(?is)<header\b[^>]*>(.*?)</header>"
 _RELATED = r"(?is)<section\s+class=\"related-products\"[^>]*>(.*?)</section>"
 # A leaf element: opening tag, text with optional <br>, matching closing tag.
-_ELEMENT = r"(?is)<([a-z][a-z0-9]*)\b([^>]*)>((?:[^<]|<br\s*/?>)*)</\1\s*>"
+# Possessive repeats never go back, so a long text needs no deep recursion.
+_ELEMENT = r"(?is)<([a-z][a-z0-9]*)\b([^>]*+)>((?:[^<]++|<br\s*+/?>)*+)</\1\s*>"
+# Elements that only format part of a text; their tags are dropped so that the text stays whole.
+_FORMATTING = r"(?i)<(b|big|em|font|i|mark|small|strong|sub|sup|u)\s*>([^<]*+)</\1\s*>"
 _ENTITIES = [("&gt;", ">"), ("&lt;", "<"), ("&nbsp;", " "), ("&quot;", '"'), ("&#39;", "'"),
              ("&amp;", "&")]
 
@@ -30,10 +33,14 @@ def strip_scripts(html: Column | str) -> Column:
 
 
 def regions(html: Column | str) -> Column:
-    """Struct of the page's header, main and related regions (scripts removed)."""
-    h = strip_scripts(html)
-    header = F.regexp_extract(h, _HEADER, 1)
-    related = F.regexp_extract(h, _RELATED, 1)
+    """Struct of the page's header, main and related regions (scripts removed).
+
+    All header blocks form the header region, all related-products sections
+    the related one.
+    """
+    h = F.regexp_replace(strip_scripts(html), _FORMATTING, "$2")
+    header = F.array_join(F.regexp_extract_all(h, F.lit(_HEADER), F.lit(1)), " ")
+    related = F.array_join(F.regexp_extract_all(h, F.lit(_RELATED), F.lit(1)), " ")
     main = F.regexp_replace(F.regexp_replace(h, _HEADER, ""), _RELATED, "")
     return F.struct(header.alias("header"), main.alias("main"), related.alias("related"))
 

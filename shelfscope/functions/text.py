@@ -24,14 +24,14 @@ SYNONYMS = {
 
 
 def _accent_table() -> tuple[str, str]:
-    """Characters of the Latin blocks whose canonical decomposition is a base
-    letter plus combining marks, and that base letter (built by rule)."""
+    """Characters whose canonical decomposition is one base character plus
+    combining marks, and that base character (built by rule)."""
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in range(0x00C0, 0x10000):
         ch = chr(code)
-        base = "".join(c for c in unicodedata.normalize("NFD", ch)
-                       if not unicodedata.combining(c))
-        if len(base) == 1 and base != ch:
+        parts = unicodedata.normalize("NFD", ch)
+        base = "".join(c for c in parts if not unicodedata.combining(c))
+        if len(parts) > 1 and len(base) == 1:
             src.append(ch)
             dst.append(base)
     return "".join(src), "".join(dst)
@@ -76,7 +76,7 @@ def python_title(c: Column | str) -> Column:
     """Title-case where every run of letters is a word ('400ml' -> '400Ml')."""
     runs = F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+|[^\p{L}]+)"), 1)
     cased = F.transform(runs, lambda r: F.when(
-        r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 20))))
+        r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substr(r, F.lit(2)))))
         .otherwise(r))
     return F.array_join(cased, "")
 

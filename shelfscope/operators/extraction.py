@@ -65,7 +65,7 @@ COMMON_RULES = [
 URL_NAME_FALLBACK_STORES = ["Alfa Market"]
 # Texts that mark a not-found page (title or body, lower-cased) and stock labels.
 NOT_FOUND_TITLE = r"error|404|no encontrad|algo sali[oó] mal|p[aá]gina no existe"
-NOT_FOUND_BODY = r"no existe o fue dado de baja|p[aá]gina no encontrada|producto no disponible"
+NOT_FOUND_BODY = r"no existe o fue dado de baja|p[aá]gina no encontrada"
 OUT_OF_STOCK = r"sin stock|agotado|no disponible"
 # Error types of raw rows, in precedence order.
 ERROR_FETCH, ERROR_NOT_FOUND, ERROR_EMPTY = "exception", "404", "SIN_DATOS"

@@ -3,7 +3,9 @@
 ``row_number()`` over an unpartitioned window moves every row into one
 task.  :func:`assign_ids` numbers rows in a distributed way instead:
 
-1. range-partition the rows on the ordering columns and sort each partition,
+1. range-partition the rows on the ordering columns, sort each partition, and
+   checkpoint the result: range bounds come from a sample, so the rows must not
+   be partitioned anew by the steps that count and number them,
 2. count rows per partition (one small row per partition),
 3. turn the counts into start offsets with a window over those few rows,
 4. add each row's position inside its partition to its partition's offset.
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.session import cut_lineage
+
 
 def assign_ids(df: DataFrame, order: list[Column | str], start, id_col: str,
                partitions: int | None = None) -> DataFrame:
@@ -27,7 +31,8 @@ def assign_ids(df: DataFrame, order: list[Column | str], start, id_col: str,
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ordered = cut_lineage(
+               df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mono", F.monotonically_increasing_id()))
     # Position inside the partition: monotonically_increasing_id holds the

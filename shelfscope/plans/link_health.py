@@ -29,9 +29,8 @@ def suggest_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.suggest_repairs(repair_queue(spark, data_dir))
 
 
-def failures_for_store(spark: SparkSession, data_dir: str, store: str = "Depósito Sur",
-                       host: str = "depositosur") -> DataFrame:
-    return H.failures_for_store(tables(spark, data_dir).failure_reports, store, host)
+def failures_for_store(spark: SparkSession, data_dir: str, store: str = "Depósito Sur") -> DataFrame:
+    return H.failures_for_store(tables(spark, data_dir).failure_reports, store)
 
 
 def screen_urls(spark: SparkSession, data_dir: str) -> DataFrame:

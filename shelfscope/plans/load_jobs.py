@@ -18,6 +18,7 @@ from shelfscope.operators.ids import assign_ids
 from shelfscope.plans.common import tables
 from shelfscope.session import new_output_dir
 from shelfscope.sources.warehouse import (FAILED_STATUS, OK_STATUS, PRICE_COLUMNS, PriceStore)
+from shelfscope.tables import SCHEMAS
 
 RUN_OUTPUT = ["run_id", "link_id", "list_price", "promo_price", "final_price", "observed_at"]
 _EMPTY_RUN = ("run_id bigint, link_id bigint, list_price decimal(12,2), "
@@ -45,6 +46,7 @@ def load_snapshot(spark: SparkSession, raw: DataFrame, base_prices: DataFrame,
         return spark.createDataFrame([], _EMPTY_RUN)
     attempted = int(gate["rows"])
     if not gate["passed"] and not skip_gate:
+        store.write_prices(spark.createDataFrame([], SCHEMAS["prices"]), [int(run_id)])
         store.write_runs("runs", _ledger_row(spark, run_id, snapshot_ts, FAILED_STATUS,
                                              attempted, 0, f"quality gate: {gate['reason']}"))
         return spark.createDataFrame([], _EMPTY_RUN)
@@ -56,10 +58,10 @@ def load_snapshot(spark: SparkSession, raw: DataFrame, base_prices: DataFrame,
             .withColumn("is_real_offer", F.lit(None).cast("boolean"))
             .withColumn("is_trap", F.lit(False))
             .select(*PRICE_COLUMNS))
-    store.write_runs("prices", rows)
+    store.write_prices(rows, [int(run_id)])
     recon = L.load_reconciliation(batch).withColumn("run_id", F.lit(int(run_id)).cast("long"))
     store.write_runs("load_reconciliation", recon)
-    written = store.read("prices").filter(F.col("run_id") == F.lit(int(run_id)))
+    written = store.stored_prices().filter(F.col("run_id") == F.lit(int(run_id)))
     loaded = written.count()
     if loaded == 0:
         store.write_runs("runs", _ledger_row(spark, run_id, snapshot_ts, FAILED_STATUS,

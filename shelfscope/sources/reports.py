@@ -30,7 +30,8 @@ CORRECTION_COLUMNS = ["old_url", "new_url"]
 MAX_BROADCAST_ROWS = 200_000
 _NO_NULL_TEXT = "\u0000"
 # A quoted field: quotes, then anything but a lone quote, then a closing quote.
-_QUOTED = r'"(?:[^"]|"")*"'
+# Possessive repeats never go back, so a long cell needs no deep recursion.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def _cells(text: Column, width: int) -> Column:

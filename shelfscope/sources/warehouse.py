@@ -49,21 +49,31 @@ class PriceStore:
         # The run id comes back from the folder names, where it reads as int.
         return df.withColumn("run_id", F.col("run_id").cast("long"))
 
+    def write_prices(self, df: DataFrame, run_ids: list[int]) -> None:
+        """Replace the prices of ``run_ids``, also of those without a row in ``df``.
+
+        Only partitions that get a row are overwritten, so each run gets a
+        marker row without a price id, which :meth:`stored_prices` leaves out.
+        """
+        markers = self.spark.createDataFrame([(r,) for r in run_ids], "run_id bigint")
+        self.write_runs("prices", df.unionByName(markers, allowMissingColumns=True))
+
     def write_runs(self, name: str, df: DataFrame) -> None:
         """Replace the partitions of the runs present in ``df`` (others stay)."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(self.path(name)))
 
     def stored_prices(self) -> DataFrame | None:
-        return self.read("prices")
+        stored = self.read("prices")
+        return None if stored is None else stored.filter(F.col("price_id").isNotNull())
 
     def prices(self, base: DataFrame) -> DataFrame:
         """Base prices with every stored run replaced by its stored rows."""
         stored = self.stored_prices()
         if stored is None:
             return base
-        runs = stored.select("run_id").distinct()
-        kept = base.join(F.broadcast(runs), "run_id", "left_anti")
+        runs = self.read("prices").select("run_id").distinct()
+        kept = base.join(runs, "run_id", "left_anti")
         return kept.unionByName(stored.select(*[c for c in base.columns]),
                                 allowMissingColumns=True)
 

@@ -63,8 +63,8 @@ def _process(store: PriceStore, base_prices: DataFrame, min_positive: int):
                     F.lit(None).cast("boolean").alias("is_real_offer"),
                     F.lit(False).alias("is_trap")))
         rows = assign_ids(rows, ["run_id", "link_id"], base_id, "price_id").select(*PRICE_COLUMNS)
-        store.write_runs("prices", rows)
-        loaded = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("items_loaded"))
+        store.write_prices(rows, [r[0] for r in runs.collect()])
+        loaded = store.stored_prices().join(runs, "run_id", "left_semi").groupBy("run_id").agg(F.count(F.lit(1)).alias("items_loaded"))
         ledger = (gate.select(run_id_of(F.col("snapshot_ts")).alias("run_id"),
                               F.col("snapshot_ts").alias("started_at"),
                               F.col("rows").alias("items_attempted"), "passed", "reason")

@@ -130,3 +130,23 @@ def test_odd_pages_keep_one_row_each(spark, links):
     assert got[3][:2] == (3, "SIN_DATOS")
     # A store without a profile still gets the shared rules (name from <h1>, any price).
     assert got[4][0] == 4 and len(got) == 5
+
+
+def _parsed(spark, html):
+    from shelfscope.functions.html import elements
+    df = spark.createDataFrame([(html,)], "html string")
+    return [(e["tag"], e["text"], e["context"]) for e in df.select(elements("html").alias("e")).first().e]
+
+
+def test_a_very_long_text_is_one_element(spark):
+    text = "x" * 1_000_000
+    assert _parsed(spark, f"<p>{text}</p><p>y</p>") == [("p", text, "main"), ("p", "y", "main")]
+
+
+def test_formatting_inside_an_element_keeps_its_text_whole(spark):
+    assert _parsed(spark, '<span class="selling-price"><b>$ 10</b>,00</span>') == [("span", "$ 10,00", "main")]
+
+
+def test_all_header_blocks_are_read(spark):
+    page = "<header><p>a</p></header><main><p>b</p></main><header><h1>c</h1></header>"
+    assert _parsed(spark, page) == [("p", "a", "header"), ("h1", "c", "header"), ("p", "b", "main")]

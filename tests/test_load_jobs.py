@@ -41,7 +41,7 @@ def test_load_run_is_idempotent_and_recorded(spark):
     assert_same_rows(got, expected)
     assert first == sorted(again.collect())
     store = PriceStore(spark, root)
-    stored = store.read("prices")
+    stored = store.stored_prices()
     assert stored.count() == len(expected)
     assert stored.select("price_id").distinct().count() == len(expected)
     base_max = spark.read.parquet(table_path(folder, "prices")).agg(F.max("price_id")).first()[0]
@@ -64,3 +64,20 @@ def test_replay_replaces_the_run(spark):
     _, expected = _expected_run(folder, run_id)
     assert twice.count() == others + len(expected)
     assert twice.filter(F.col("run_id") == run_id).count() == len(expected)
+
+
+def test_a_bad_reload_leaves_the_run_empty(spark):
+    """Made-up rows: a good batch, then the same run with nothing loadable."""
+    root = tempfile.mkdtemp(prefix="store-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = sf_dir("sf0.001")
+    run = J.load_run(spark, folder, store_root=root)
+    run_id = run.first()["run_id"]
+    raw = spark.read.parquet(table_path(folder, "raw_observations"))
+    newest = raw.agg(F.max("snapshot_ts")).first()[0]
+    bad = raw.withColumn("list_price", F.lit("abc")).withColumn("promo_price", F.lit(None).cast("string"))
+    store = PriceStore(spark, root)
+    base = spark.read.parquet(table_path(folder, "prices"))
+    for skip_gate in (False, True):
+        assert J.load_snapshot(spark, bad, base, store, newest, run_id, skip_gate=skip_gate).count() == 0
+        assert store.stored_prices().count() == 0
+        assert [r.status for r in store.read("runs").collect()] == ["fallido"]

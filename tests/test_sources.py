@@ -131,3 +131,13 @@ def test_raw_backups_bind_by_header_and_type_keys(spark):
     ts = datetime.datetime(2026, 3, 1, 8, 30, 0, 500000)
     assert rows == [(0, 7, "1500.0", None, "exception", "Traceback\n  line 2", ts, None),
                     (1, 8, "100.0", "90.5", None, None, ts, None)]
+
+
+def test_a_very_long_quoted_cell_is_read(spark):
+    path = tempfile.mkdtemp(prefix="long-") + "/report.csv"
+    cell = 'a,""b"" ' * 5_000
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(f'url,store\nhttps://x.example/1,"{cell}"\n')
+    accepted, rejected = read_reports(spark, path, ["url", "store"])
+    assert accepted.first()["store"] == cell.replace('""', '"')
+    assert rejected.count() == 0
