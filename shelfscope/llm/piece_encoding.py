@@ -32,7 +32,7 @@ from shelfscope.llm.words import list_column
 
 BLANK = "▁"          # how pieces spell a blank
 UNIT_CHARACTERS = 62      # longer units are cut; only their encoding at the cut can differ
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 10 << 20
 UNIT = re.compile(r" *[^ ]+| +")
 UNKNOWN_COST = 1e6
 
@@ -73,7 +73,7 @@ class PieceTable:
         return self._raw
 
 
-def units_of(text: str) -> list[str]:
+def units_of(text: str | None) -> list[str]:
     """The units of a text, which gets one blank in front, cut to at most 62 characters."""
     if not text:
         return []
@@ -145,20 +145,34 @@ def _held_units(docs: DataFrame) -> DataFrame:
         F.when(F.length("unit") > UNIT_CHARACTERS, parts).otherwise(F.array("unit"))).alias("unit")).distinct()
 
 
+def _known_units(table: PieceTable, codes: pa.Table) -> dict[str, bytes]:
+    """The ids of each unit as 32-bit numbers in a row, which take little room and are quick to join."""
+    ids = codes.column("ids").combine_chunks()
+    ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids
+    flat, offsets = ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
+    unknown = set((np.searchsorted(offsets, np.flatnonzero(flat < 0), side="right") - 1).tolist())
+    known = {}
+    for row, (unit, first, last) in enumerate(zip(codes.column("unit").to_pylist(), offsets[:-1].tolist(),
+                                                  offsets[1:].tolist())):
+        own = flat[first:last]
+        if row in unknown:  # characters without a piece become their bytes
+            own = np.array([j for i in own.tolist() for j in (
+                [i] if i >= 0 else [table.byte_ids[b] for b in chr(-i - 1).encode()])], np.int32)
+        known[unit] = own.tobytes()
+    return known
+
+
 def _assemble(table: PieceTable):
     def assemble(docs: pa.Table, codes: pa.Table) -> pa.Table:
-        known = {}
-        for unit, ids in zip(codes.column("unit").to_pylist(),
-                             codes.column("ids").combine_chunks().to_numpy(zero_copy_only=False)):
-            if len(ids) and ids.min() < 0:
-                ids = np.concatenate([[i] if i >= 0 else [table.byte_ids[b] for b in chr(-i - 1).encode()]
-                                      for i in ids.tolist()])
-            known[unit] = ids.astype(np.int32)
-        texts = docs.column("text").to_pylist()
-        rows = [np.concatenate([known[u] for u in units_of(t)]) if t else np.zeros(0, np.int32) for t in texts]
-        same = [table.decode(ids) == (t or "") for ids, t in zip(rows, texts)]
+        known = _known_units(table, codes) if codes.num_rows else {}
+        rows, same = [], []
+        for text in docs.column("text").to_pylist():
+            ids = np.frombuffer(b"".join(map(known.__getitem__, units_of(text))), np.int32)
+            rows.append(ids)
+            same.append(table.decode(ids) == (text or ""))
         return pa.table({"doc_id": docs.column("doc_id"), "ids": list_column(rows, pa.int32()),
-                         "n_pieces": pa.array([len(r) for r in rows], pa.int64()), "round_trip": same})
+                         "n_pieces": pa.array([len(r) for r in rows], pa.int64()),
+                         "round_trip": pa.array(same, pa.bool_())})
     return assemble
 
 
