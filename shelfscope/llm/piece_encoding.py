@@ -131,7 +131,7 @@ def encode_units(units: DataFrame, pieces: DataFrame, longest: int, unigram: boo
 
 
 def _held_units(docs: DataFrame) -> DataFrame:
-    """The distinct units of each bucket; :func:`units_of` finds the same ones in a text."""
+    """The units of each bucket, few of them twice; :func:`units_of` finds the same ones in a text."""
     text = F.col("text")
     # Each unit without its first blank.  Splitting at every blank is cheap, but only right where no two meet.
     spaced = text.contains("  ") | text.startswith(" ") | text.endswith(" ")
@@ -142,7 +142,7 @@ def _held_units(docs: DataFrame) -> DataFrame:
     parts = F.transform(F.sequence(F.lit(0), F.floor((F.length("unit") - 1) / UNIT_CHARACTERS).cast("int")),
                         lambda i: F.substr("unit", i * UNIT_CHARACTERS + 1, F.lit(UNIT_CHARACTERS)))
     return words.select("bucket", F.concat(F.lit(" "), "word").alias("unit")).select("bucket", F.explode_outer(
-        F.when(F.length("unit") > UNIT_CHARACTERS, parts).otherwise(F.array("unit"))).alias("unit")).distinct()
+        F.when(F.length("unit") > UNIT_CHARACTERS, parts).otherwise(F.array("unit"))).alias("unit"))
 
 
 def _known_units(table: PieceTable, codes: pa.Table) -> dict[str, bytes]:
