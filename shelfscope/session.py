@@ -30,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows hold whole texts and pages, so batches handed to Python stay small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
