@@ -1,7 +1,7 @@
 """Words and hashes of many texts at once, on Arrow's own byte buffers.
 
 Tasks read texts as Arrow columns.  :func:`byte_chunks` hands them out as
-slices of one UTF-8 byte array, a few megabytes at a time, so no text is
+slices of one UTF-8 byte array, half a megabyte at a time, so no text is
 copied into Python strings and memory stays bounded however many rows a batch
 has (a single text longer than a chunk forms a chunk of its own).
 :class:`RangeHash` gives the 64-bit hash of any byte range from prefix sums.
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 U64 = np.uint64
 
 _BASE = 0x9E3779B97F4A7C15
