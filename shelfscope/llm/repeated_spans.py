@@ -35,7 +35,7 @@ from shelfscope.llm.words import U64, RangeHash, byte_chunks, list_column, text_
 from shelfscope.session import cut_lineage
 
 ANCHOR_BYTES = 32
-BIN_BYTES = 1 << 20
+BIN_BYTES = 1 << 19
 CROWDED = 1_000  # different segments around one anchor
 
 
