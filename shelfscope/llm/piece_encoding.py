@@ -34,6 +34,7 @@ BLANK = "▁"          # how pieces spell a blank
 UNIT_CHARACTERS = 62      # longer units are cut; only their encoding at the cut can differ
 BUCKET_BYTES = 10 << 20
 UNIT = re.compile(r" *[^ ]+| +")
+LATTICE_TASKS = 4    # for each bucket of documents
 UNKNOWN_COST = 1e6
 
 
@@ -189,7 +190,9 @@ def encode_documents(docs: DataFrame, table: PieceTable, unigram: bool = False)
     dealt = docs.select("doc_id", "text").repartition(int(buckets), bucket).withColumn("bucket", bucket)
     held = _held_units(dealt)
     pieces = table.frame(docs.sparkSession)
-    codes = encode_units(held.select("unit").distinct(), pieces, max(map(len, table.pieces)), unigram)
+    # A lattice is far larger than its unit, so its tasks get a small share of the units.
+    units = held.select("unit").repartition(int(LATTICE_TASKS * buckets), "unit").distinct()
+    codes = encode_units(units, pieces, max(map(len, table.pieces)), unigram)
     needed = held.join(codes, "unit").select(F.col("bucket").alias("user"), "unit", "ids")
     return dealt.groupBy("bucket").cogroup(needed.groupBy("user")).applyInArrow(
         _assemble(table), "doc_id long, ids array<int>, n_pieces long, round_trip boolean")
