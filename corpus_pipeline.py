@@ -33,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out passages that stand in several places."""
-    return without_repeats(docs)
+    """Cut out passages of more than 50 words, or of 400 bytes, that stand in several places."""
+    return without_repeats(docs, over_words=50)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,6 +18,12 @@ anywhere else is removed.  No index over all texts is ever built:
 4. An anchor with very many different segments (the edges of a passage that a
    large part of the corpus quotes) fits no bin.  Its 400-byte strings are counted by
    hash instead, pre-aggregated like any other count.
+
+On request, passages of more than a number of whole words are removed as well,
+however few bytes they take.  Their strings are runs of one word more than that
+number.  They are anchored and cut into segments in the same way, only that a bin
+counts them by hash.  Runs of 400 bytes or more are left to the strings above.
+The lowest bit of anchor and segment hashes tells the two kinds apart.
 """
 
 from __future__ import annotations
@@ -31,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.frames import free_name
-from shelfscope.llm.words import U64, RangeHash, byte_chunks, list_column, text_buffers
+from shelfscope.llm.words import U64, RangeHash, byte_chunks, find_words, text_buffers
 from shelfscope.session import cut_lineage
 
 ANCHOR_BYTES = 32
@@ -50,35 +56,70 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(onward[:count], upto[width - 1:width - 1 + count])
 
 
-def anchored_segments(data: np.ndarray, offsets: np.ndarray, length: int):
+def _range_minimum(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Minimum of ``values[first:end]`` for many ranges, from minima over powers of two."""
+    power = np.frexp(end - first)[1] - 1
+    found = np.zeros(len(first), values.dtype)
+    for k in range(int(power.max(initial=-1)) + 1):
+        at = np.flatnonzero(power == k)
+        found[at] = np.minimum(values[first[at]], values[end[at] - (1 << k)])
+        values = np.minimum(values[:-(1 << k)], values[1 << k:])
+    return found
+
+
+def _word_runs(data: np.ndarray, offsets: np.ndarray, words: int):
+    """Text number, start and end of every run of ``words`` words in some texts."""
+    found = find_words(data, offsets)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(found.bounds))
+    first = np.arange(max(len(text) - words + 1, 0))
+    first = first[text[first] == text[first + words - 1]]
+    return text[first], found.start[first], found.end[first + words - 1]
+
+
+def anchored_segments(data: np.ndarray, offsets: np.ndarray, length: int, over_words: int | None = None):
     """Text number, start, size, anchor hash and content hash of each segment of some texts."""
     none = np.zeros(0, np.int64)
-    if len(data) < length:
+    if len(data) < (ANCHOR_BYTES if over_words else length):
         return none, none, none, none, none
     hashes = RangeHash(data)
     grams = np.arange(len(data) - ANCHOR_BYTES + 1)
     names = hashes(grams, grams + ANCHOR_BYTES)
     # The position below the hash makes the leftmost of equal anchors win.
     ranked = (names & U64(0xFFFFFFFF00000000)) | grams.astype(U64)
-    anchor = (_sliding_minimum(ranked, length - ANCHOR_BYTES + 1) & U64(0xFFFFFFFF)).astype(np.int64)
-    starts = np.arange(len(anchor))
-    text = np.searchsorted(offsets, starts, side="right") - 1
-    inside = starts + length <= offsets[text + 1]
-    first = inside.copy()
-    first[1:] &= (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
-    last = inside.copy()
-    last[:-1] &= first[1:] | ~inside[1:]
-    begin, end = np.flatnonzero(first), np.flatnonzero(last) + length
-    owner = text[begin]
-    return (owner, begin - offsets[owner], end - begin, names[anchor[begin]].view(np.int64),
-            hashes(begin, end).view(np.int64))
-
-
-def _segment_rows(length: int):
+    parts = []
+
+    def add(owner, begin, end, anchor, kind):
+        parts.append((owner, begin - offsets[owner], end - begin, names[anchor].view(np.int64) & ~1 | kind,
+                      hashes(begin, end).view(np.int64) & ~1 | kind))
+
+    if len(data) >= length:
+        anchor = (_sliding_minimum(ranked, length - ANCHOR_BYTES + 1) & U64(0xFFFFFFFF)).astype(np.int64)
+        starts = np.arange(len(anchor))
+        text = np.searchsorted(offsets, starts, side="right") - 1
+        inside = starts + length <= offsets[text + 1]
+        first = inside.copy()
+        first[1:] &= (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+        last = inside.copy()
+        last[:-1] &= first[1:] | ~inside[1:]
+        begin = np.flatnonzero(first)
+        add(text[begin], begin, np.flatnonzero(last) + length, anchor[begin], 0)
+    if over_words:
+        text, start, end = _word_runs(data, offsets, over_words + 1)
+        short = end - start < length
+        text, start, end = text[short], start[short], end[short]
+        anchor = (_range_minimum(ranked, start, end - ANCHOR_BYTES + 1) & U64(0xFFFFFFFF)).astype(np.int64)
+        change = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+        first = np.flatnonzero(np.append(True, change)[:len(text)])
+        last = np.flatnonzero(np.append(change, True)[:len(text)])
+        add(text[first], start[first], end[last], anchor[first], 1)
+    return tuple(map(np.concatenate, zip(*parts))) if parts else (none,) * 5
+
+
+def _segment_rows(length: int, over_words: int | None):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in byte_chunks(batch.column("text")):
-                owner, start, size, anchor, segment = anchored_segments(data, offsets, length)
+                owner, start, size, anchor, segment = anchored_segments(data, offsets, length, over_words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("text_hash").take(pa.array(first + owner)), pa.array(start),
                      pa.array(size), pa.array(anchor), pa.array(segment)],
@@ -172,41 +213,75 @@ def _covered(places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return places[first], places[last] + length
 
 
-def _index_bin(length: int):
+def _word_strings(segments: list[bytes], words: int):
+    """Segment number, start, end and hash of every run of ``words`` words in some segments."""
+    offsets = np.concatenate([[0], np.cumsum([len(s) for s in segments])]).astype(np.int64)
+    data = np.frombuffer(b"".join(segments), np.uint8)
+    row, start, end = _word_runs(data, offsets, words)
+    return row, start - offsets[row], end - offsets[row], RangeHash(data)(start, end).view(np.int64)
+
+
+def _repeated_words(segments: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Segment number, start and end of what is covered by runs of words that stand more than once."""
+    row, low, high, string = _word_strings(segments, words)
+    _, name, count = np.unique(string, return_inverse=True, return_counts=True)
+    again = count[name] > 1
+    row, low, high = row[again], low[again], high[again]
+    gap = (row[1:] != row[:-1]) | (low[1:] > high[:-1])
+    first, last = np.append(True, gap)[:len(row)], np.append(gap, True)[:len(row)]
+    return row[first], low[first], high[last]
+
+
+def _index_bin(length: int, over_words: int | None):
     def index(table: pa.Table) -> pa.Table:
-        best, bounds = longest_repeats(table.column("bytes").to_pylist())
-        runs = [_covered(np.flatnonzero(best[a:b] >= length), length)
-                for a, b in zip(bounds[:-1], bounds[1:])]
-        rows = np.repeat(np.arange(len(runs)), [len(low) for low, _ in runs])
-        return pa.table({"segment": table.column("segment").take(pa.array(rows)),
-                         "low": np.concatenate([low for low, _ in runs]),
-                         "high": np.concatenate([high for _, high in runs])})
+        of_words = table.column("segment").to_numpy() & 1 == 1
+        found = []
+        places = np.flatnonzero(~of_words)
+        if len(places):
+            best, bounds = longest_repeats(table.column("bytes").take(pa.array(places)).to_pylist())
+            runs = [_covered(np.flatnonzero(best[a:b] >= length), length)
+                    for a, b in zip(bounds[:-1], bounds[1:])]
+            found.append((np.repeat(places, [len(low) for low, _ in runs]),
+                          np.concatenate([low for low, _ in runs]), np.concatenate([high for _, high in runs])))
+        places = np.flatnonzero(of_words)
+        if len(places):
+            row, low, high = _repeated_words(
+                table.column("bytes").take(pa.array(places)).to_pylist(), over_words + 1)
+            found.append((places[row], low, high))
+        rows, low, high = map(np.concatenate, zip(*found))
+        return pa.table({"segment": table.column("segment").take(pa.array(rows)), "low": low, "high": high})
     return index
 
 
-def _string_rows(length: int):
+def _string_rows(length: int, over_words: int | None):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for segment, copies, content in zip(*(batch.column(c).to_pylist()
                                                   for c in ("segment", "copies", "bytes"))):
-                start = np.arange(len(content) - length + 1)
-                names = RangeHash(np.frombuffer(content, np.uint8))(start, start + length)
+                if segment & 1:
+                    _, low, high, names = _word_strings([content], over_words + 1)
+                else:
+                    low = np.arange(len(content) - length + 1)
+                    high = low + length
+                    names = RangeHash(np.frombuffer(content, np.uint8))(low, high).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(start), segment)), pa.array(np.full(len(start), copies)),
-                     pa.array(start), pa.array(names.view(np.int64))],
-                    names=["segment", "copies", "place", "string"])
+                    [pa.array(np.full(len(low), segment)), pa.array(np.full(len(low), copies)),
+                     pa.array(low), pa.array(high), pa.array(names)],
+                    names=["segment", "copies", "low", "high", "string"])
     return rows
 
 
-def repeated_spans(docs: DataFrame, text_hash: str, length: int = 400) -> DataFrame:
+def repeated_spans(docs: DataFrame, text_hash: str, length: int = 400,
+                   over_words: int | None = None) -> DataFrame:
     """Spans to remove from each distinct text: ``text_hash`` and ``spans``, (start, end) in bytes.
 
     ``docs`` has ``text`` and, under the name ``text_hash``, its xxhash64.
     Spans may touch or overlap.  Texts without repeats are absent.  Null texts
-    and texts shorter than ``length`` bytes have no spans.
+    and texts shorter than ``length`` bytes have no spans.  With ``over_words``
+    (16 or more), shorter passages of more than so many words count too.
     """
     segments = cut_lineage(docs.select(F.col(text_hash).alias("text_hash"), "text").mapInArrow(
-        _segment_rows(length), "text_hash long, start long, size long, anchor long, segment long"))
+        _segment_rows(length, over_words), "text_hash long, start long, size long, anchor long, segment long"))
     shared = segments.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
     segments = cut_lineage(segments.join(shared.select("anchor"), "anchor"))
     kinds = segments.groupBy("anchor", "segment").agg(
@@ -230,13 +305,12 @@ def repeated_spans(docs: DataFrame, text_hash: str, length: int = 400) -> DataFr
     bins = 1 + size // BIN_BYTES
     indexed = (cut.where(F.col("kinds") <= CROWDED)
                .select("segment", "bytes", F.pmod(F.xxhash64("anchor"), F.lit(bins)).alias("bin"))
-               .groupBy("bin").applyInArrow(_index_bin(length), "segment long, low long, high long"))
+               .groupBy("bin").applyInArrow(_index_bin(length, over_words), "segment long, low long, high long"))
 
     strings = cut.where(F.col("kinds") > CROWDED).mapInArrow(
-        _string_rows(length), "segment long, copies long, place long, string long")
+        _string_rows(length, over_words), "segment long, copies long, low long, high long, string long")
     repeated = strings.groupBy("string").agg(F.sum("copies").alias("copies")).where("copies > 1")
-    counted = strings.select("segment", "place", "string").join(repeated.select("string"), "string").select(
-        "segment", F.col("place").alias("low"), (F.col("place") + length).alias("high"))
+    counted = strings.drop("copies").join(repeated.select("string"), "string").select("segment", "low", "high")
 
     # A segment with several copies is among the whole ones already.
     single = kinds.where("copies = 1").select("segment", "at.text_hash", "at.start")
@@ -276,10 +350,11 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def _with_spans(docs: DataFrame, length: int, hash_name: str, spans_name: str) -> DataFrame:
+def _with_spans(docs: DataFrame, length: int, hash_name: str, spans_name: str,
+                over_words: int | None = None) -> DataFrame:
     marked = docs.withColumn(hash_name, F.xxhash64("text"))
-    spans = repeated_spans(marked, hash_name, length).select(F.col("text_hash").alias(hash_name),
-                                                             F.col("spans").alias(spans_name))
+    spans = repeated_spans(marked, hash_name, length, over_words).select(
+        F.col("text_hash").alias(hash_name), F.col("spans").alias(spans_name))
     return marked.join(spans, hash_name, "left")
 
 
@@ -295,14 +370,16 @@ def removal_digests(docs: DataFrame, length: int = 400) -> DataFrame:
         _digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, over_words: int | None = None) -> DataFrame:
     """``docs`` with the repeated spans cut out of ``text``; other columns are unchanged.
 
     A cut that would split a character drops the rest of that character.  Every
     copy of a repeated passage goes, so a text may end up empty; its row stays.
+    With ``over_words``, passages of more than so many words go even if they are
+    shorter than ``length`` bytes.
     """
     hash_name, spans_name = free_name(docs, "own_hash"), free_name(docs, "cut_spans")
-    rows = _with_spans(docs, length, hash_name, spans_name)
+    rows = _with_spans(docs, length, hash_name, spans_name, over_words)
 
     @F.pandas_udf("string")
     def cut(text, spans):

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shelfscope.llm import language_id, toxicity
 from shelfscope.llm.decontamination import benchmark_leaks, without_leaks
 from shelfscope.llm.near_duplicates import keep_one_of_each, near_duplicates
@@ -120,6 +121,18 @@ def test_removed_bytes_equal_brute_force(docs):
     assert removal_digests(docs.limit(0)).count() == 0
 
 
+def test_short_repeated_passages_of_many_words_are_cut(spark):
+    """Passages of 51 words go though they are shorter than 400 bytes; those of 50 words stay."""
+    passage, shorter = sentence(21, 51), sentence(22, 50)
+    assert len(passage.encode()) < 400
+    rows = [(i, f"{sentence(100 + i, 30)} a{i}\n{passage} b{i} {shorter} c{i}") for i in range(3)]
+    rows += [(3, passage), (4, "x" + passage), (5, "short"), (6, None)]
+    rows += [(i, f"d{i} {passage} e{i} " + sentence(i, 90)) for i in range(7, 1_100)]  # one very common passage
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, frame, "").collect()}
+    assert cut == {i: t if i == 4 or t is None else t.replace(passage, "") for i, t in rows}
+
+
 def test_reordered_benchmark_passages_are_found(spark, docs):
     item = sentence(4, 150).split()[:60]
     moved = " ".join(item[30:]) + " then " + " ".join(item[:30])
