@@ -16,12 +16,18 @@ again, the best edge that spans exactly two current pieces.
 
 Documents get their units' pieces back bucket by bucket: each bucket of
 documents meets the encodings of just the units it holds.
+
+The fold keeps a unit's cuts as bits of one number, so it takes units of up to 62
+characters.  Longer ones (web addresses, texts without blanks) rarely stand twice
+and are encoded whole where their document is put together, by the same rules:
+joins wait in a heap, so time grows with n log n for n characters.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +37,7 @@ from pyspark.sql import functions as F
 from shelfscope.llm.words import list_column
 
 BLANK = "▁"          # how pieces spell a blank
-UNIT_CHARACTERS = 62      # longer units are cut; only their encoding at the cut can differ
+UNIT_CHARACTERS = 62      # longer units are encoded without a lattice
 BUCKET_BYTES = 10 << 20
 UNIT = re.compile(r" *[^ ]+| +")
 LATTICE_TASKS = 4    # for each bucket of documents
@@ -66,6 +72,51 @@ class PieceTable:
         raw = b"".join(map(self._bytes().__getitem__, ids.tolist()))
         return raw.decode(errors="replace").replace(BLANK, " ")[1:]
 
+    def encode_unit(self, unit: str, unigram: bool = False) -> np.ndarray:
+        """The ids of one unit of any length; characters without a piece become their bytes."""
+        if not hasattr(self, "_ranks"):
+            self._ranks = {p: (-s, i) for i, (p, s) in enumerate(zip(self.pieces, self.scores))
+                           if i not in self.special}
+        spelled = unit.replace(" ", BLANK)
+        bounds = (self._cheapest if unigram else self._joined)(spelled)
+        ids = []
+        for piece in map(spelled.__getitem__, map(slice, bounds, bounds[1:])):
+            known = self._ranks.get(piece)
+            ids.extend([known[1]] if known else [self.byte_ids[b] for b in piece.encode()])
+        return np.array(ids, np.int32)
+
+    def _joined(self, spelled: str) -> list[int]:
+        """Bounds of the pieces after joining neighbours, best piece first and leftmost among equals."""
+        ranks, size = self._ranks, len(spelled)
+        end, before = list(range(1, size + 1)), list(range(-1, size))  # by start; an end of 0: no piece starts there
+        waiting = [(ranks[spelled[i:i + 2]][0], i, i + 1, i + 2) for i in range(size - 1) if spelled[i:i + 2] in ranks]
+        heapify(waiting)
+        while waiting:
+            _, start, middle, stop = heappop(waiting)
+            if end[start] != middle or end[middle] != stop:
+                continue
+            end[start], end[middle], before[stop] = stop, 0, start
+            for a, b in ((before[start], start), (start, stop)):
+                if a >= 0 and b < size and (found := ranks.get(spelled[a:end[b]])):
+                    heappush(waiting, (found[0], a, b, end[b]))
+        return [i for i in range(size) if end[i]] + [size]
+
+    def _cheapest(self, spelled: str) -> list[int]:
+        """Bounds of the pieces on the cheapest path."""
+        longest = max(map(len, self._ranks))
+        cost, start = [0.0], [0]
+        for stop in range(1, len(spelled) + 1):
+            paths = [(cost[a] + self._ranks[spelled[a:stop]][0], a) for a in range(max(0, stop - longest), stop)
+                     if spelled[a:stop] in self._ranks]
+            best = min(paths, default=(0, 0)) if spelled[stop - 1] in self._ranks else min(
+                [*paths, (cost[-1] + UNKNOWN_COST, stop - 1)])
+            cost.append(best[0])
+            start.append(best[1])
+        bounds = [len(spelled)]
+        while bounds[-1]:
+            bounds.append(start[bounds[-1]])
+        return bounds[::-1]
+
     def _bytes(self) -> list[bytes]:
         if not hasattr(self, "_raw"):
             self._raw = [b"" if i in self.special else p.encode() for i, p in enumerate(self.pieces)]
@@ -75,13 +126,8 @@ class PieceTable:
 
 
 def units_of(text: str | None) -> list[str]:
-    """The units of a text, which gets one blank in front, cut to at most 62 characters."""
-    if not text:
-        return []
-    found = UNIT.findall(" " + text)
-    if max(map(len, found)) > UNIT_CHARACTERS:
-        found = [u[i:i + UNIT_CHARACTERS] for u in found for i in range(0, len(u), UNIT_CHARACTERS)]
-    return found
+    """The units of a text, which gets one blank in front."""
+    return UNIT.findall(" " + text) if text else []
 
 
 # Cuts between pieces are the bits of a number, at first all of them.  Each step drops the one cut
@@ -132,18 +178,28 @@ def encode_units(units: DataFrame, pieces: DataFrame, longest: int, unigram: boo
 
 
 def _held_units(docs: DataFrame) -> DataFrame:
-    """The units of each bucket, few of them twice; :func:`units_of` finds the same ones in a text."""
+    """The units of each bucket but the long ones; :func:`units_of` finds the same ones in a text."""
     text = F.col("text")
     # Each unit without its first blank.  Splitting at every blank is cheap, but only right where no two meet.
     spaced = text.contains("  ") | text.startswith(" ") | text.endswith(" ")
     found = F.transform(F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(" *[^ ]+| +"), F.lit(0)),
                         lambda u: F.substr(u, F.lit(2)))
     words = docs.where(F.length(text) > 0).select("bucket", F.explode_outer(
-        F.when(spaced, found).otherwise(F.split(text, " "))).alias("word")).distinct()
-    parts = F.transform(F.sequence(F.lit(0), F.floor((F.length("unit") - 1) / UNIT_CHARACTERS).cast("int")),
-                        lambda i: F.substr("unit", i * UNIT_CHARACTERS + 1, F.lit(UNIT_CHARACTERS)))
-    return words.select("bucket", F.concat(F.lit(" "), "word").alias("unit")).select("bucket", F.explode_outer(
-        F.when(F.length("unit") > UNIT_CHARACTERS, parts).otherwise(F.array("unit"))).alias("unit"))
+        F.when(spaced, found).otherwise(F.split(text, " "))).alias("word"))
+    return words.where(F.length("word") < UNIT_CHARACTERS).distinct().select(
+        "bucket", F.concat(F.lit(" "), "word").alias("unit"))
+
+
+class _UnitIds(dict):
+    """The ids of each unit as 32-bit numbers in a row; units without a lattice are encoded when asked for."""
+
+    def __init__(self, table: PieceTable, unigram: bool):
+        super().__init__()
+        self._table, self._unigram = table, unigram
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self[unit] = self._table.encode_unit(unit, self._unigram).tobytes()
+        return ids
 
 
 def _known_units(table: PieceTable, codes: pa.Table) -> dict[str, bytes]:
@@ -163,9 +219,11 @@ def _known_units(table: PieceTable, codes: pa.Table) -> dict[str, bytes]:
     return known
 
 
-def _assemble(table: PieceTable):
+def _assemble(table: PieceTable, unigram: bool):
     def assemble(docs: pa.Table, codes: pa.Table) -> pa.Table:
-        known = _known_units(table, codes) if codes.num_rows else {}
+        known = _UnitIds(table, unigram)
+        if codes.num_rows:
+            known.update(_known_units(table, codes))
         rows, same = [], []
         for text in docs.column("text").to_pylist():
             ids = np.frombuffer(b"".join(map(known.__getitem__, units_of(text))), np.int32)
@@ -195,4 +253,4 @@ def encode_documents(docs: DataFrame, table: PieceTable, unigram: bool = False)
     codes = encode_units(units, pieces, max(map(len, table.pieces)), unigram)
     needed = held.join(codes, "unit").select(F.col("bucket").alias("user"), "unit", "ids")
     return dealt.groupBy("bucket").cogroup(needed.groupBy("user")).applyInArrow(
-        _assemble(table), "doc_id long, ids array<int>, n_pieces long, round_trip boolean")
+        _assemble(table, unigram), "doc_id long, ids array<int>, n_pieces long, round_trip boolean")

@@ -180,18 +180,35 @@ def test_pieces_equal_the_library_and_decode(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
     got = encode_documents(docs, PieceTable.from_model(path)).collect()
-    # Text 3 has no blanks, so it is cut every 62 characters and only has to decode again.
-    assert sorted(str((r.doc_id, r.ids)) for r in got if r.doc_id != 3) == sorted(
-        str((i, library.encode(t or ""))) for i, t, _ in ROWS if i != 3)
+    assert sorted(str((r.doc_id, r.ids)) for r in got) == sorted(
+        str((i, library.encode(t or ""))) for i, t, _ in ROWS)
     assert all(r.round_trip for r in got)
 
 
+def test_long_units_equal_the_library(spark):
+    """Made-up texts with more than 62 characters between two blanks, and around that limit."""
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    pick = random.Random(5)
+    letters = "".join(pick.choice("abcdefghijklmnopqrstuvwxyzABCDEFGH0123456789+/") for _ in range(5_000))
+    texts = ["see https://example.org/" + "international/articles?page=12&" * 9 + " there", letters, "日本語の文章です。" * 40,
+             "a" + " " * 150 + "b" + " " * 70, "=" * 300, sentence(6, 80).replace(" ", "\n"), "😀𝒳" * 50]
+    texts += [letters[:n] + " end" for n in range(59, 66)]
+    rows = list(enumerate(texts))
+    got = encode_documents(spark.createDataFrame(rows, "doc_id long, text string"), PieceTable.from_model(path))
+    assert {r.doc_id: (r.ids, r.round_trip) for r in got.collect()} == {i: (library.encode(t), True) for i, t in rows}
+
+
 def test_unigram_units_take_the_cheapest_path(spark):
     pieces = spark.createDataFrame([("▁", 0, 5.0), ("a", 1, 3.0), ("b", 2, 3.0), ("▁a", 3, 4.0), ("ab", 4, 1.0),
                                     ("▁ab", 5, 9.0)], "piece string, id int, cost double")
     units = spark.createDataFrame([(" ab",), (" abb",), (" ac",)], "unit string")
     got = {r.unit: r.ids for r in encode_units(units, pieces, 3, unigram=True).collect()}
     assert got == {" ab": [0, 4], " abb": [0, 4, 2], " ac": [3, -ord("c") - 1]}
+    table = PieceTable(["▁", "a", "b", "▁a", "ab", "▁ab"], [-5.0, -3.0, -3.0, -4.0, -1.0, -9.0], list(range(100, 356)), set())
+    assert table.encode_unit(" " + "abb" * 50 + "c", unigram=True).tolist() == [0, *[4, 2] * 50, 100 + ord("c")]
 
 
 def test_toxic_words_are_learned(spark):
