@@ -66,6 +66,15 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_that_share_four_fifths_are_dropped(spark):
+    """One changed word in 60 leaves 51 of 61 shingles; two leave 46 of 66."""
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join("other" if i in changed else w for i, w in enumerate(words)) for changed in ((), (30,), (20, 40))]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_a_large_group_of_near_copies_is_linked_exactly(spark):
     """Hundreds of copies with one or several words changed, compared in blocks."""
     base, rows = sentence(9, 150).split(), []
