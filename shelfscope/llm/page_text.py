@@ -9,15 +9,19 @@ smoothed ratio passes a threshold are the page's content clusters.
 
 A cluster names the part of the page that holds the article.  Its short lines
 (a heading, a one-word paragraph) belong to the article too, so every line of
-the element that holds most of the clustered text is taken.  Elements that
-never hold article text (menus, forms, scripts, adverts, comments ...) are left
-out by their tag, role or class before any ratio is computed.
+the article or main element around it is taken.  On pages without one, the part
+around the cluster is widened to the page's heading and to the next element that
+was left out.
+
+Elements beside an article (menus, adverts, comments ...) are left out by their
+tag, role or class before any ratio is computed.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -27,9 +31,10 @@ from pyspark.sql import DataFrame
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark "
                    "meter nobr output q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements without article text.
-SKIPPED = frozenset("head nav footer aside form script style template noscript button select textarea "
-                    "option svg math canvas iframe object audio video menu dialog title".split())
+# Elements without any text of the page, and those that mostly stand beside the article.
+UNREAD = frozenset("head script style template noscript button select textarea option svg math canvas iframe "
+                   "object audio video title".split())
+SKIPPED = frozenset("nav footer aside form menu dialog".split())
 # Words in class, id or role that mark such an element.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar "
@@ -38,7 +43,9 @@ SKIPPED_NAMES = frozenset(
     "signup login search share sharing social related recommended recommendations comment comments "
     "commentlist disqus replies reply respond widget toolbar pagination pager skip hidden".split())
 # Elements whose end also closes the paragraphs and inline elements left open inside them.
-SECTIONS = frozenset("html body main article section div header td th table ul ol dl blockquote".split()) | SKIPPED
+SECTIONS = frozenset("html body main article section div header td th table ul ol dl blockquote".split()) | SKIPPED | UNREAD
+# Sections that are parts of an article, never the whole of it.
+PARTS = frozenset("header td th table ul ol dl blockquote".split())
 WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 # Class names that only say what else stands on the page, such as has-sidebar.
 LAYOUT_WORDS = frozenset("has with without no".split())
@@ -57,27 +64,42 @@ def _marks_skipped(value: str) -> bool:
     return bool(found - {"header"} or found and ARTICLE_WORDS.isdisjoint(words))
 
 
+@dataclass
+class Line:
+    """One block of text."""
+
+    text: str
+    tags: int                   # inline tags
+    sections: tuple[int, ...]   # numbers of the sections around it, outermost first
+    titled: bool                # whether it is the page's heading
+
+
 class PageLines(HTMLParser):
-    """Lines of text of one page: text, inline tags, and the sections around each."""
+    """Lines of text of one page, and the tags of its sections by number."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[Line] = []
+        self.tags = [""]
+        self.skipped: set[int] = set()            # sections that mostly stand beside the article
         self._open: list[tuple[str, int]] = []    # tag and number of each open section
-        self._sections = 0
-        self._skipped_at: int | None = None       # depth of the outermost skipped section
+        self._unread_at: int | None = None        # depth of the outermost section that is not read
         self._text: list[str] = []
         self._tags = 0
+        self._in_title = False
 
     def _end_line(self):
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._tags, tuple(number for _, number in self._open)))
+            self.lines.append(Line(text, self._tags, tuple(number for _, number in self._open),
+                                   self._in_title))
         self._text, self._tags = [], 0
 
     def _is_skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED:
             return True
+        if tag in UNREAD:
+            return False
         if tag == "header":  # an article's own header holds its title
             return not any(t in ("article", "main") for t, _ in self._open)
         if tag in ("html", "body", "main", "article"):
@@ -98,33 +120,38 @@ class PageLines(HTMLParser):
             return
         if tag in UNCLOSED and self._open and self._open[-1][0] == tag:
             self.handle_endtag(tag)
-        skipped = self._skipped_at is None and self._is_skipped(tag, attrs)
+        skipped = self._unread_at is None and self._is_skipped(tag, attrs)
         if tag in SECTIONS or skipped:
             self._end_line()
-            self._sections += 1
-            self._open.append((tag, self._sections))
+            self._open.append((tag, len(self.tags)))
             if skipped:
-                self._skipped_at = len(self._open)
+                self.skipped.add(len(self.tags))
+            if tag in UNREAD and self._unread_at is None:
+                self._unread_at = len(self._open)
+            self.tags.append(tag)
         elif tag in INLINE:
             self._tags += 1
         else:
             self._end_line()
+        if tag not in INLINE:
+            self._in_title = tag == "h1"
 
     def handle_endtag(self, tag):
         if tag in INLINE and not any(t == tag for t, _ in self._open):
             return
         self._end_line()
+        self._in_title &= tag in INLINE
         if tag not in INLINE and self._open and self._open[-1][0] in INLINE:
             tag = self._open[-1][0] if not any(t == tag for t, _ in self._open) else tag
         for depth in range(len(self._open), 0, -1):
             if self._open[depth - 1][0] == tag:
                 del self._open[depth - 1:]
-                if self._skipped_at is not None and depth <= self._skipped_at:
-                    self._skipped_at = None
+                if self._unread_at is not None and depth <= self._unread_at:
+                    self._unread_at = None
                 break
 
     def handle_data(self, data):
-        if self._skipped_at is None:
+        if self._unread_at is None:
             self._text.append(data)
 
     def close(self):
@@ -140,26 +167,59 @@ def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return np.convolve(ratios, kernel)[middle] / np.convolve(np.ones(len(ratios)), kernel)[middle]
 
 
+def _held(lines: list[Line], sizes: list[int]) -> dict[int, int]:
+    """The sum of some lines' sizes in each section."""
+    held: dict[int, int] = {}
+    for line, size in zip(lines, sizes):
+        for number in line.sections:
+            held[number] = held.get(number, 0) + size
+    return held
+
+
+def _read_lines(page: PageLines) -> tuple[list[Line], list[int]]:
+    """The lines outside skipped sections, and how many skipped lines stand before each."""
+    seen = [page.skipped.isdisjoint(line.sections) for line in page.lines]
+    read = [line for line, s in zip(page.lines, seen) if s]
+    return read, [i for i, s in zip(np.cumsum(np.logical_not(seen)).tolist(), seen) if s]
+
+
+def _article_bounds(page: PageLines, lines: list[Line], before: list[int], content: np.ndarray) -> tuple[int, int]:
+    """First and end line of the article whose clusters are marked in ``content``."""
+    held = _held(lines, [len(line.text) * int(c) for line, c in zip(lines, content)])
+    enough = 0.9 * sum(len(line.text) for line, c in zip(lines, content) if c)
+    # The innermost section that can be an article and has nine tenths of the clustered text lies inside it.
+    core = max((n for n, size in held.items() if size >= enough and page.tags[n] not in PARTS), default=0)
+    if not core:
+        return 0, len(lines)
+    around = next(line.sections for line in lines if core in line.sections)
+    around = around[:around.index(core) + 1]
+    named = [n for tag in ("article", "main") for n in around if page.tags[n] == tag]
+    titled = [n for n in around if page.tags[n] not in ("html", "body")
+              and any(line.titled and n in line.sections for line in lines)]
+    core = named[0] if named else titled[-1] if titled else core
+    inside = [i for i, line in enumerate(lines) if core in line.sections]
+    first, last = inside[0], inside[-1]
+    if not named:
+        while first and before[first - 1] == before[first]:
+            first -= 1
+        while last + 1 < len(lines) and before[last + 1] == before[last]:
+            last += 1
+    if not any(line.titled for line in lines[first:last + 1]):
+        first = max((i for i in range(first) if lines[i].titled), default=first)
+    return first, last + 1
+
+
 def main_text(html: str | None) -> str:
     """The article of one page, its blocks joined by single blanks; empty if there is none."""
     page = PageLines()
     page.feed(html or "")
     page.close()
-    lines = page.lines
+    lines, before = _read_lines(page)
     if not lines:
         return ""
-    length = np.array([len(text) for text, _, _ in lines], dtype=float)
-    ratio = smoothed(length / np.maximum([tags for _, tags, _ in lines], 1))
-    content = ratio >= ratio.std()
-    # The innermost section that holds nine tenths of the clustered text is the article.
-    held: dict[int, float] = {}
-    for (_, _, sections), n, inside in zip(lines, length, content):
-        if inside:
-            for number in sections:
-                held[number] = held.get(number, 0) + n
-    enough = 0.9 * length[content].sum()
-    article = max((number for number, n in held.items() if n >= enough), default=0)
-    return " ".join(text for text, _, sections in lines if not article or article in sections)
+    ratio = smoothed(np.array([len(line.text) / max(line.tags, 1) for line in lines]))
+    first, end = _article_bounds(page, lines, before, ratio >= ratio.std())
+    return " ".join(line.text for line in lines[first:end])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -166,6 +166,20 @@ def test_page_text_keeps_the_article_only(spark):
     assert [(r.page_id, r.text, r.n_chars) for r in rows] == [(1, "", 0), (2, "", 0), (3, "x é", 3)]
 
 
+def test_no_part_of_an_article_is_lost_to_its_length():
+    """Titles, leads and the text around a long list stay, however long the rest is."""
+    body = f"<p>{sentence(1, 300)}</p><p>{sentence(2, 300)}</p>"
+    text = f"{sentence(1, 300)} {sentence(2, 300)}"
+    menu, foot = '<ul class="menu"><li><a href="/">Home</a></li></ul>', "<footer>&copy; us</footer>"
+    assert main_text(f"<body>{menu}<article><h1>Title</h1><p>Lead.</p><div>{body}</div><p>End.</p></article>{foot}"
+                     ) == f"Title Lead. {text} End."
+    assert main_text(f'<body>{menu}<div class="article-header"><h1>Title</h1></div><div class="share">Share</div>'
+                     f"<div>{body}</div>{foot}") == f"Title {text}"
+    items = [sentence(i, 60) for i in range(20)]
+    assert main_text(f'<body>{menu}<div class="post"><p>Lead.</p><ul>{"".join(f"<li>{i}</li>" for i in items)}</ul>'
+                     f'<div class="ad">Buy!</div><p>End.</p></div>{foot}') == " ".join(["Lead.", *items, "End."])
+
+
 def test_token_counts_equal_the_tokenizer(docs):
     from tokenizers import Tokenizer
 
