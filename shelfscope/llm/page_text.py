@@ -14,7 +14,9 @@ around the cluster is widened to the page's heading and to the next element that
 was left out.
 
 Elements beside an article (menus, adverts, comments ...) are left out by their
-tag, role or class before any ratio is computed.
+tag, role or class before any ratio is computed.  A name can mislead: a form or a
+"widget" may enclose the whole page.  So while no article is in sight without it,
+an element that holds most of the page's text is read like any other.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ SECTIONS = frozenset("html body main article section div header td th table ul o
 # Sections that are parts of an article, never the whole of it.
 PARTS = frozenset("header td th table ul ol dl blockquote".split())
 WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
-# Class names that only say what else stands on the page, such as has-sidebar.
+# Words in a class name behind which it only says what else stands there, such as has-sidebar.
 LAYOUT_WORDS = frozenset("has with without no".split())
 # An own header is part of an article.
 ARTICLE_WORDS = frozenset("article entry post story content".split())
@@ -58,8 +60,7 @@ UNCLOSED = frozenset("p li dt dd tr td th".split())
 def _marks_skipped(value: str) -> bool:
     """Whether one class, id or role says that its element holds no article text."""
     words = [w.lower() for w in WORD.findall(value)]
-    if not words or words[0] in LAYOUT_WORDS:
-        return False
+    words = words[:next((i for i, w in enumerate(words) if w in LAYOUT_WORDS), None)]
     found = SKIPPED_NAMES.intersection(words)
     return bool(found - {"header"} or found and ARTICLE_WORDS.isdisjoint(words))
 
@@ -70,6 +71,7 @@ class Line:
 
     text: str
     tags: int                   # inline tags
+    unlinked: int               # characters outside links
     sections: tuple[int, ...]   # numbers of the sections around it, outermost first
     titled: bool                # whether it is the page's heading
 
@@ -85,15 +87,15 @@ class PageLines(HTMLParser):
         self._open: list[tuple[str, int]] = []    # tag and number of each open section
         self._unread_at: int | None = None        # depth of the outermost section that is not read
         self._text: list[str] = []
-        self._tags = 0
-        self._in_title = False
+        self._tags = self._unlinked = 0
+        self._in_link = self._in_title = False
 
     def _end_line(self):
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append(Line(text, self._tags, tuple(number for _, number in self._open),
+            self.lines.append(Line(text, self._tags, self._unlinked, tuple(number for _, number in self._open),
                                    self._in_title))
-        self._text, self._tags = [], 0
+        self._text, self._tags, self._unlinked = [], 0, 0
 
     def _is_skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED:
@@ -129,14 +131,19 @@ class PageLines(HTMLParser):
             if tag in UNREAD and self._unread_at is None:
                 self._unread_at = len(self._open)
             self.tags.append(tag)
+            self._in_link = False
         elif tag in INLINE:
             self._tags += 1
+            self._in_link |= tag == "a"
         else:
             self._end_line()
+            self._in_link = False
         if tag not in INLINE:
             self._in_title = tag == "h1"
 
     def handle_endtag(self, tag):
+        if tag == "a":
+            self._in_link = False
         if tag in INLINE and not any(t == tag for t, _ in self._open):
             return
         self._end_line()
@@ -153,6 +160,8 @@ class PageLines(HTMLParser):
     def handle_data(self, data):
         if self._unread_at is None:
             self._text.append(data)
+            if not self._in_link:
+                self._unlinked += len(data.strip())
 
     def close(self):
         super().close()
@@ -178,9 +187,18 @@ def _held(lines: list[Line], sizes: list[int]) -> dict[int, int]:
 
 def _read_lines(page: PageLines) -> tuple[list[Line], list[int]]:
     """The lines outside skipped sections, and how many skipped lines stand before each."""
-    seen = [page.skipped.isdisjoint(line.sections) for line in page.lines]
-    read = [line for line, s in zip(page.lines, seen) if s]
-    return read, [i for i, s in zip(np.cumsum(np.logical_not(seen)).tolist(), seen) if s]
+    sizes = [line.unlinked for line in page.lines]
+    held = _held(page.lines, sizes)
+    skipped = set(page.skipped)
+    while True:
+        seen = [skipped.isdisjoint(line.sections) for line in page.lines]
+        read = [line for line, s in zip(page.lines, seen) if s]
+        # Menus are links, so they hold little here.  Sections that hold most of the text enclose each other.
+        most = min((n for n in skipped if 2 * held.get(n, 0) > sum(sizes)), default=None)
+        if most is None or any(line.titled or any(page.tags[n] in ("article", "main") for n in line.sections)
+                               for line in read):
+            return read, [i for i, s in zip(np.cumsum(np.logical_not(seen)).tolist(), seen) if s]
+        skipped.remove(most)
 
 
 def _article_bounds(page: PageLines, lines: list[Line], before: list[int], content: np.ndarray) -> tuple[int, int]:

@@ -180,6 +180,17 @@ def test_no_part_of_an_article_is_lost_to_its_length():
                      f'<div class="ad">Buy!</div><p>End.</p></div>{foot}') == " ".join(["Lead.", *items, "End."])
 
 
+def test_names_do_not_hide_what_encloses_the_article():
+    """A form, a sidebar layout or a widget around the whole page is read; what stands beside the article is not."""
+    inner = ('<div class="menu"><a href="/">Home and many other links of the shop</a></div><h1>Title</h1>'
+             f'<p>{sentence(1, 40)}</p><input><select><option>Red</select><div id="comments"><p>{sentence(2, 90)}</p></div>')
+    text = f"Title {sentence(1, 40)}"
+    for start, end in (('<form id="aspnetForm">', "</form>"), ('<div class="content-with-sidebar">', "</div>"),
+                       ('<div class="widget"><form>', "</form></div>"), ("<div>", "</div>")):
+        assert main_text(f"<html><body>{start}{inner}{end}<footer>&copy; us</footer></body></html>") == text
+    assert main_text(f'<body><div class="widget"><p>{sentence(1, 40)}</p></div>') == sentence(1, 40)
+
+
 def test_token_counts_equal_the_tokenizer(docs):
     from tokenizers import Tokenizer
 
