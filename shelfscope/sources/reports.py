@@ -70,8 +70,7 @@ def numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def read_reports(spark: SparkSession, path: str | list[str], columns: list[str] | None = None,
-                 required: tuple[str, ...] = ("url",), max_columns: int = 64
-                 ) -> tuple[DataFrame, DataFrame]:
+                 required: tuple[str, ...] = ("url",)) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) rows of the CSV reports under ``path``.
 
     ``accepted`` has ``file``, ``line`` and ``columns`` as text;
@@ -79,8 +78,10 @@ def read_reports(spark: SparkSession, path: str | list[str], columns: list[str]
     """
     columns = columns or FAILURE_REPORT_COLUMNS
     lines = numbered_lines(spark, path).filter(F.trim(F.col("text")) != "")
-    headers = (lines.filter(F.col("line") == 1)
-               .select("file", _cells(F.col("text"), max_columns).alias("_cells"),
+    headers = lines.filter(F.col("line") == 1)
+    widest = headers.agg(F.max(_field_count(F.col("text")))).first()[0] or 1
+    headers = (headers
+               .select("file", _cells(F.col("text"), widest).alias("_cells"),
                        _field_count(F.col("text")).alias("_width")))
     # A byte-order mark written by some editors is not part of the first name.
     headers = headers.select("file", "_width", F.transform(
@@ -99,7 +100,7 @@ def read_reports(spark: SparkSession, path: str | list[str], columns: list[str]
     rejected = checked.filter(F.col("reason").isNotNull()).select("file", "line", "text",
                                                                   "reason")
     good = checked.filter(F.col("reason").isNull()).withColumn(
-        "_cells", _cells(F.col("text"), max_columns))
+        "_cells", _cells(F.col("text"), widest))
     bound = []
     for c in columns:
         pos = F.array_position(F.col("_header"), F.lit(c))

@@ -141,3 +141,15 @@ def test_a_very_long_quoted_cell_is_read(spark):
     accepted, rejected = read_reports(spark, path, ["url", "store"])
     assert accepted.first()["store"] == cell.replace('""', '"')
     assert rejected.count() == 0
+
+
+def test_columns_of_wide_files_are_read(spark, tmp_path):
+    """A wanted column may stand behind any number of others."""
+    names = [f"extra{i}" for i in range(150)]
+    (tmp_path / "wide.csv").write_text(",".join([*names, "url"]) + "\n" + "x," * 150 + "https://a.example\n")
+    (tmp_path / "short.csv").write_text("url,name\nhttps://b.example,b\n")
+    wanted = ["https://a.example", "https://b.example"]
+    rows = read_csv_by_header(spark, str(tmp_path), ["url"]).collect()
+    assert sorted(str(r.url) for r in rows) == wanted
+    accepted, rejected = read_reports(spark, str(tmp_path), ["url"])
+    assert sorted(str(r.url) for r in accepted.collect()) == wanted and rejected.count() == 0
