@@ -1,101 +1,130 @@
-"""Stored product pages as element arrays, with built-in regular expressions only.
+"""Stored product pages read into their elements.
 
-A page is cut into three regions in document order: the header, the main
-content and the related-products section; inline scripts and styles are
-dropped first (they can be long and never hold product data).  Each region
-yields its leaf elements (``<tag attrs>text</tag>``, where the text may hold
-``<br>`` line breaks) with :func:`elements`; everything runs inside the JVM.
+:func:`read_page` follows the tags of one page and keeps track of the elements that
+are open, so an element's text includes that of its children, however deeply prices
+and labels are nested.  It runs inside a vectorized UDF (see
+:mod:`shelfscope.operators.extraction`) and returns only elements the caller asks
+for, so a page's markup never leaves the task that reads it.
+
+Elements left open end with their parent; closing tags without an opening one are
+ignored.  Scripts, styles and templates hold no text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-_SCRIPTS = r"(?is)<script\b.*?</script>|<style\b.*?</style>"
-_HEADER = r"(?is)<header\b[^>]*>(.*?)</header>"
-_RELATED = r"(?is)<section\s+class=\"related-products\"[^>]*>(.*?)</section>"
-# A leaf element: opening tag, text with optional <br>, matching closing tag.
-# Possessive repeats never go back, so a long text needs no deep recursion.
-_ELEMENT = r"(?is)<([a-z][a-z0-9]*)\b([^>]*+)>((?:[^<]++|<br\s*+/?>)*+)</\1\s*>"
-# Elements that only format part of a text; their tags are dropped so that the text stays whole.
-_FORMATTING = r"(?i)<(b|big|em|font|i|mark|small|strong|sub|sup|u)\s*>([^<]*+)</\1\s*>"
-_ENTITIES = [("&gt;", ">"), ("&lt;", "<"), ("&nbsp;", " "), ("&quot;", '"'), ("&#39;", "'"),
-             ("&amp;", "&")]
-
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def strip_scripts(html: Column | str) -> Column:
-    return F.regexp_replace(_col(html), _SCRIPTS, "")
-
-
-def regions(html: Column | str) -> Column:
-    """Struct of the page's header, main and related regions (scripts removed).
-
-    All header blocks form the header region, all related-products sections
-    the related one.
-    """
-    h = F.regexp_replace(strip_scripts(html), _FORMATTING, "$2")
-    header = F.array_join(F.regexp_extract_all(h, F.lit(_HEADER), F.lit(1)), " ")
-    related = F.array_join(F.regexp_extract_all(h, F.lit(_RELATED), F.lit(1)), " ")
-    main = F.regexp_replace(F.regexp_replace(h, _HEADER, ""), _RELATED, "")
-    return F.struct(header.alias("header"), main.alias("main"), related.alias("related"))
-
-
-def unescape(text: Column) -> Column:
-    for entity, char in _ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return text
-
-
-def _element_struct(tag: Column, attrs: Column, inner: Column, context: str) -> Column:
-    text = F.trim(unescape(F.regexp_replace(inner, r"(?i)<br\s*/?>", "\n")))
-    hidden = (attrs.rlike(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
-              | attrs.rlike(r"(?i)(^|\s)hidden(\s|=|$)"))
-    return F.struct(
-        F.lower(tag).alias("tag"),
-        F.regexp_extract(attrs, r"(?i)class\s*=\s*\"([^\"]*)\"", 1).alias("class"),
-        F.regexp_extract(attrs, r"(?i)style\s*=\s*\"([^\"]*)\"", 1).alias("style"),
-        attrs.rlike(r"(?i)(^|\s)disabled(\s|=|$)").alias("disabled"),
-        text.alias("text"),
-        (~hidden).alias("visible"),
-        F.lit(context).alias("context"))
-
-
-def _region_elements(region: Column, context: str) -> Column:
-    """Leaf elements of one region: tag, attributes and inner text are taken
-    as three parallel arrays (one regex pass each) and zipped."""
-    pattern = F.lit(_ELEMENT)
-    zipped = F.arrays_zip(F.regexp_extract_all(region, pattern, 1).alias("tag"),
-                          F.regexp_extract_all(region, pattern, 2).alias("attrs"),
-                          F.regexp_extract_all(region, pattern, 3).alias("inner"))
-    return F.transform(zipped, lambda e: _element_struct(e["tag"], e["attrs"], e["inner"],
-                                                         context))
-
-
-def elements_in(regions_col: Column) -> Column:
-    """Array of leaf elements of a :func:`regions` struct, in document order.
-
-    Each region is read three times (tag, attributes, text), so callers
-    should pass a column that holds the regions already, not the expression.
+import re
+from collections import Counter
+from collections.abc import Callable
+from html.parser import HTMLParser
+
+# Elements that have no closing tag.
+VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
+             "track", "wbr"}
+# Elements whose content is not text of the page.
+SILENT_TAGS = {"script", "style", "template", "noscript", "title"}
+# Elements that stand inside a line; all others start a line of their own.
+INLINE_TAGS = {"a", "abbr", "b", "bdi", "big", "button", "cite", "code", "data", "del", "em", "font", "i",
+               "ins", "label", "mark", "s", "small", "span", "strike", "strong", "sub", "sup", "time", "u"}
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_LINE_BREAK = re.compile(r"[^\S\n]*\n\s*")
+
+
+class Element:
+    """An open or closed element; ``text`` is set when it closes."""
+
+    __slots__ = ("tag", "names", "style", "disabled", "visible", "context", "match", "text", "start",
+                 "matched_before", "silent")
+
+
+def tidy(text: str) -> str:
+    """Text without outer white space; hard spaces as blanks, one line break between lines."""
+    return _LINE_BREAK.sub("\n", text.replace("\xa0", " ")).strip()
+
+
+class _PageReader(HTMLParser):
+    def __init__(self, match: Callable):
+        super().__init__(convert_charrefs=True)
+        self.match = match
+        self.open: list[Element] = []
+        self.open_tags: Counter = Counter()
+        self.matched: Counter = Counter()  # elements matched so far, by group
+        self.elements: list[Element] = []
+        self.pieces: list[str] = []
+        self.visible_pieces: list[str] = []
+        self.title: list[str] = []
+
+    def _break_line(self):
+        self.pieces.append("\n")
+        self.visible_pieces.append("\n")
+
+    def handle_starttag(self, tag, attrs):
+        if tag not in INLINE_TAGS:
+            self._break_line()
+        if tag in VOID_TAGS:
+            return
+        given = dict(attrs)
+        parent = self.open[-1] if self.open else None
+        el = Element()
+        el.tag, el.names, el.style = tag, given.get("class") or "", given.get("style") or ""
+        el.disabled = "disabled" in given
+        el.visible = ((parent is None or parent.visible) and "hidden" not in given
+                      and not _HIDDEN_STYLE.search(el.style))
+        el.silent = tag in SILENT_TAGS or (parent is not None and parent.silent)
+        el.context = parent.context if parent else "main"
+        if el.context == "main":
+            if tag == "header":
+                el.context = "header"
+            elif "related-products" in el.names.split():
+                el.context = "related"
+        el.start = len(self.pieces)
+        el.match = self.match(tag, el.names.lower(), el.style)
+        if el.match:
+            self.matched[el.match.group] += 1
+            el.matched_before = self.matched[el.match.group]
+            self.elements.append(el)
+        self.open.append(el)
+        self.open_tags[tag] += 1
+
+    def handle_endtag(self, tag):
+        if not self.open_tags[tag]:
+            return
+        while self._close().tag != tag:
+            pass
+
+    def _close(self) -> Element:
+        el = self.open.pop()
+        self.open_tags[el.tag] -= 1
+        if el.match:
+            holds_others = self.matched[el.match.group] > el.matched_before
+            if el.match.innermost and holds_others:
+                el.match = None  # a box around prices is not a price
+            else:
+                el.text = tidy("".join(self.pieces[el.start:]))
+        if el.tag not in INLINE_TAGS:
+            self._break_line()
+        return el
+
+    def handle_data(self, data):
+        if self.open and self.open[-1].silent:
+            if self.open[-1].tag == "title" and not self.title:
+                self.title.append(data)
+            return
+        self.pieces.append(data)
+        if not self.open or self.open[-1].visible:
+            self.visible_pieces.append(data)
+
+
+def read_page(html: str, match: Callable) -> tuple[str, str, list[Element]]:
+    """Title, visible text (white space collapsed) and matching elements in document order.
+
+    ``match(tag, class names, style)`` returns None or an object with ``group`` and
+    ``innermost``; an element matched as ``innermost`` counts only if it holds no other
+    match of its group.
     """
-    return F.concat(*[_region_elements(regions_col[context], context)
-                      for context in ("header", "main", "related")])
-
-
-def elements(html: Column | str) -> Column:
-    """Array of leaf elements in document order, each tagged with its region."""
-    return elements_in(regions(html))
-
-
-def page_title(html: Column | str) -> Column:
-    return F.trim(unescape(F.regexp_extract(_col(html), r"(?is)<title[^>]*>(.*?)</title>", 1)))
-
-
-def body_text(html: Column | str) -> Column:
-    """Visible text of the page body (tags removed, white space collapsed)."""
-    body = F.regexp_extract(strip_scripts(html), r"(?is)<body[^>]*>(.*)</body>", 1)
-    return F.trim(F.regexp_replace(unescape(F.regexp_replace(body, r"<[^>]*>", " ")), r"\s+", " "))
+    reader = _PageReader(match)
+    reader.feed(html)
+    reader.close()
+    while reader.open:
+        reader._close()
+    return (tidy("".join(reader.title)), " ".join("".join(reader.visible_pieces).split()),
+            [e for e in reader.elements if e.match])

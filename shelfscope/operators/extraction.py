@@ -3,74 +3,90 @@
 Each store has an extraction profile: rules that say which page elements
 carry the product name, the selling and list price, the unit price, the
 promotion badges, the stock label and the buy button.  A rule matches an
-element by tag and by a class-name fragment (like a CSS ``[class*=...]``
-selector) and has a rank; lower ranks are tried first.
+element by tag and by one of its class names and has a rank; lower ranks are
+tried first.  Rules shared by all stores match by a part of the class names
+and take the innermost such element, so a box around several prices is none.
 
 The pipeline is:
 
-* :func:`with_candidates`  each page once: its matching elements as an array
-  of (field, rule rank, position, text, visibility, context) structs;
+* :func:`with_candidates`  each page once: its title, its visible text and its
+  matching elements as an array of (field, rule rank, position, text,
+  visibility, context) structs;
 * ``resolve_*``            one value per page and field, picked from that array
   with higher-order functions (filter, min over structs, sort);
-* :func:`extract_observations` one raw row per page, with the error type
-  chosen by precedence and the link id attached.
+* :func:`page_observations` one raw row per page, with the error type chosen by
+  precedence.
 
-A page's HTML is parsed once, in the task that reads it, and every field is
-resolved within the same row: nothing but the final rows shuffles, and only
-:func:`extract_observations` joins (to the links, for their stored URL).
+A page's HTML is parsed once, by a vectorized UDF in the task that reads it, and
+every field is resolved within the same row: nothing but the final rows shuffles,
+and only :func:`extract_observations` joins (to the links, for their stored URL).
 :func:`page_candidates` is the same array exploded to one row per element.
 """
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfscope.functions import html as H
-from shelfscope.functions.money import shelf_price
+from shelfscope.functions.html import read_page
+from shelfscope.functions.money import plain_price, shelf_price
 from shelfscope.functions.promotions import DISCOUNT_WORDS, join_items, normalize_items
 from shelfscope.functions.text import clean_display_name, let, product_name_from_url
+from shelfscope.operators.ids import assign_ids
 
-# Extraction profiles: (store, field, rank, tag or "" for any, class fragment or "").
+# Extraction profiles: (store, field, rank, tag or "" for any, class name or "" for any).
 PROFILE_RULES = [
     ("Alfa Market", "name", 1, "h1", "product-name"),
-    ("Alfa Market", "selling", 1, "span", "selling-price"),
-    ("Alfa Market", "list", 1, "span", "list-price"),
+    ("Alfa Market", "selling", 1, "", "selling-price"),
+    ("Alfa Market", "list", 1, "", "list-price"),
     ("Alfa Market", "unit", 1, "div", "unit-price"),
     ("Alfa Market", "promo", 1, "div", "promo-badge"),
     ("Súper Río", "name", 1, "h1", ""),
     ("Súper Río", "name", 2, "span", "brand"),
-    ("Súper Río", "selling", 1, "p", "price-now"),
-    ("Súper Río", "list", 1, "p", "price-before"),
+    ("Súper Río", "selling", 1, "", "price-now"),
+    ("Súper Río", "list", 1, "", "price-before"),
     ("Súper Río", "unit", 1, "small", "unit"),
     ("Delimerc", "name", 1, "div", "title"),
-    ("Delimerc", "selling", 1, "span", "best"),
-    ("Delimerc", "list", 1, "span", "old"),
+    ("Delimerc", "selling", 1, "", "best"),
+    ("Delimerc", "list", 1, "", "old"),
     ("Delimerc", "promo", 1, "span", "tag"),
     ("Depósito Sur", "name", 1, "h1", "name"),
-    ("Depósito Sur", "selling", 1, "div", "product-price"),
+    ("Depósito Sur", "selling", 1, "", "product-price"),
 ]
-# Rules every profile shares (store None).
+# Rules every profile shares: (field, rank, tag or "" for any, part of the class names).
 COMMON_RULES = [
-    (None, "name", 9, "h1", ""),
-    (None, "price", 5, "", "price"),
-    (None, "promo", 5, "", "promo"),
-    (None, "promo", 6, "", "badge"),
-    (None, "promo", 7, "", "discount"),
-    (None, "stock", 1, "", "stock"),
-    (None, "buy", 1, "button", "buy"),
-    (None, "error", 1, "", "error-page"),
+    ("name", 9, "h1", ""),
+    ("price", 5, "", "price"),
+    ("promo", 5, "", "promo"),
+    ("promo", 6, "", "badge"),
+    ("promo", 7, "", "discount"),
+    ("stock", 1, "", "stock"),
+    ("buy", 1, "button", "buy"),
+    ("error", 1, "", "error-page"),
 ]
+# An element styled with an inline colour is a badge when its text names a discount.
+COLOUR_RANK = 8
+_COLOUR = re.compile(r"(^|;)\s*(background-)?colou?r\s*:", re.I)
+# Stores that leave an outdated list price in the page, out of sight.
+HIDDEN_LIST_STORES = ["Delimerc"]
 # The store whose extractor falls back to the URL slug for a missing name.
 URL_NAME_FALLBACK_STORES = ["Alfa Market"]
 # Texts that mark a not-found page (title or body, lower-cased) and stock labels.
 NOT_FOUND_TITLE = r"error|404|no encontrad|algo sali[oó] mal|p[aá]gina no existe"
 NOT_FOUND_BODY = r"no existe o fue dado de baja|p[aá]gina no encontrada"
 OUT_OF_STOCK = r"sin stock|agotado|no disponible"
+# Stores where this code anywhere on the page means that the product is gone, and stores whose
+# out-of-stock label means that the prices beside it do not count (both lower-cased).
+NOT_FOUND_CODE, NOT_FOUND_CODE_STORES = "404", ["Alfa Market"]
+STOCK_LABEL, STOCK_LABEL_STORES = "sin stock", ["Alfa Market", "Depósito Sur"]
 # Error types of raw rows, in precedence order.
 ERROR_FETCH, ERROR_NOT_FOUND, ERROR_EMPTY = "exception", "404", "SIN_DATOS"
 ERROR_NO_NAME, ERROR_NO_PRICE, ERROR_NO_STOCK = "no_name", "no_price", "no_disponible"
-PAGE_KEY = ["page_id"]
 
 
 def with_page_id(pages: DataFrame) -> DataFrame:
@@ -79,66 +95,79 @@ def with_page_id(pages: DataFrame) -> DataFrame:
     return pages.withColumn("page_id", pid)
 
 
-def _rule_match(store: Column, el: Column) -> tuple[Column, Column]:
-    """(field, rank) of the best rule for one element, or nulls."""
-    field, rank = None, None
-    rules = sorted(PROFILE_RULES + COMMON_RULES, key=lambda r: (r[0] is None, r[2]))
-    for st, fld, rk, tag, cls in rules:
-        cond = F.lit(True)
-        if st is not None:
-            cond = cond & (store == F.lit(st))
-        if tag:
-            cond = cond & (el["tag"] == F.lit(tag))
-        if cls:
-            cond = cond & F.lower(el["class"]).contains(cls)
-        field = F.when(cond, F.lit(fld)) if field is None else field.when(cond, F.lit(fld))
-        rank = F.when(cond, F.lit(rk)) if rank is None else rank.when(cond, F.lit(rk))
-    return field, rank
-
-
-def _coloured_promo(el: Column) -> Column:
-    """An element styled with an inline colour whose text names a discount."""
-    words = "|".join(w for w in DISCOUNT_WORDS)
-    return (el["style"].rlike(r"(?i)(^|;)\s*(background-)?colou?r\s*:")
-            & F.lower(el["text"]).rlike(words))
-
-
-def _annotate(store: Column):
-    """Function for ``transform``: an element and its index become a candidate struct."""
-    def annotate(el: Column, i: Column) -> Column:
-        field, rank = _rule_match(store, el)
-        promo = _coloured_promo(el)
-        return F.struct(
-            F.when(field.isNull() & promo, F.lit("promo")).otherwise(field).alias("field"),
-            F.when(rank.isNull() & promo, F.lit(8)).otherwise(rank).alias("rule_rank"),
-            i.cast("int").alias("position"), el["tag"].alias("tag"),
-            el["class"].alias("class"), el["text"].alias("text"),
-            el["visible"].alias("visible"), el["disabled"].alias("disabled"),
-            el["context"].alias("context"))
-    return annotate
+@dataclass(frozen=True)
+class Match:
+    """The field an element stands for; ``group`` joins the fields that are prices."""
+
+    field: str
+    rank: int
+    innermost: bool
+
+    @property
+    def group(self) -> str:
+        return "price" if self.field in ("selling", "list") else self.field
+
+
+def _matcher(store: str):
+    """The rules of one store as a function of an element's tag, class names and style."""
+    own = sorted((r[1:] for r in PROFILE_RULES if r[0] == store), key=lambda r: r[1])
+
+    def match(tag: str, names: str, style: str) -> Match | None:
+        words = names.split()
+        for field, rank, want, name in own:
+            if want in ("", tag) and (not name or name in words):
+                return Match(field, rank, innermost=False)
+        for field, rank, want, part in COMMON_RULES:
+            if want in ("", tag) and part in names:
+                return Match(field, rank, innermost=field != "error")
+        return Match("promo", COLOUR_RANK, innermost=True) if _COLOUR.search(style) else None
+    return match
 
 
 CANDIDATES = "_cands"
-CANDIDATE_TYPE = ("array<struct<field:string,rule_rank:int,position:int,tag:string,class:string,"
-                  "text:string,visible:boolean,disabled:boolean,context:string>>")
+CANDIDATE = T.StructType([
+    T.StructField("field", T.StringType()), T.StructField("rule_rank", T.IntegerType()),
+    T.StructField("position", T.IntegerType()), T.StructField("tag", T.StringType()),
+    T.StructField("class", T.StringType()), T.StructField("text", T.StringType()),
+    T.StructField("visible", T.BooleanType()), T.StructField("disabled", T.BooleanType()),
+    T.StructField("context", T.StringType())])
+PAGE = T.StructType([T.StructField("title", T.StringType()), T.StructField("text", T.StringType()),
+                     T.StructField("cands", T.ArrayType(CANDIDATE))])
+
+
+def _names_discount(text: str) -> bool:
+    return any(word in text.lower() for word in DISCOUNT_WORDS)
+
+
+# Marked as not deterministic so that no optimizer rule copies the call: each page is parsed once.
+@F.pandas_udf(PAGE)
+def _read_pages(store: pd.Series, html: pd.Series) -> pd.DataFrame:
+    matchers, rows = {}, []
+    for name, page in zip(store, html):
+        if name not in matchers:
+            matchers[name] = _matcher(name)
+        title, text, elements = read_page(page or "", matchers[name])
+        found = [{"field": e.match.field, "rule_rank": e.match.rank, "position": i, "tag": e.tag,
+                  "class": e.names, "text": e.text, "visible": e.visible, "disabled": e.disabled,
+                  "context": e.context}
+                 for i, e in enumerate(elements)
+                 if e.match.rank != COLOUR_RANK or _names_discount(e.text)]
+        rows.append((title, text, found))
+    return pd.DataFrame(rows, columns=["title", "text", "cands"])
+
+
+_read_pages = _read_pages.asNondeterministic()
 
 
 def with_candidates(pages: DataFrame) -> DataFrame:
-    """Keyed pages with ``_cands``: the elements a rule of the page's store matches.
+    """Keyed pages with ``page_title``, ``_text`` (what a visitor reads) and ``_cands``.
 
-    Pages without HTML get an empty array.  The array is in document order.
+    ``_cands`` holds the elements that a rule of the page's store matches, in
+    document order.  Pages without HTML get empty values.
     """
-    keyed = with_page_id(pages).withColumn("_regions", H.regions(F.col("html")))
-    annotated = F.transform(H.elements_in(F.col("_regions")), _annotate(F.col("store")))
-    matched = F.filter(annotated, lambda c: c["field"].isNotNull())
-    cands = F.coalesce(matched, F.array().cast(CANDIDATE_TYPE))
-    # Pin the array to this projection.  A partition id is never negative, so
-    # the condition always holds, but the optimizer treats it as not
-    # deterministic: a later filter on a field picked from the array is then
-    # not pushed below this projection, where it would be rewritten into its
-    # own copies of the whole parsing expression (one per use of the array).
-    pinned = F.when(F.spark_partition_id() >= 0, cands)
-    return keyed.withColumn(CANDIDATES, pinned).drop("_regions")
+    read = with_page_id(pages).withColumn("_page", _read_pages("store", "html"))
+    return (read.withColumn("page_title", F.col("_page.title")).withColumn("_text", F.col("_page.text"))
+            .withColumn(CANDIDATES, F.col("_page.cands")).drop("_page"))
 
 
 def page_candidates(pages: DataFrame) -> DataFrame:
@@ -162,10 +191,9 @@ def _of(field: str, main_only: bool = True, visible_only: bool = True):
     return keep
 
 
-def first_text(field: str, cands: Column | None = None) -> Column:
+def first_text(field: str) -> Column:
     """Text of the page's first non-empty visible main-content candidate, by (rank, position)."""
-    cands = F.col(CANDIDATES) if cands is None else cands
-    keyed = F.transform(F.filter(cands, _of(field)),
+    keyed = F.transform(F.filter(CANDIDATES, _of(field)),
                         lambda c: F.struct(c["rule_rank"].alias("r"), c["position"].alias("p"),
                                            c["text"].alias("t")))
     return F.array_min(keyed)["t"]
@@ -199,7 +227,7 @@ def resolve_names(pages: DataFrame) -> DataFrame:
         "page_id", "link_id", "store", "raw_name", "name", "name_source")
 
 
-def price_ranking(cands: Column | None = None) -> Column:
+def price_ranking() -> Column:
     """The page's price candidates, best first, each with value, tier, validity and rank.
 
     Tier 1 is the profile's selling price, 2 its list price, 3 any other
@@ -208,8 +236,7 @@ def price_ranking(cands: Column | None = None) -> Column:
     visible and parses to more than zero.  Rank 1 is the product's own price
     when it is valid and below tier 4.
     """
-    cands = F.col(CANDIDATES) if cands is None else cands
-    priced = F.filter(cands, lambda c: c["field"].isin("selling", "list", "price"))
+    priced = F.filter(CANDIDATES, lambda c: c["field"].isin("selling", "list", "price"))
 
     def score(c: Column) -> Column:
         def scored(value: Column) -> Column:
@@ -238,24 +265,34 @@ def rank_price_candidates(pages: DataFrame) -> DataFrame:
                     "c.text", "c.value", "c.tier", "c.valid", "c.rank", "c.own_price"))
 
 
-def price_pair(ranking: Column | None = None) -> Column:
-    """Struct (selling_price, list_price); a missing list price takes the selling price."""
-    ranking = price_ranking() if ranking is None else ranking
-    usable = F.filter(ranking, lambda c: c["valid"] & (c["tier"] <= 2))
+def price_pair(any_price: bool = True) -> Column:
+    """Struct (selling_price, list_price) as the page shows them.
+
+    Each is the text of the first element of that kind.  A list price that is missing
+    or crossed out of sight takes the selling price.  With ``any_price``, a page that
+    has neither element gets its best-ranked visible price in the main content.
+    """
+    def first_of(field: str, only_visible: bool = False) -> Column:
+        found = F.try_element_at(F.filter(CANDIDATES, lambda c: c["field"] == field), F.lit(1))
+        value = shelf_price(found["text"])
+        return F.when(found["visible"], value) if only_visible else value
+
+    def pair(selling: Column) -> Column:
+        listed = (F.when(F.col("store").isin(*HIDDEN_LIST_STORES), first_of("list", only_visible=True))
+                  .otherwise(first_of("list")))
+        return F.struct(selling.alias("selling_price"), F.coalesce(listed, selling).alias("list_price"))
 
-    def first_of(field: str) -> Column:
-        picked = F.filter(usable, lambda c: c["field"] == field)
-        return F.array_min(F.transform(picked, lambda c: F.struct(
-            c["position"].alias("p"), c["value"].alias("v"))))["v"]
     selling = first_of("selling")
-    return F.struct(selling.alias("selling_price"),
-                    F.coalesce(first_of("list"), selling).alias("list_price"))
+    if any_price:
+        best = F.try_element_at(F.filter(price_ranking(), lambda c: c["own_price"]), F.lit(1))["value"]
+        neither = ~F.exists(CANDIDATES, lambda c: c["field"].isin("selling", "list"))
+        selling = F.when(neither, best).otherwise(selling)
+    return let(selling, pair)
 
 
 def resolve_price_pairs(pages: DataFrame) -> DataFrame:
     """Selling and list price per page that has either."""
-    ranked = with_candidates(pages).withColumn("_ranking", price_ranking())
-    return (ranked.select("page_id", price_pair(F.col("_ranking")).alias("p"))
+    return (with_candidates(pages).select("page_id", price_pair().alias("p"))
             .select("page_id", "p.selling_price", "p.list_price")
             .filter(F.col("selling_price").isNotNull() | F.col("list_price").isNotNull()))
 
@@ -292,8 +329,7 @@ def collect_promotions(pages: DataFrame) -> DataFrame:
 
 def error_flags() -> Column:
     """Struct (by_title, by_body, by_marker, is_error): is the page a not-found page."""
-    title = F.lower(H.page_title(F.col("html")))
-    body = F.lower(H.body_text(F.col("html")))
+    title, body = F.lower("page_title"), F.lower("_text")
     by_title = F.coalesce(title.rlike(NOT_FOUND_TITLE), F.lit(False))
     by_body = F.coalesce(body.rlike(NOT_FOUND_BODY), F.lit(False))
     by_marker = F.exists(CANDIDATES, lambda c: c["field"] == "error")
@@ -351,36 +387,65 @@ RAW_COLUMNS = ["page_id", "link_id", "store", "url", "name", "list_price", "prom
                "unit_price", "unit", "promotions", "fetched_at", "error_type", "page_title"]
 
 
-def page_observations(pages: DataFrame) -> DataFrame:
+def _holds_no_offer() -> tuple[Column, Column]:
+    """(not found, out of stock) by the signs on which a store's prices are not taken."""
+    text, title = F.lower("_text"), F.lower("page_title")
+    gone = (F.col("store").isin(*NOT_FOUND_CODE_STORES)
+            & (text.contains(NOT_FOUND_CODE) | title.contains(NOT_FOUND_CODE)))
+    sold_out = F.col("store").isin(*STOCK_LABEL_STORES) & text.contains(STOCK_LABEL)
+    return F.coalesce(gone, F.lit(False)), F.coalesce(sold_out, F.lit(False))
+
+
+def page_observations(pages: DataFrame, any_price: bool = True) -> DataFrame:
     """One row per stored page with every resolved field (no join, no shuffle).
 
     Error type by precedence: fetch failure, not-found page, page with no
     usable element (``SIN_DATOS``), missing name, missing price, out of stock.
+    A page that :func:`_holds_no_offer` has no prices; other rows keep theirs
+    beside an error type.  ``any_price`` is that of :func:`price_pair`.
     """
-    c = with_names(with_candidates(pages)).withColumn("_ranking", price_ranking())
+    gone, sold_out = _holds_no_offer()
+    c = (with_names(with_candidates(pages)).withColumn("_gone", gone)
+         .withColumn("_sold_out", sold_out))
     # Raw rows keep the name as shown (line breaks, breadcrumbs); cleaning is a later step.
     resolved = c.select(
         "page_id", "link_id", "store", "url", "final_url", "html", "fetch_error", "fetched_at",
-        "raw_name", price_pair(F.col("_ranking")).alias("_p"), unit_price().alias("_u"),
-        promotions().alias("_promos"), error_flags()["is_error"].alias("_is_error"),
+        "raw_name", "page_title", "_gone", "_sold_out", price_pair(any_price).alias("_p"),
+        unit_price().alias("_u"), promotions().alias("_promos"),
+        error_flags()["is_error"].alias("_is_error"),
         availability().alias("_stock"), (F.size(CANDIDATES) > 0).alias("_any"))
     name = F.col("raw_name")
     error = (F.when(F.col("fetch_error").isNotNull() | F.col("html").isNull(), F.lit(ERROR_FETCH))
-             .when(F.col("_is_error"), F.lit(ERROR_NOT_FOUND))
+             .when(F.col("_is_error") | F.col("_gone"), F.lit(ERROR_NOT_FOUND))
              .when(~F.col("_any"), F.lit(ERROR_EMPTY))
              .when(name.isNull() | (name == ""), F.lit(ERROR_NO_NAME))
-             .when(F.col("_p.selling_price").isNull(), F.lit(ERROR_NO_PRICE))
-             .when(F.col("_stock") == "sin_stock", F.lit(ERROR_NO_STOCK)))
-    sell, lst = F.col("_p.selling_price"), F.col("_p.list_price")
+             .when(F.col("_p.list_price").isNull(), F.lit(ERROR_NO_PRICE))
+             .when(F.col("_sold_out") | (F.col("_stock") == "sin_stock"), F.lit(ERROR_NO_STOCK)))
+
+    def price_text(field: str) -> Column:
+        """Raw-row notation: plain decimal with a point (``2299.00``)."""
+        return F.when(~F.col("_gone") & ~F.col("_sold_out"), F.col(f"_p.{field}").cast("string"))
+
     return resolved.select(
         "page_id", "link_id", "store", "url", "final_url", name.alias("name"),
-        _price_text(lst).alias("list_price"),
-        _price_text(F.when(sell < lst, sell)).alias("promo_price"),
-        _price_text(F.col("_u.unit_price")).alias("unit_price"), F.col("_u.unit").alias("unit"),
+        price_text("list_price").alias("list_price"),
+        price_text("selling_price").alias("promo_price"),
+        F.col("_u.unit_price").cast("string").alias("unit_price"), F.col("_u.unit").alias("unit"),
         join_items(F.coalesce("_promos", F.array().cast("array<string>"))).alias("promotions"),
-        F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss").alias("fetched_at"),
+        F.col("fetched_at").cast("string").alias("fetched_at"),
         error.alias("error_type"),
-        F.when(F.col("html").isNotNull(), H.page_title(F.col("html"))).alias("page_title"))
+        F.when(F.col("html").isNotNull(), F.col("page_title")).alias("page_title"))
+
+
+def in_page_order(observations: DataFrame) -> DataFrame:
+    """Add ``seq``: the row's place by fetch time, then by price, from 1.
+
+    Among pages of one link that were fetched at the same time, the dearest comes last
+    and so counts as the newest visit.
+    """
+    return assign_ids(observations, [
+        F.col("fetched_at"), plain_price("list_price").asc_nulls_first(),
+        plain_price("promo_price").asc_nulls_first(), F.col("link_id"), F.col("page_id")], 0, "seq")
 
 
 def extract_observations(pages: DataFrame, links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import extraction as X
 from shelfscope.plans.common import tables
-from shelfscope.session import new_output_dir
+from shelfscope.session import cut_lineage, new_output_dir
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +66,12 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole extraction job: write the observations as one raw snapshot and return it.
 
     The snapshot is stamped with the newest fetch time of the pages and
-    numbered in page order, as raw backups are.
+    numbered in page order (``seq``), as raw backups are.
     """
     t = tables(spark, data_dir)
-    obs = X.extract_observations(t.product_pages, t.links)
+    obs = X.in_page_order(cut_lineage(X.extract_observations(t.product_pages, t.links)))
     stamp = t.product_pages.agg(F.max("fetched_at")).first()[0]
     out = new_output_dir(spark, "extract_pages")
     (obs.withColumn("snapshot_ts", F.lit(stamp).cast("timestamp"))
      .write.partitionBy("snapshot_ts").parquet(out))
-    return spark.read.parquet(out).select(*X.RAW_COLUMNS, "snapshot_ts")
+    return spark.read.parquet(out).select("snapshot_ts", "seq", *X.RAW_COLUMNS)

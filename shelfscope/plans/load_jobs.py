@@ -25,6 +25,11 @@ _EMPTY_RUN = ("run_id bigint, link_id bigint, list_price decimal(12,2), "
               "promo_price decimal(12,2), final_price decimal(12,2), observed_at timestamp")
 
 
+def empty_run(spark: SparkSession) -> DataFrame:
+    """The result of a load that opened no run."""
+    return spark.createDataFrame([], _EMPTY_RUN)
+
+
 def _ledger_row(spark: SparkSession, run_id: int, started_at, status: str, attempted: int,
                 loaded: int | None, error: str | None) -> DataFrame:
     return spark.createDataFrame(
@@ -43,13 +48,13 @@ def load_snapshot(spark: SparkSession, raw: DataFrame, base_prices: DataFrame,
              .dropDuplicates(["snapshot_ts", "seq"]))
     gate = L.quality_gate(batch, min_positive).first()
     if gate is None:  # empty input opens no run
-        return spark.createDataFrame([], _EMPTY_RUN)
+        return empty_run(spark)
     attempted = int(gate["rows"])
     if not gate["passed"] and not skip_gate:
         store.write_prices(spark.createDataFrame([], SCHEMAS["prices"]), [int(run_id)])
         store.write_runs("runs", _ledger_row(spark, run_id, snapshot_ts, FAILED_STATUS,
                                              attempted, 0, f"quality gate: {gate['reason']}"))
-        return spark.createDataFrame([], _EMPTY_RUN)
+        return empty_run(spark)
 
     rows = L.price_rows(L.dedupe_batch(batch), run_id, observed_at)
     this_run = spark.createDataFrame([(int(run_id),)], "run_id bigint")
@@ -66,7 +71,7 @@ def load_snapshot(spark: SparkSession, raw: DataFrame, base_prices: DataFrame,
     if loaded == 0:
         store.write_runs("runs", _ledger_row(spark, run_id, snapshot_ts, FAILED_STATUS,
                                              attempted, 0, "no loadable rows"))
-        return spark.createDataFrame([], _EMPTY_RUN)
+        return empty_run(spark)
     store.write_runs("runs", _ledger_row(spark, run_id, snapshot_ts, OK_STATUS, attempted,
                                          loaded, None))
     return written.select(*RUN_OUTPUT)
@@ -91,7 +96,7 @@ def load_run(spark: SparkSession, data_dir: str, snapshot_ts=None, run_id=None,
         run_id = int(t.runs.agg(F.max("run_id")).first()[0] or 0) + 1
     store = _store(spark, store_root)
     if snapshot_ts is None:
-        return spark.createDataFrame([], _EMPTY_RUN)
+        return empty_run(spark)
     return load_snapshot(spark, t.raw_observations, t.prices, store, snapshot_ts, run_id,
                          observed_at)
 

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime
 import decimal
+import time
 
 import pytest
 
+from shelfscope.functions.html import read_page
 from shelfscope.operators import extraction as X
 from shelfscope.plans import extraction as P
 from tests.conftest import sf_dir
 
 T0 = datetime.datetime(2026, 12, 1, 10, 0, 0)
+PAGE_COLUMNS = ("link_id long, store string, url string, final_url string, html string, "
+                "fetch_error string, fetched_at timestamp")
 # Made-up pages in the four store layouts, for the test only.
 ALFA = ('<html><head><title>Leche Entera 1L | tienda</title></head><body><header>'
         '<span class="cart-total">$ 0,00</span></header><div class="product-container">'
@@ -67,7 +71,7 @@ def test_observations(spark, pages, links):
     assert a.promotions == "20% off crdito"
     r = got[2]
     assert (r.name, r.list_price, r.promo_price, r.unit, r.error_type) == (
-        "Arroz Largo 1Kg", "3930.00", None, "kg", "no_disponible")
+        "Arroz Largo 1Kg", "3930.00", "3930.00", "kg", "no_disponible")
     d = got[3]
     assert (d.name, d.list_price, d.promotions) == ("PAPA\nPapa Negra X Kg", "2389.20",
                                                      "2do al 70%")
@@ -99,7 +103,7 @@ def test_summary_counts_every_page(spark, pages, links):
                                   "validate_links", "validation_summary", "extract_pages"])
 def test_jobs_run_on_tables(spark, name):
     df = getattr(P, name)(spark, sf_dir("sf0.001"))
-    assert df.count() >= 0
+    assert df.count() > 0
 
 
 def test_one_observation_per_page(spark):
@@ -132,21 +136,56 @@ def test_odd_pages_keep_one_row_each(spark, links):
     assert got[4][0] == 4 and len(got) == 5
 
 
-def _parsed(spark, html):
-    from shelfscope.functions.html import elements
-    df = spark.createDataFrame([(html,)], "html string")
-    return [(e["tag"], e["text"], e["context"]) for e in df.select(elements("html").alias("e")).first().e]
+def _parsed(html):
+    """Paragraphs, headings and spans of a page as (tag, text, context)."""
+    anything = X.Match("name", 1, innermost=False)
+    _, _, found = read_page(html, lambda tag, *_: anything if tag in ("p", "h1", "span") else None)
+    return [(e.tag, e.text, e.context) for e in found]
 
 
-def test_a_very_long_text_is_one_element(spark):
+def test_a_very_long_text_is_one_element():
     text = "x" * 1_000_000
-    assert _parsed(spark, f"<p>{text}</p><p>y</p>") == [("p", text, "main"), ("p", "y", "main")]
+    assert _parsed(f"<p>{text}</p><p>y</p>") == [("p", text, "main"), ("p", "y", "main")]
 
 
-def test_formatting_inside_an_element_keeps_its_text_whole(spark):
-    assert _parsed(spark, '<span class="selling-price"><b>$ 10</b>,00</span>') == [("span", "$ 10,00", "main")]
+def test_an_elements_text_includes_its_children():
+    assert _parsed('<p>a <a href="x">b <i><u>c</u></i></a>&amp;<br>d<script>e</script></p>') == [
+        ("p", "a b c&\nd", "main")]
+    assert _parsed('<span class="selling-price"><b>$ 10</b>,00</span>') == [("span", "$ 10,00", "main")]
 
 
-def test_all_header_blocks_are_read(spark):
+def test_all_header_blocks_are_read():
     page = "<header><p>a</p></header><main><p>b</p></main><header><h1>c</h1></header>"
-    assert _parsed(spark, page) == [("p", "a", "header"), ("h1", "c", "header"), ("p", "b", "main")]
+    assert _parsed(page) == [("p", "a", "header"), ("p", "b", "main"), ("h1", "c", "header")]
+
+
+def test_stray_and_missing_closing_tags():
+    assert _parsed("</div><div><p>a<span>b</div></p>c") == [("p", "ab", "main"), ("span", "b", "main")]
+    title, text, _ = read_page("<title>t</title><div hidden>x</div><p>a</p>b <i>c", lambda *_: None)
+    assert (title, text) == ("t", "a b c")
+
+
+def test_many_open_elements_take_little_time():
+    started = time.monotonic()
+    page = "<div>" * 50_000 + "<span class=price>$ 1</span>"
+    assert len(_parsed(page)) == 1
+    assert time.monotonic() - started < 10
+
+
+# Made-up pages with nested markup, for the test only.
+NESTED = [
+    ("Alfa Market", '<div class="product-container"><h1 class="product-name">Pan <em>Largo</em></h1>'
+     '<span class="selling-price"><b class="x">$ 10</b>,00</span><div class="list-price"><span>$</span>'
+     '<span>12,<sup>50</sup></span></div></div>', "Pan Largo", "12.50", "10.00", None),
+    ("Depósito Sur", '<h1 class="name">Sal</h1><div class="product-price"><span>$</span><span>1.024,00'
+     '</span></div><div class="stock">Sin <a>stock</a></div>', "Sal", None, None, "no_disponible"),
+    ("Súper Río", '<h1>Té</h1><div class="price-box"><i class="price">$ 7</i></div>', "Té", "7.00", "7.00", None),
+    ("Súper Río", '<h1>Té</h1><div class="error-page"><p>adiós</p></div>', "Té", None, None, "404"),
+]
+
+
+@pytest.mark.parametrize("store, html, name, listed, selling, error", NESTED)
+def test_nested_markup_is_read_whole(spark, store, html, name, listed, selling, error):
+    pages = spark.createDataFrame([(1, store, "u", None, html, None, T0)], PAGE_COLUMNS)
+    r = X.page_observations(pages).first()
+    assert (r.name, r.list_price, r.promo_price, r.error_type) == (name, listed, selling, error)
