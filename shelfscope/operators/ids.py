@@ -24,15 +24,17 @@ from shelfscope.session import cut_lineage
 
 
 def assign_ids(df: DataFrame, order: list[Column | str], start, id_col: str,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, keep: list[str] | None = None) -> DataFrame:
     """Add ``id_col`` = ``start`` + 1-based rank of each row in ``order``.
 
-    ``start`` is a Python int or a one-value aggregate already collected.
+    ``start`` is a Python int or a one-value aggregate already collected.  Only the
+    columns in ``keep`` (by default all) stay, so long sort keys are not written.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = cut_lineage(
                df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+               .select(*(keep or df.columns))
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mono", F.monotonically_increasing_id()))
     # Position inside the partition: monotonically_increasing_id holds the
