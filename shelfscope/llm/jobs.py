@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import language_id, toxicity
+from shelfscope.llm.branches import branch, id_digests
 from shelfscope.llm.decontamination import benchmark_leaks
 from shelfscope.llm.near_duplicates import near_duplicates
 from shelfscope.llm.page_text import extract_main_text
 from shelfscope.llm.piece_encoding import PieceTable, encode_documents
+from shelfscope.llm.prefix_trie import numbered_turns, prefix_trie
 from shelfscope.llm.repeated_spans import removal_digests
 from shelfscope.llm.samples import id_remainder
 from shelfscope.llm.token_counts import prefix_token_counts, total_tokens
@@ -91,3 +93,16 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """Piece ids of every document, decoded again as a check."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_documents(table(spark, data_dir, "documents"), PieceTable.from_model(path))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, each branching off the first of its hundred.
+
+    ``saved_tokens`` is what a cache of shared starts saves below a node, in characters.
+    """
+    turns, conversations = branch(numbered_turns(table(spark, data_dir, "conversations")))
+    nodes, ends = prefix_trie(turns, conversations)
+    nobody = F.sha2(F.lit(""), 256)
+    return nodes.join(id_digests(ends), ["depth", "a", "b"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"), F.coalesce("ends_sha256", nobody).alias("ends_sha256"))
