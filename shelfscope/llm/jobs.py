@@ -22,6 +22,7 @@ from shelfscope.llm.prefix_trie import numbered_turns, prefix_trie
 from shelfscope.llm.repeated_spans import removal_digests
 from shelfscope.llm.samples import id_remainder
 from shelfscope.llm.token_counts import prefix_token_counts, total_tokens
+from shelfscope.llm.vector_codes import codebooks_digest, compress_vectors, with_label_error
 from shelfscope.llm.vector_search import top_matches, whole_number_vectors
 from shelfscope.session import apply_job_settings
 
@@ -106,3 +107,10 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.join(id_digests(ends), ["depth", "a", "b"], "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
         F.col("saved_chars").alias("saved_tokens"), F.coalesce("ends_sha256", nobody).alias("ends_sha256"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with what the code loses, per row and per label."""
+    coded, books = compress_vectors(table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    return with_label_error(coded).select("vec_id", "code", "error", "label_error",
+                                          F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
