@@ -21,6 +21,7 @@ from shelfscope.llm.piece_encoding import PieceTable, encode_documents
 from shelfscope.llm.prefix_trie import numbered_turns, prefix_trie
 from shelfscope.llm.repeated_spans import removal_digests
 from shelfscope.llm.samples import id_remainder
+from shelfscope.llm.secrets import ACCESS, ASSIGN, FORMAT, HEX, find_secrets, learn_formats, span_list
 from shelfscope.llm.token_counts import prefix_token_counts, total_tokens
 from shelfscope.llm.vector_codes import codebooks_digest, compress_vectors, with_label_error
 from shelfscope.llm.vector_search import top_matches, whole_number_vectors
@@ -114,3 +115,17 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     coded, books = compress_vectors(table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
     return with_label_error(coded).select("vec_id", "code", "error", "label_error",
                                           F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where credentials stand in every document; those found by pattern are counted by kind."""
+    docs = table(spark, data_dir, "documents")
+    found = find_secrets(docs, learn_formats(docs))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    by_pattern = F.filter("spans", lambda s: s["kind"] != FORMAT)
+    return found.select("doc_id", count(ASSIGN).alias("n_assign"), count(ACCESS).alias("n_access"),
+                        count(HEX).alias("n_hex"), F.sha2(span_list(by_pattern), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))
