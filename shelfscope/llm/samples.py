@@ -11,15 +11,18 @@ def id_remainder(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
-def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows of ``rows``, spread over all of them by a hash of doc_id.
+def spread_sample(rows: DataFrame, size: int) -> DataFrame:
+    """All of ``rows``, or about nine tenths of ``size`` of them, chosen by a hash of doc_id.
 
-    The same rows give the same sample, whatever the partitioning: rows whose
-    hash lies below the wanted share are taken.
+    The same rows give the same sample, whatever the partitioning.
     """
     total = rows.count()
     if total <= size:
         return rows
-    # A tenth less than the bound, so that chance does not push the sample over it.
     share = int(0.9 * size / total * (1 << 31))
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) < share).limit(size)
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) < share)
+
+
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, as :func:`spread_sample` chooses them."""
+    return spread_sample(rows, size).limit(size)

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.automata import Automaton, shape
-from shelfscope.llm.samples import bounded_sample
+from shelfscope.llm.samples import spread_sample
+from shelfscope.session import cut_lineage
 
 ASSIGN, ACCESS, HEX, FORMAT = "assign", "access", "hex", "format"
 KINDS = [ASSIGN, ACCESS, HEX, FORMAT]  # in the order of spans with one start
@@ -103,8 +104,8 @@ def learn_formats(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(words, pa.string())],
                                              names=["kind", "word"])
 
-    sample = bounded_sample(documents.select("doc_id", "text").where("text IS NOT NULL"), sample_documents)
-    words = sample.select("text").mapInArrow(examples, "kind string, word string").distinct()
+    sample = spread_sample(documents.select("doc_id", "text").where("text IS NOT NULL"), sample_documents)
+    words = cut_lineage(sample.select("text").mapInArrow(examples, "kind string, word string").distinct())
     learned = {}
     found = words.groupBy("kind").agg(F.count("*").alias("n")).collect()
     for kind, n in found:
