@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import link_health as H
 from shelfscope.operators import loading as L
+from shelfscope.operators.corrections import apply_sheets
 from shelfscope.plans.common import tables
 from shelfscope.session import new_output_dir
-from shelfscope.sources.snapshots import write_snapshot
+from shelfscope.sources.snapshots import read_correction_sheets, write_snapshot
+from shelfscope.tables import table_path
 
 LOG = logging.getLogger(__name__)
 
@@ -61,6 +63,22 @@ def apply_link_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.apply_link_corrections(t.links, t.corrections)
 
 
+def import_corrections(spark: SparkSession, data_dir: str, sheets: str,
+                       root: str | None = None) -> DataFrame:
+    """Whole repair job: every correction sheet under ``sheets``, applied to the links in order.
+
+    Returns what each line did (see ``operators.corrections.apply_sheets``).  Writes under
+    ``root`` (by default a new folder of the work folder) the report as ``correction_report``
+    and the complete next links table as ``links.parquet``, which a later run can start from.
+    """
+    t = tables(spark, data_dir)
+    root = (root or new_output_dir(spark, "import_corrections")).rstrip("/")
+    links_next, report = apply_sheets(t.links, read_correction_sheets(spark, sheets))
+    links_next.write.mode("overwrite").parquet(table_path(root, "links"))
+    report.write.mode("overwrite").parquet(f"{root}/correction_report")
+    return spark.read.parquet(f"{root}/correction_report")
+
+
 def link_health_cycle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Whole link-health job; returns the next links table.
 

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from shelfscope.session import checked_broadcast
 
 FAILURE_REPORT_COLUMNS = ["url", "store", "name", "error_type", "list_price"]
-CORRECTION_COLUMNS = ["old_url", "new_url"]
 # Per-block and per-file rows are broadcast up to this many, else shuffled.
 MAX_BROADCAST_ROWS = 200_000
 _NO_NULL_TEXT = "\u0000"
