@@ -4,6 +4,7 @@
   other stores': for every product sold by at least two stores on a day, a
   store's mean price is divided by the mean of all stores' means, and the
   ratios are averaged per store and day (100 = the market level).
+* :func:`category_price_trend` gives the median monthly price change per category.
 * :func:`price_volatility` measures how much each link's final price moved
   in the trailing days before the newest observation.
 
@@ -17,12 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.operators.medians import exact_medians
 from shelfscope.session import checked_broadcast
 
 # The catalog's catch-all product: links whose product is unknown point to it,
 # so its prices say nothing about one product and are left out of comparisons.
 UNKNOWN_PRODUCT = "Producto Desconocido"
 MAX_BROADCAST_ROWS = 100_000
+DEFAULT_CATEGORY = "Sin Categoría"
 
 
 def _known_products(priced: DataFrame, products: DataFrame) -> DataFrame:
@@ -106,3 +109,31 @@ def price_drop_alerts(prices: DataFrame, days: int = 30) -> DataFrame:
             .select("link_id", "price_id", "observed_at", "final_price", "previous_low",
                     F.col("prior_observations").cast("long").alias("prior_observations"),
                     drop.alias("drop_pct")))
+
+
+def category_price_trend(prices: DataFrame, links: DataFrame, products: DataFrame, stores: DataFrame,
+                         categories: DataFrame) -> DataFrame:
+    """Median change of the links' monthly mean prices against the previous month, per category.
+
+    A link counts in a month if it has prices in that month and in the calendar month before,
+    with a mean above zero there; gaps are not bridged.  Products without a known category
+    count under the default one.  Prices become one row per link and month before anything
+    is joined or compared.
+    """
+    month = F.trunc("observed_at", "month")
+    monthly = (prices.where(F.col("observed_at").isNotNull() & F.col("link_id").isNotNull())
+               .groupBy("link_id", month.alias("month"))
+               .agg((F.sum("final_price").cast("double") / F.count("final_price")).alias("price")))
+    before = Window.partitionBy("link_id").orderBy("month")
+    change = (F.col("price") - F.col("earlier")) / F.col("earlier") * 100
+    changes = (monthly.withColumn("earlier", F.lag("price").over(before))
+               .withColumn("earlier_month", F.lag("month").over(before))
+               .where((F.col("earlier_month") == F.add_months("month", -1)) & (F.col("earlier") > 0))
+               .select("link_id", "month", change.alias("change")))
+    st = checked_broadcast(stores.select("store_id"), MAX_BROADCAST_ROWS)
+    named = checked_broadcast(categories.select("category_id", "category"), MAX_BROADCAST_ROWS)
+    placed = (links.select("link_id", "product_id", "store_id").join(st, "store_id")
+              .join(products.select("product_id", "category_id"), "product_id").join(named, "category_id", "left")
+              .select("link_id", F.coalesce("category", F.lit(DEFAULT_CATEGORY)).alias("category")))
+    return exact_medians(changes.join(placed, "link_id"), ["category", "month"], "change").select(
+        "category", "month", ((F.col("low") + F.col("high")) / 2).alias("median_change_pct"), F.col("n").alias("links"))

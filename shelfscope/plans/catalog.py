@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import match_key, product_name_from_url
 from shelfscope.operators import catalog as C
+from shelfscope.operators import deduplication as D
 from shelfscope.plans.common import tables, write_and_read
 from shelfscope.session import new_output_dir
+from shelfscope.tables import table_path
 
 
 def ingest_link_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +98,30 @@ def cascade_delete(spark: SparkSession, data_dir: str, store_ids=(4,), category_
     return spark.read.parquet(f"{out}/prices").select("price_id", "link_id", "run_id")
 
 
+def deduplicate_catalog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Whole clean-up job: products and links held more than once become one; prices move along.
+
+    Writes under ``root`` (by default a new folder of the work folder) the complete next
+    ``products``, ``links`` and ``prices`` tables, which the job leaves unchanged when it reads
+    them again, and ``merges``: which id went into which.  Returns the next prices.
+    """
+    t = tables(spark, data_dir)
+    root = (root or new_output_dir(spark, "deduplicate_catalog")).rstrip("/")
+    found = [D.product_merges(t.products).select(F.lit("products").alias("source"), F.col("product_id").alias("id"), "kept"),
+             D.link_merges(t.links).select(F.lit("links").alias("source"), F.col("link_id").alias("id"), "kept")]
+    found[0].unionByName(found[1]).write.mode("overwrite").partitionBy("source").parquet(f"{root}/merges")
+    merges = spark.read.schema("id long, kept long, source string").parquet(f"{root}/merges")
+
+    def merged(source: str, key: str) -> DataFrame:
+        return merges.where(F.col("source") == source).select(F.col("id").alias(key), "kept")
+
+    products, links, prices = D.merge_catalog(t.products, t.links, t.prices, merged("products", "product_id"),
+                                              merged("links", "link_id"))
+    for name, df in (("products", products), ("links", links), ("prices", prices)):
+        df.write.mode("overwrite").parquet(table_path(root, name))
+    return spark.read.parquet(table_path(root, "prices")).select("price_id", "run_id", "link_id", "product_id")
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     frames = {name: getattr(t, name) for name in
@@ -390,3 +416,28 @@ SELECT DISTINCT * FROM (
          WHERE abs(final_price) >= 10000000000
 )
 """
+
+DEDUPLICATE_CATALOG_SQL = f"""
+WITH p AS (
+  SELECT product_id, CASE WHEN category_id IS NULL THEN product_id
+    ELSE min(product_id) OVER (PARTITION BY product_name, category_id) END AS kept
+  FROM products
+),
+keyed AS (
+  SELECT link_id, product_id, store_id, {key_sql('url')} AS url_key,
+         store_id IS NOT NULL AND regexp_matches(lower({_TRIM.format('url')}), '^https?://') AS web
+  FROM links
+),
+l AS (
+  SELECT link_id, product_id,
+    CASE WHEN web THEN min(link_id) OVER (PARTITION BY web, store_id, url_key) ELSE link_id END AS kept
+  FROM keyed
+),
+moved AS (
+  SELECT price_id, run_id, coalesce(l.kept, prices.link_id) AS link_id FROM prices LEFT JOIN l USING (link_id)
+)
+SELECT price_id, run_id, m.link_id, p.kept AS product_id
+FROM moved m LEFT JOIN l ON l.link_id = m.link_id LEFT JOIN p ON p.product_id = l.product_id
+QUALIFY run_id IS NULL OR m.link_id IS NULL
+  OR row_number() OVER (PARTITION BY run_id, m.link_id ORDER BY price_id DESC) = 1
+"""

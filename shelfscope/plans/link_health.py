@@ -63,6 +63,11 @@ def apply_link_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.apply_link_corrections(t.links, t.corrections)
 
 
+def failing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    return H.failing_links(t.raw_observations, t.links)
+
+
 def import_corrections(spark: SparkSession, data_dir: str, sheets: str,
                        root: str | None = None) -> DataFrame:
     """Whole repair job: every correction sheet under ``sheets``, applied to the links in order.
@@ -273,3 +278,21 @@ FROM links l LEFT JOIN fin f USING (link_id) LEFT JOIN rules r ON r.seq = f.last
 
 # The cycle returns the links as the newest correction set leaves them.
 LINK_HEALTH_CYCLE_SQL = APPLY_LINK_CORRECTIONS_SQL
+
+FAILING_LINKS_SQL = """
+WITH visits AS (
+  SELECT DISTINCT r.link_id, l.url, snapshot_ts, seq, error_type,
+    error_type IS NOT NULL
+      OR coalesce(CASE WHEN regexp_full_match(trim(list_price), '[+-]?[0-9]+(\\.[0-9]+)?')
+                       THEN TRY_CAST(round(TRY_CAST(trim(list_price) AS DECIMAL(38,18)), 2) AS DECIMAL(12,2)) END, 0) <= 0
+      AS failed
+  FROM raw_observations r JOIN links l USING (link_id) WHERE l.active
+),
+marked AS (
+  SELECT *, max(CASE WHEN NOT failed THEN (snapshot_ts, seq) END) OVER (PARTITION BY link_id) AS success FROM visits
+)
+SELECT link_id, url, count(*) AS failures, min(snapshot_ts) AS failing_since,
+       any_value(struct_extract(success, 1)) AS last_success,
+       arg_max_null(error_type, (snapshot_ts, seq)) AS last_error_type
+FROM marked WHERE success IS NULL OR (snapshot_ts, seq) > success GROUP BY link_id, url
+"""

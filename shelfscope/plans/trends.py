@@ -26,6 +26,25 @@ def price_drop_alerts(spark: SparkSession, data_dir: str, days: int = 30) -> Dat
     return TR.price_drop_alerts(tables(spark, data_dir).prices, days)
 
 
+def category_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    return TR.category_price_trend(t.prices, t.links, t.products, t.stores, t.categories)
+
+
+CATEGORY_PRICE_TREND_SQL = """
+WITH monthly AS (
+  SELECT l.link_id, coalesce(c.category, 'Sin Categoría') AS category,
+         CAST(date_trunc('month', observed_at) AS DATE) AS month,
+         CAST(sum(final_price) AS DOUBLE) / count(*) AS price
+  FROM prices p JOIN links l USING (link_id) JOIN products r USING (product_id) JOIN stores s USING (store_id)
+  LEFT JOIN categories c ON c.category_id = r.category_id
+  WHERE observed_at IS NOT NULL GROUP BY ALL
+)
+SELECT a.category, a.month, median((a.price - b.price) / b.price * 100) AS median_change_pct, count(*) AS links
+FROM monthly a JOIN monthly b ON a.link_id = b.link_id AND b.month = a.month - INTERVAL 1 MONTH
+WHERE b.price > 0 GROUP BY ALL
+"""
+
 STORE_PRICE_INDEX_SQL = """
 WITH priced AS (
   SELECT l.product_id, l.store_id, CAST(p.observed_at AS DATE) AS day, p.final_price
