@@ -119,6 +119,9 @@ def audit(prices: DataFrame, links: DataFrame, products: DataFrame, stores: Data
           require_markdown: bool = False, extra_columns: tuple = (), **skew) -> DataFrame:
     """The audit table: one row per joined price with baseline, verdict and savings."""
     hist = price_history(prices, links, products, stores)
+    # How many prices a product has follows from prices and links alone.
+    skew.setdefault("sizes", prices.select("link_id", "observed_at").join(
+        links.select("link_id", "product_id"), "link_id").where(F.col("product_id").isNotNull()))
     out = with_savings(with_verdict(with_baseline(hist, window_rows, **skew), trap_pct,
                                     discount_pct, require_markdown))
     return out.select(*AUDIT_COLUMNS, *extra_columns)

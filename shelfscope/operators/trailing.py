@@ -12,7 +12,8 @@ in three steps:
 2. Each hot key's order is cut into contiguous chunks: approximate quantiles
    of its timestamps give interval chunks, and a timestamp heavy enough to be
    a quantile by itself becomes a point chunk further cut by ``tie`` buckets.
-   The window runs per (key, chunk), so no task holds more than a chunk.
+   Rows are dealt out by (key, chunk) and the window runs on that, so no task
+   holds more than a chunk.
 3. The first N rows of a chunk still need up to N rows from earlier chunks
    (the halo).  Each chunk contributes only its last N rows and one probe row
    to a small side table, where a window per hot key collects the halo of
@@ -42,18 +43,23 @@ def _order(ts: str, tie: str) -> list[Column]:
 def trailing_sum_count(df: DataFrame, key: str, ts: str, tie: str, value: str,
                        frame: int = 21, hot_rows: int = 2_000_000,
                        quantiles: int = 512, tie_bucket: int = 1 << 20,
-                       sum_col: str = "hist_sum", count_col: str = "hist_count") -> DataFrame:
+                       sum_col: str = "hist_sum", count_col: str = "hist_count",
+                       sizes: DataFrame | None = None) -> DataFrame:
     """Add the sum and count of ``value`` over the ``frame`` rows before each row.
 
     Rows of one ``key`` are ordered by ``ts`` (nulls first) then ``tie``;
     ``(key, ts, tie)`` must be unique.  The current row is excluded.  The sum
     is null when no earlier row exists; the count is then 0.
+
+    Keys are counted and cut into chunks by ``sizes``, any frame with the ``key`` and
+    ``ts`` of at least these rows (by default ``df`` itself, which is then computed twice).
     """
     if frame < 1:
         raise ValueError("frame must be at least 1")
     micros = F.unix_micros(F.col(ts))
+    sizes = df if sizes is None else sizes
 
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = sizes.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.filter(F.col("_n") > hot_rows).select(key)
     n_hot = hot.limit(MAX_BROADCAST_HOT_KEYS + 1).count()
     if n_hot == 0:
@@ -62,7 +68,7 @@ def trailing_sum_count(df: DataFrame, key: str, ts: str, tie: str, value: str,
     if n_hot <= MAX_BROADCAST_HOT_KEYS:
         hot = F.broadcast(hot)
     pcts = [i / quantiles for i in range(1, quantiles)]
-    bounds = (df.join(hot, key, "left_semi")
+    bounds = (sizes.join(hot, key, "left_semi")
               .groupBy(key)
               .agg(F.array_sort(F.array_distinct(
                   F.percentile_approx(micros, pcts, 10 * quantiles))).alias("_bounds")))
@@ -81,6 +87,9 @@ def trailing_sum_count(df: DataFrame, key: str, ts: str, tie: str, value: str,
             .drop("_bounds"))
 
     chunk = [key, "_r", "_pt", "_tb"]
+    # Rows that already lie together by key would satisfy the window as they are, each hot key
+    # in one task, so they are dealt out by chunk here.
+    rows = rows.repartition(*chunk)
     w = Window.partitionBy(*chunk).orderBy(*_order(ts, tie))
     prev = w.rowsBetween(-frame, -1)
     rows = (rows

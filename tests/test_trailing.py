@@ -84,3 +84,22 @@ def test_verdict_edges(spark):
     assert got == {i: c[3] for i, c in enumerate(VERDICT_CASES)}
     first = out.filter(F.col("price_id") == 99).collect()[0]
     assert first.real_saving_pct == 0.0 and first.baseline is None
+
+
+def test_hot_products_are_dealt_out_by_chunk(spark):
+    """Also when the rows arrive together by product, as after a shuffle join."""
+    folder = sf_dir("odd")
+    tables = [read_table(spark, folder, name) for name in ("prices", "links", "products", "stores")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        split = A.audit(*tables, hot_rows=50, quantiles=8)
+        plan = split._jdf.queryExecution().executedPlan().toString()
+        window = plan.index("Window [")
+        below = plan[window:].index("Exchange hashpartitioning(")
+        assert "_tb#" in plan[window + below:].split("\n")[0]
+        got = split.select("price_id", "history_count", "verdict").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plain = A.audit(*tables, hot_rows=10**9)
+    assert_same_rows(got, plain.select("price_id", "history_count", "verdict").collect())
