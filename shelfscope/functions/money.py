@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.text import let
 
 MONEY_TYPE = "decimal(12,2)"
-_PLAIN = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?$"
+_PLAIN = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?\z"
 
 
 def _to_money(sign: Column, int_digits: Column, frac_digits: Column) -> Column:

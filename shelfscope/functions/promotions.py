@@ -20,7 +20,7 @@ ITEM_SEPARATOR = " | "
 
 
 def _is_valid(x: Column, max_len: int, words: list[str]) -> Column:
-    pattern = "|".join(w.replace("%", "%") for w in words)
+    pattern = "|".join(words)
     return (F.length(x) <= max_len) & x.rlike("[0-9]") & F.lower(x).rlike(pattern)
 
 

@@ -124,10 +124,10 @@ def product_name_from_url(c: Column | str) -> Column:
 
 def clean_display_name(c: Column | str) -> Column:
     """One-line product name without a leading breadcrumb ('Inicio > ... > ')."""
-    lines = F.filter(F.transform(F.split(_col(c), r"\r\n|\r|\n"), lambda x: F.trim(x)),
+    lines = F.filter(F.transform(F.split(_col(c), r"\r\n|\r|\n"), lambda x: trim_space(x)),
                      lambda x: x != "")
     first = F.try_element_at(lines, F.lit(1))
     joined = F.when((F.size(lines) > 1) & (F.length(first) < 10),
                     F.concat_ws(" ", first, F.try_element_at(lines, F.lit(2)))).otherwise(first)
-    stripped = F.trim(F.regexp_replace(joined, r"^.*>\s*", ""))
+    stripped = trim_space(F.regexp_replace(joined, r"^.*>\s*", ""))
     return F.when(stripped == "", joined).otherwise(stripped)

@@ -9,7 +9,7 @@ kept; new rows get ids above the current maximum (:func:`assign_ids`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import match_key, product_name_from_url, trim_space
@@ -167,40 +167,55 @@ def upsert_links(masters: DataFrame, links: DataFrame) -> DataFrame:
     return updated.unionByName(inserted)
 
 
-def categorize_products(products: DataFrame, rules: DataFrame) -> DataFrame:
+def _category_by_expression(n: Column, rules: list) -> Column:
+    """The rules, in order of priority, as one expression over the name ``n``."""
+    exact = {r.pattern: r.category for r in rules if r.kind == "exact"}  # the last one wins
+    keywords = [F.struct(F.lit(r.pattern).alias("p"), F.lit(r.category).alias("c"))
+                for r in rules if r.kind == "keyword"]
+    found = [F.lit(None).cast("string")]
+    if exact:
+        found.append(F.try_element_at(F.create_map(*[F.lit(x) for kv in exact.items() for x in kv]), n))
+    if keywords:
+        found.append(F.try_element_at(F.filter(F.array(*keywords), lambda x: F.instr(n, x["p"]) > 0), F.lit(1))["c"])
+    return F.coalesce(*found)
+
+
+def _category_by_join(named: DataFrame, rules: DataFrame) -> DataFrame:
+    """(n, found): each distinct name meets exact rules as a whole and keywords by its substrings."""
+    names = named.select("n").distinct()
+    order = F.struct("priority", "pattern", "category")
+    exact = rules.where("kind = 'exact'").groupBy("pattern").agg(F.max_by("category", order).alias("exact"))
+    keywords = rules.where("kind = 'keyword'").groupBy("pattern").agg(F.min(order).alias("rule"))
+    lengths = [r[0] for r in keywords.select(F.length("pattern")).distinct().collect()]
+
+    def pieces_of(length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length("n") - length + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.substr("n", i, F.lit(length)))
+
+    none = F.array().cast("array<string>")
+    pieces = F.array_distinct(F.flatten(F.array(none, *map(pieces_of, lengths))))
+    inside = (names.select("n", F.explode(pieces).alias("pattern")).join(keywords, "pattern")
+              .groupBy("n").agg(F.min("rule").alias("rule")))
+    return (names.join(exact.withColumnRenamed("pattern", "n"), "n", "left").join(inside, "n", "left")
+            .select("n", F.coalesce("exact", "rule.category").alias("found")))
+
+
+def categorize_products(products: DataFrame, rules: DataFrame, max_rules: int = MAX_RULES) -> DataFrame:
     """Category per product: exact name rule, else first contained keyword, else default.
 
-    The rule set is a small configuration table (checked against
-    ``MAX_RULES``); it becomes literal arrays inside one column expression,
-    so products are scanned once with no join.
+    A rule set of up to ``max_rules`` becomes one column expression, so products are
+    scanned once with no join; a larger one is joined to the names and their substrings.
     """
-    n_rules = rules.limit(MAX_RULES + 1).count()
-    if n_rules > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} category rules")
-    pattern = F.lower(trim_space(F.col("pattern")))
-    rows = (rules.select("kind", pattern.alias("pattern"), "category", "priority")
-            .orderBy("priority", "pattern", "category").collect())
-    exact: dict[str, str] = {}
-    for r in rows:
-        if r.kind == "exact":
-            exact[r.pattern] = r.category  # ascending priority: the last one wins
-    keywords = [(r.pattern, r.category) for r in rows if r.kind == "keyword"]
-    n = F.lower(trim_space(F.col("product_name")))
-    result = None
-    if exact:
-        emap = F.create_map(*[F.lit(x) for kv in exact.items() for x in kv])
-        result = F.try_element_at(emap, n)
-    if keywords:
-        kw = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(c).alias("c"))
-                       for p, c in keywords])
-        first = F.try_element_at(F.filter(kw, lambda x: F.instr(n, x["p"]) > 0), F.lit(1))["c"]
-        result = first if result is None else F.coalesce(result, first)
-    category = F.coalesce(result, F.lit(DEFAULT_CATEGORY)) if result is not None \
-        else F.lit(DEFAULT_CATEGORY)
-    empty = n.isNull() | (n == "")
-    return products.select("product_id",
-                           F.when(empty, F.lit(DEFAULT_CATEGORY)).otherwise(category)
-                           .alias("category"))
+    cleaned = rules.select("kind", F.lower(trim_space(F.col("pattern"))).alias("pattern"), "category", "priority")
+    named = products.select("product_id", F.lower(trim_space(F.col("product_name"))).alias("n"))
+    rows = cleaned.limit(max_rules + 1).collect()
+    if len(rows) <= max_rules:
+        rows.sort(key=lambda r: (r.priority, r.pattern, r.category))
+        found = named.withColumn("found", _category_by_expression(F.col("n"), rows))
+    else:
+        found = named.join(_category_by_join(named, cleaned), "n", "left")
+    category = F.when(F.col("n") != "", F.col("found"))
+    return found.select("product_id", F.coalesce(category, F.lit(DEFAULT_CATEGORY)).alias("category"))
 
 
 def cascade_delete(stores_del: DataFrame, products_del: DataFrame, links_del: DataFrame,
@@ -272,13 +287,17 @@ def constraint_violations(frames: dict[str, DataFrame]) -> DataFrame:
         missing = (frames[table].filter(F.col(col).isNotNull())
                    .join(keys, col, "left_anti"))
         emit(missing, table, "fk_missing", col)
-    for table, col in NOT_NULL:
-        emit(frames[table].filter(F.col(col).isNull()), table, "not_null", col)
-    for table, col, limit in LENGTH_LIMITS:
-        emit(frames[table].filter(F.char_length(F.col(col)) > limit), table, "too_long", col)
-    bound = 10 ** MAX_INTEGER_DIGITS
-    for table, col in MONEY_COLUMNS:
-        emit(frames[table].filter(F.abs(F.col(col)) >= F.lit(bound)), table, "precision", col)
+    # All rules on single values of a table are tested in one scan.
+    bound = F.lit(10 ** MAX_INTEGER_DIGITS)
+    broken = [(t, "not_null", c, F.col(c).isNull()) for t, c in NOT_NULL]
+    broken += [(t, "too_long", c, F.char_length(F.col(c)) > limit) for t, c, limit in LENGTH_LIMITS]
+    broken += [(t, "precision", c, F.abs(F.col(c)) >= bound) for t, c in MONEY_COLUMNS]
+    for table, pk in PRIMARY_KEYS.items():
+        tests = [F.when(test, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name")))
+                 for t, rule, c, test in broken if t == table]
+        if tests:
+            found = frames[table].select(F.col(pk).cast("long").alias("row_id"), F.explode(F.array_compact(F.array(*tests))).alias("r"))
+            parts.append(found.select(F.lit(table).alias("table_name"), "r.rule", "r.column_name", "row_id"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import product_name_from_url, trim_space
 from shelfscope.operators.ids import assign_ids
+from shelfscope.session import cut_lineage
 
-# A coverage matrix pivots on the store names; more stores than this is an error.
-MAX_PIVOT_STORES = 10_000
 MIN_QUERY_CHARS = 2
 
 
@@ -31,29 +30,15 @@ def links_per_store(links: DataFrame, stores: DataFrame) -> DataFrame:
 def coverage_matrix(sheet_links: DataFrame) -> DataFrame:
     """Links per (category label, store sheet), zero where a pair has none.
 
-    Counts are aggregated per pair, then gathered per category into a map
-    (at most one entry per store); each category row is expanded over the
-    checked, small list of store names, so absent pairs appear with 0 and no
-    cross join of the data is needed.
+    Rows are counted per pair first; the grid of all pairs, which is the size of the
+    result, is made from the distinct labels and sheets of those counts.
     """
     rows = sheet_links.select(trim_space(F.col("label")).alias("category"),
                               trim_space(F.col("sheet")).alias("store"))
-    stores = [r[0] for r in rows.select("store").distinct().limit(MAX_PIVOT_STORES + 1)
-              .collect()]
-    if len(stores) > MAX_PIVOT_STORES:
-        raise ValueError(f"more than {MAX_PIVOT_STORES} stores to pivot")
-    if not stores:
-        return sheet_links.sparkSession.createDataFrame(
-            [], "category string, store string, links bigint")
-    stores.sort()
-    counts = rows.groupBy("category", "store").agg(F.count(F.lit(1)).alias("n"))
-    per_category = counts.groupBy("category").agg(
-        F.map_from_entries(F.collect_list(F.struct("store", "n"))).alias("_m"))
-    grid = F.transform(F.array(*[F.lit(x) for x in stores]), lambda st: F.struct(
-        st.alias("store"), F.coalesce(F.try_element_at(F.col("_m"), st), F.lit(0))
-        .cast("long").alias("links")))
-    return (per_category.select("category", F.explode(grid).alias("_p"))
-            .select("category", "_p.store", "_p.links"))
+    counts = cut_lineage(rows.groupBy("category", "store").agg(F.count(F.lit(1)).alias("links")))
+    grid = counts.select("category").distinct().crossJoin(counts.select("store").distinct())
+    return (grid.join(counts, ["category", "store"], "left")
+            .select("category", "store", F.coalesce("links", F.lit(0)).alias("links")))
 
 
 def coverage_alerts(matrix: DataFrame) -> DataFrame:

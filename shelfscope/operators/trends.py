@@ -21,26 +21,25 @@ from pyspark.sql import functions as F
 from shelfscope.operators.medians import exact_medians
 from shelfscope.session import checked_broadcast
 
-# The catalog's catch-all product: links whose product is unknown point to it,
-# so its prices say nothing about one product and are left out of comparisons.
-UNKNOWN_PRODUCT = "Producto Desconocido"
 MAX_BROADCAST_ROWS = 100_000
 DEFAULT_CATEGORY = "Sin Categoría"
 
 
-def _known_products(priced: DataFrame, products: DataFrame) -> DataFrame:
-    unknown = products.filter(F.col("product_name") == UNKNOWN_PRODUCT).select("product_id")
-    return priced.join(checked_broadcast(unknown, MAX_BROADCAST_ROWS), "product_id",
-                       "left_anti")
-
-
 def store_price_index(prices: DataFrame, links: DataFrame, products: DataFrame,
-                      stores: DataFrame, min_stores: int = 2) -> DataFrame:
-    """Per (day, store): mean ratio of the store's price to the market mean, times 100."""
+                      stores: DataFrame, min_stores: int = 2,
+                      leave_out: str | None = None) -> DataFrame:
+    """Per (day, store): mean ratio of the store's price to the market mean, times 100.
+
+    ``leave_out`` names a product that is not compared, such as the catalog's catch-all
+    product, to which links of many different articles point.
+    """
     p = prices.select("link_id", "final_price", F.to_date("observed_at").alias("day"))
     lk = links.select("link_id", "product_id", "store_id").filter(
         F.col("product_id").isNotNull())
-    priced = _known_products(p.join(lk, "link_id"), products)
+    priced = p.join(lk, "link_id")
+    if leave_out is not None:
+        unwanted = products.filter(F.col("product_name") == leave_out).select("product_id")
+        priced = priced.join(checked_broadcast(unwanted, MAX_BROADCAST_ROWS), "product_id", "left_anti")
     per_store = (priced.groupBy("product_id", "day", "store_id")
                  .agg((F.sum("final_price").cast("double") / F.count(F.lit(1)))
                       .alias("store_mean")))

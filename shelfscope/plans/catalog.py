@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from shelfscope.functions.text import match_key, product_name_from_url
 from shelfscope.operators import catalog as C
 from shelfscope.operators import deduplication as D
-from shelfscope.plans.common import tables, write_and_read
-from shelfscope.session import new_output_dir
+from shelfscope.plans.common import tables
+from shelfscope.session import cut_lineage, new_output_dir
 from shelfscope.tables import table_path
 
 
@@ -125,34 +125,51 @@ def deduplicate_catalog(spark: SparkSession, data_dir: str, root: str | None = N
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     frames = {name: getattr(t, name) for name in
-              ("stores", "categories", "products", "links", "runs", "prices")}
+              ("stores", "categories", "products", "links", "runs")}
+    # As stored: reading prices as declared would hide amounts that do not fit.
+    frames["prices"] = spark.read.parquet(table_path(data_dir, "prices"))
     return C.constraint_violations(frames)
 
 
-def seed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_all_columns(changed: DataFrame, current: DataFrame, key: str, now: tuple[str, ...] = ()) -> DataFrame:
+    """The next version of a table: changed columns, and the others as they are.
+
+    New rows have nulls there, or the current time in the columns ``now``.
+    """
+    rest = [c for c in current.columns if c not in changed.columns]
+    old = current.select(key, *rest, F.lit(True).alias("_old"))
+    joined = changed.join(old, key, "left")
+    for c in now:
+        joined = joined.withColumn(c, F.when(F.col("_old"), F.col(c)).otherwise(F.current_timestamp()))
+    return joined.select(*current.columns)
+
+
+def seed_catalog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Whole seeding job: stores, categories, master products and links from the workbook.
 
-    Writes the next versions of the four tables and the rejected workbook
-    rows (with their reason) under one fresh folder; returns the next links.
+    Writes the complete next versions of the four tables as ``<name>.parquet`` under ``root``
+    (by default a new folder of the work folder) and the workbook rows that were rejected,
+    with their reason, as ``rejected``.  Returns the next links.  Seeding again from these
+    versions changes nothing.
     """
     t = tables(spark, data_dir)
-    out = new_output_dir(spark, "seed_catalog")
-    stores_next, _ = write_and_read(C.upsert_stores(t.workbook_rows, t.stores),
-                                    "seed_catalog", "stores")
-    cats_next, _ = write_and_read(C.upsert_categories(t.workbook_rows, t.categories),
-                                  "seed_catalog", "categories")
-    resolved, _ = write_and_read(
-        C.resolve_seed_links(C.ingest_link_sheets(t.workbook_rows), stores_next, cats_next),
-        "seed_catalog", "resolved")
-    resolved.filter(F.col("reason").isNotNull()).write.parquet(f"{out}/rejected")
-    masters, _ = write_and_read(C.resolve_master_products(resolved, t.products),
-                                "seed_catalog", "masters")
-    products_next = t.products.unionByName(
-        C.new_products(masters), allowMissingColumns=True)
-    products_next.write.parquet(f"{out}/products")
-    links_next = C.upsert_links(masters, t.links)
-    links_next.write.parquet(f"{out}/links")
-    return spark.read.parquet(f"{out}/links").select(*C.LINK_COLUMNS)
+    root = (root or new_output_dir(spark, "seed_catalog")).rstrip("/")
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(table_path(root, name))
+        return spark.read.parquet(table_path(root, name))
+
+    stores = write("stores", _with_all_columns(C.upsert_stores(t.workbook_rows, t.stores), t.stores, "store_id",
+                                               now=("created_at",)))
+    categories = write("categories", _with_all_columns(C.upsert_categories(t.workbook_rows, t.categories),
+                                                       t.categories, "category_id", now=("created_at",)))
+    resolved = cut_lineage(C.resolve_seed_links(C.ingest_link_sheets(t.workbook_rows), stores, categories))
+    resolved.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/rejected")
+    masters = cut_lineage(C.resolve_master_products(resolved, t.products))
+    new_products = C.new_products(masters).withColumn("created_at", F.current_timestamp())
+    write("products", t.products.unionByName(new_products, allowMissingColumns=True))
+    links = write("links", _with_all_columns(C.upsert_links(masters, t.links), t.links, "link_id"))
+    return links.select(*C.LINK_COLUMNS)
 
 
 # --- the same results in SQL -------------------------------------------------

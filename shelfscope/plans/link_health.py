@@ -16,11 +16,14 @@ from shelfscope.operators import link_health as H
 from shelfscope.operators import loading as L
 from shelfscope.operators.corrections import apply_sheets
 from shelfscope.plans.common import tables
-from shelfscope.session import new_output_dir
+from shelfscope.session import apply_job_settings, new_output_dir
+from shelfscope.sources.reports import FAILURE_REPORT_COLUMNS, read_reports
 from shelfscope.sources.snapshots import read_correction_sheets, write_snapshot
 from shelfscope.tables import table_path
 
 LOG = logging.getLogger(__name__)
+# What corrections change in a link, and its id.
+CORRECTED_COLUMNS = ["link_id", "url", "active", "synced_at"]
 
 
 def repair_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def retry_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_link_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    return H.apply_link_corrections(t.links, t.corrections)
+    return H.apply_link_corrections(t.links, t.corrections).select(*CORRECTED_COLUMNS)
 
 
 def failing_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +71,20 @@ def failing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.failing_links(t.raw_observations, t.links)
 
 
+def import_failure_reports(spark: SparkSession, reports: str, root: str | None = None) -> DataFrame:
+    """Read every failure report (CSV) under ``reports``; return its well-formed lines.
+
+    Malformed lines, and all lines of files without a ``url`` column, are written with their
+    file, line number, text and reason as ``rejected_lines`` under ``root`` (by default a new
+    folder of the work folder), so that someone can mend them.
+    """
+    apply_job_settings(spark)
+    root = (root or new_output_dir(spark, "import_failure_reports")).rstrip("/")
+    accepted, rejected = read_reports(spark, reports, FAILURE_REPORT_COLUMNS)
+    rejected.write.mode("overwrite").parquet(f"{root}/rejected_lines")
+    return accepted.select("file", "line", *FAILURE_REPORT_COLUMNS)
+
+
 def import_corrections(spark: SparkSession, data_dir: str, sheets: str,
                        root: str | None = None) -> DataFrame:
     """Whole repair job: every correction sheet under ``sheets``, applied to the links in order.
@@ -132,7 +149,7 @@ def link_health_cycle(spark: SparkSession, data_dir: str, root: str | None = Non
         written = written.filter(F.col("snapshot_ts").isNull())
     else:
         written = written.filter(F.col("snapshot_ts") == F.lit(version))
-    return written.select("link_id", "url", "active", "synced_at")
+    return written.select(*CORRECTED_COLUMNS)
 
 
 # --- the same results in SQL -------------------------------------------------

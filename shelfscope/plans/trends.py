@@ -50,8 +50,6 @@ WITH priced AS (
   SELECT l.product_id, l.store_id, CAST(p.observed_at AS DATE) AS day, p.final_price
   FROM prices p JOIN links l ON p.link_id = l.link_id
   WHERE l.product_id IS NOT NULL
-    AND l.product_id NOT IN (SELECT product_id FROM products
-                             WHERE product_name = 'Producto Desconocido')
 ),
 per_store AS (
   SELECT product_id, day, store_id, CAST(sum(final_price) AS DOUBLE) / count(*) AS store_mean

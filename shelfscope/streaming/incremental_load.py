@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import loading as L
 from shelfscope.operators.ids import assign_ids
+from shelfscope.session import checked_broadcast
 from shelfscope.sources.warehouse import FAILED_STATUS, OK_STATUS, PRICE_COLUMNS, PriceStore
 from shelfscope.streaming.files import stream_files
 from shelfscope.tables import SCHEMAS
 
+FILES_PER_TRIGGER = 200
+MAX_BROADCAST_SNAPSHOTS = 100_000
 OUTPUT = ["snapshot_ts", "link_id", "list_price", "promo_price", "final_price"]
 
 
@@ -52,7 +55,8 @@ def _process(store: PriceStore, base_prices: DataFrame, min_positive: int):
                .dropDuplicates(["snapshot_ts", "seq"]))
         gate = L.quality_gate(raw, min_positive)
         passed = gate.filter(F.col("passed")).select("snapshot_ts")
-        deduped = L.dedupe_batch(raw).join(F.broadcast(passed), "snapshot_ts", "left_semi")
+        deduped = L.dedupe_batch(raw).join(
+            checked_broadcast(passed, MAX_BROADCAST_SNAPSHOTS), "snapshot_ts", "left_semi")
         runs = touched.select(run_id_of(F.col("snapshot_ts")).alias("run_id"))
         base_id = store.max_price_id(base_prices, except_runs=runs)
         rows = (deduped.select(
@@ -82,11 +86,14 @@ def _process(store: PriceStore, base_prices: DataFrame, min_positive: int):
 
 
 def start(spark: SparkSession, raw_path: str, base_prices: DataFrame, store: PriceStore,
-          checkpoint: str, min_positive: int = 1, files_per_trigger: int | None = None):
-    """Start the stream (available-now trigger) and return the streaming query."""
-    reader = spark.readStream.schema(SCHEMAS["raw_observations"])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+          checkpoint: str, min_positive: int = 1, files_per_trigger: int = FILES_PER_TRIGGER):
+    """Start the stream (available-now trigger) and return the streaming query.
+
+    A backlog is taken in batches of ``files_per_trigger`` files, so neither a batch nor the
+    list of snapshots it touches grows with the backlog.
+    """
+    reader = (spark.readStream.schema(SCHEMAS["raw_observations"])
+              .option("maxFilesPerTrigger", files_per_trigger))
     stream = stream_files(reader, raw_path)
     return (stream.writeStream.foreachBatch(_process(store, base_prices, min_positive))
             .option("checkpointLocation", checkpoint)

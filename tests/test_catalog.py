@@ -6,6 +6,7 @@ import pytest
 
 from shelfscope.operators import catalog as C
 from shelfscope.plans import catalog as P
+from shelfscope.tables import read_table, table_path
 from tests.conftest import compare_with_sql, sf_dir
 
 CASES = [
@@ -44,7 +45,43 @@ def test_keywords_match_inside_words_and_last_exact_rule_wins(spark):
                    5: "Bebidas", 6: "Sin Categoría"}
 
 
-def test_seeding_twice_changes_nothing(spark):
-    first = P.seed_catalog(spark, sf_dir("sf0.001"))
-    again = P.seed_catalog(spark, sf_dir("sf0.001"))
-    assert sorted(first.collect()) == sorted(again.collect())
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_seeding_from_its_own_output_changes_nothing(spark, folder, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    P.seed_catalog(spark, sf_dir(folder), first)
+    spark.read.parquet(table_path(sf_dir(folder), "workbook_rows")).write.parquet(table_path(first, "workbook_rows"))
+    P.seed_catalog(spark, first, second)
+    for name in ("stores", "categories", "products", "links"):
+        given, old, new = (spark.read.parquet(table_path(root, name)) for root in (sf_dir(folder), first, second))
+        assert old.columns == given.columns
+        assert old.count() >= given.count() and old.exceptAll(new).count() == new.exceptAll(old).count() == 0
+    kept = ["link_id", "retail_name", "synced_at"]
+    given = spark.read.parquet(table_path(sf_dir(folder), "links")).select(kept)
+    assert given.exceptAll(spark.read.parquet(table_path(first, "links")).select(kept)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rules_beyond_one_expression_are_joined(spark, folder):
+    t = [read_table(spark, sf_dir(folder), name) for name in ("products", "category_rules")]
+    few, many = C.categorize_products(*t), C.categorize_products(*t, max_rules=3)
+    assert sorted(few.collect(), key=str) == sorted(many.collect(), key=str)
+
+
+def test_more_rules_than_one_expression_holds(spark):
+    products = spark.createDataFrame([(1, "Pan de 10007"), (2, "k5"), (3, "")], "product_id long, product_name string")
+    rules = spark.range(C.MAX_RULES + 10).selectExpr(
+        "'keyword' AS kind", "string(id) AS pattern", "concat('c', id) AS category", "id AS priority")
+    assert sorted(map(tuple, C.categorize_products(products, rules).collect())) == [
+        (1, "c0"), (2, "c5"), (3, "Sin Categoría")]
+
+
+def test_every_broken_rule_of_a_row_is_listed(spark):
+    """Made-up prices with an amount that the schema cannot hold."""
+    frames = {name: read_table(spark, sf_dir("sf0.001"), name) for name in ("stores", "categories", "products", "links", "runs")}
+    link = frames["links"].first().link_id
+    frames["prices"] = spark.sql(f"""SELECT * FROM VALUES (1L, {link}L, 1L, 10000000000.00BD, null, null),
+        (2L, {link}L, 1L, null, -10000000000.00BD, 9999999999.99BD)
+        AS t(price_id, link_id, run_id, list_price, promo_price, final_price)""")
+    found = C.constraint_violations(frames).where("table_name = 'prices'").collect()
+    assert sorted(map(tuple, found)) == [("prices", "not_null", "list_price", 2), ("prices", "precision", "list_price", 1),
+                                         ("prices", "precision", "promo_price", 2)]

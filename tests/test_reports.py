@@ -74,3 +74,10 @@ def test_fetch_batches_are_full_except_the_last(spark):
     assert all(v == 50 for k, v in sizes.items() if k != last) and sizes[last] <= 50
     again = {r.link_id: r.batch for r in P.fetch_batches(spark, folder, size=50).collect()}
     assert again == {r.link_id: r.batch for r in rows}
+
+
+def test_coverage_of_very_many_stores(spark):
+    links = spark.range(12_000).selectExpr("concat('store ', id) AS sheet", "if(id = 7, ' b ', 'a') AS label", "'u' AS url")
+    matrix = R.coverage_matrix(links)
+    assert (matrix.count(), matrix.where("links = 1").count()) == (24_000, 12_000)
+    assert R.coverage_matrix(links.limit(0)).count() == 0

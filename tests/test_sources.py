@@ -153,3 +153,13 @@ def test_columns_of_wide_files_are_read(spark, tmp_path):
     assert sorted(str(r.url) for r in rows) == wanted
     accepted, rejected = read_reports(spark, str(tmp_path), ["url"])
     assert sorted(str(r.url) for r in accepted.collect()) == wanted and rejected.count() == 0
+
+
+def test_a_wide_header_whose_names_span_lines(spark, tmp_path):
+    """A made-up backup with 90 columns; each name holds a line break."""
+    names = [f"c\n{i}" for i in range(90)]
+    quoted = ",".join(f'"{n}"' for n in names)
+    (tmp_path / "x.csv").write_text(f"{quoted}\n{','.join(map(str, range(90)))}\n", encoding="utf-8")
+    (tmp_path / "y.csv").write_text("c\n", encoding="utf-8")
+    rows = read_csv_by_header(spark, str(tmp_path), [names[0], names[89]])
+    assert [tuple(r)[:2] for r in rows.collect()] == [("0", "89")]
