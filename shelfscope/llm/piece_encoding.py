@@ -1,8 +1,8 @@
 """SentencePiece encoding as a lattice built with joins, and decoding.
 
-Pieces never reach across a blank, so a text falls into units: blanks and the
-characters up to the next blank.  Units repeat, and each distinct one is encoded
-once:
+A text falls into units: it ends one wherever two neighbouring characters stand side by
+side in no piece, since no piece and no join can reach across.  Units repeat, and each
+distinct one is encoded once:
 
 1. explode every unit into its substrings of up to the longest piece's length,
 2. equi-join them to the piece table: what is left are the lattice's edges,
@@ -18,7 +18,7 @@ Documents get their units' pieces back bucket by bucket: each bucket of
 documents meets the encodings of just the units it holds.
 
 The fold keeps a unit's cuts as bits of one number, so it takes units of up to 62
-characters.  Longer ones (web addresses, texts without blanks) rarely stand twice
+characters.  Longer ones (such as long runs of letters without a blank) rarely stand twice
 and are encoded whole where their document is put together, by the same rules:
 joins wait in a heap, so time grows with n log n for n characters.
 """
@@ -26,6 +26,7 @@ joins wait in a heap, so time grows with n log n for n characters.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 
@@ -39,7 +40,8 @@ from shelfscope.llm.words import list_column
 BLANK = "▁"          # how pieces spell a blank
 UNIT_CHARACTERS = 62      # longer units are encoded without a lattice
 BUCKET_BYTES = 10 << 20
-UNIT = re.compile(r" *[^ ]+| +")
+# Words and the blanks before them; each is cut into units only once.
+WORD = re.compile(r" *[^ ]+| +")
 LATTICE_TASKS = 4    # for each bucket of documents
 UNKNOWN_COST = 1e6
 
@@ -117,6 +119,14 @@ class PieceTable:
             bounds.append(start[bounds[-1]])
         return bounds[::-1]
 
+    def units_of(self, word: str) -> list[str]:
+        """The units of one word of a text."""
+        if not hasattr(self, "_neighbours"):
+            self._neighbours = {p[i:i + 2].replace(BLANK, " ") for n, p in enumerate(self.pieces)
+                                if n not in self.special for i in range(len(p) - 1)}
+        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self._neighbours]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+
     def _bytes(self) -> list[bytes]:
         if not hasattr(self, "_raw"):
             self._raw = [b"" if i in self.special else p.encode() for i, p in enumerate(self.pieces)]
@@ -125,9 +135,9 @@ class PieceTable:
         return self._raw
 
 
-def units_of(text: str | None) -> list[str]:
-    """The units of a text, which gets one blank in front."""
-    return UNIT.findall(" " + text) if text else []
+def words_of(text: str | None) -> list[str]:
+    """The words of a text, which gets one blank in front."""
+    return WORD.findall(" " + text) if text else []
 
 
 # Cuts between pieces are the bits of a number, at first all of them.  Each step drops the one cut
@@ -177,28 +187,44 @@ def encode_units(units: DataFrame, pieces: DataFrame, longest: int, unigram: boo
     return cut.select("unit", F.expr(_IDS).alias("ids"))
 
 
-def _held_units(docs: DataFrame) -> DataFrame:
-    """The units of each bucket but the long ones; :func:`units_of` finds the same ones in a text."""
-    text = F.col("text")
-    # Each unit without its first blank.  Splitting at every blank is cheap, but only right where no two meet.
-    spaced = text.contains("  ") | text.startswith(" ") | text.endswith(" ")
-    found = F.transform(F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(" *[^ ]+| +"), F.lit(0)),
-                        lambda u: F.substr(u, F.lit(2)))
-    words = docs.where(F.length(text) > 0).select("bucket", F.explode_outer(
-        F.when(spaced, found).otherwise(F.split(text, " "))).alias("word"))
-    return words.where(F.length("word") < UNIT_CHARACTERS).distinct().select(
-        "bucket", F.concat(F.lit(" "), "word").alias("unit"))
-
-
-class _UnitIds(dict):
-    """The ids of each unit as 32-bit numbers in a row; units without a lattice are encoded when asked for."""
+def _held_units(docs: DataFrame, table: PieceTable) -> DataFrame:
+    """``bucket`` and ``unit``: the units that each bucket holds, but for the long ones."""
+    def find(batches):
+        seen = defaultdict(set)  # a word that falls into several units is no unit itself
+        for batch in batches:
+            buckets, units = [], []
+            for bucket, text in zip(batch.column("bucket").to_pylist(), batch.column("text").to_pylist()):
+                known = seen[bucket]
+                for word in set(words_of(text)) - known:
+                    known.add(word)
+                    parts = table.units_of(word)
+                    new = parts if len(parts) == 1 else set(parts) - known
+                    known.update(new)
+                    units.extend(new)
+                buckets.extend([bucket] * (len(units) - len(buckets)))
+            yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), pa.array(units, pa.string())],
+                                             names=["bucket", "unit"])
+
+    return (docs.select("bucket", "text").mapInArrow(find, "bucket long, unit string")
+            .where(F.length("unit") <= UNIT_CHARACTERS))
+
+
+class _WordIds(dict):
+    """The ids of each word as 32-bit numbers in a row, put together from its units when first asked for.
+
+    Units without a lattice are encoded then.
+    """
 
-    def __init__(self, table: PieceTable, unigram: bool):
+    def __init__(self, table: PieceTable, units: dict[str, bytes], unigram: bool):
         super().__init__()
-        self._table, self._unigram = table, unigram
-
-    def __missing__(self, unit: str) -> bytes:
-        ids = self[unit] = self._table.encode_unit(unit, self._unigram).tobytes()
+        self._table, self._units, self._unigram = table, units, unigram
+
+    def __missing__(self, word: str) -> bytes:
+        found = []
+        for unit in self._table.units_of(word):
+            ids = self._units.get(unit)
+            found.append(self._table.encode_unit(unit, self._unigram).tobytes() if ids is None else ids)
+        ids = self[word] = b"".join(found)
         return ids
 
 
@@ -221,12 +247,10 @@ def _known_units(table: PieceTable, codes: pa.Table) -> dict[str, bytes]:
 
 def _assemble(table: PieceTable, unigram: bool):
     def assemble(docs: pa.Table, codes: pa.Table) -> pa.Table:
-        known = _UnitIds(table, unigram)
-        if codes.num_rows:
-            known.update(_known_units(table, codes))
+        known = _WordIds(table, _known_units(table, codes) if codes.num_rows else {}, unigram)
         rows, same = [], []
         for text in docs.column("text").to_pylist():
-            ids = np.frombuffer(b"".join(map(known.__getitem__, units_of(text))), np.int32)
+            ids = np.frombuffer(b"".join(map(known.__getitem__, words_of(text))), np.int32)
             rows.append(ids)
             same.append(table.decode(ids) == (text or ""))
         return pa.table({"doc_id": docs.column("doc_id"), "ids": list_column(rows, pa.int32()),
@@ -246,10 +270,12 @@ def encode_documents(docs: DataFrame, table: PieceTable, unigram: bool = False)
     buckets = 1 + size // BUCKET_BYTES
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(buckets))
     dealt = docs.select("doc_id", "text").repartition(int(buckets), bucket).withColumn("bucket", bucket)
-    held = _held_units(dealt)
     pieces = table.frame(docs.sparkSession)
     # A lattice is far larger than its unit, so its tasks get a small share of the units.
-    units = held.select("unit").repartition(int(LATTICE_TASKS * buckets), "unit").distinct()
+    held = _held_units(dealt, table).repartition(int(LATTICE_TASKS * buckets), "unit")
+    # The condition always holds.  It keeps the bucket in this branch, so that both uses of the
+    # held units read the same shuffle.
+    units = held.groupBy("unit").agg(F.min("bucket").alias("least")).where("least >= 0")
     codes = encode_units(units, pieces, max(map(len, table.pieces)), unigram)
     needed = held.join(codes, "unit").select(F.col("bucket").alias("user"), "unit", "ids")
     return dealt.groupBy("bucket").cogroup(needed.groupBy("user")).applyInArrow(
