@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.operators.ids import assign_ids
 from shelfscope.session import cut_lineage
 
 
@@ -16,6 +17,17 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def numbered_within(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
+    """``df`` with ``name``: each row's place (from 1) among the rows of equal ``keys``.
+
+    All rows are put in one order, which a group of any size shares with the others, so no
+    group is sorted in one task.
+    """
+    placed = assign_ids(df, [*keys, *order], 0, "_place")
+    starts = placed.groupBy(*keys).agg((F.min("_place") - 1).alias("_before"))
+    return placed.join(starts, keys).withColumn(name, F.col("_place") - F.col("_before")).drop("_place", "_before")
+
+
 def text_key() -> Column:
     """128 bits that identify a text by its content; null for a null text."""
     return F.unhex(F.md5(F.col("text")))

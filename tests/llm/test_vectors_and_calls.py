@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pytest
 
-from shelfscope.llm.tool_calls import link_tool_calls
+from shelfscope.llm.tool_calls import link_tool_calls, schema_errors
 from shelfscope.llm.vector_search import Search, cover_tree, top_matches, whole_number_vectors
 
 
@@ -65,3 +66,29 @@ def test_calls_are_ordered_checked_and_canonical(spark):
     assert got[1, "b"].errors == [] and got[2, "a"].errors == ["$.y: missing", "$.x: not of type integer"]
     assert got[3, "a"].errors == ["$: unknown tool"] or got[3, "a"].errors == ["$: not JSON"]
     assert link_tool_calls(calls.limit(0), results, tools).count() == 0
+
+
+def test_calls_that_share_an_identifier_are_all_linked(spark):
+    """Made-up calls: one repeated as it is, two others under its identifier, one result fewer."""
+    calls = spark.createDataFrame([(1, 1, "a", "f", "1"), (1, 1, "a", "f", "1"), (1, 1, "a", "f", "2"), (1, 7, "a", "g", "1")],
+                                  "conv_id long, turn long, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, 8, "a", "y"), (1, 2, "a", "x"), (1, 2, "a", "x")],
+                                    "conv_id long, turn long, call_id string, content string")
+    tools = spark.createDataFrame([("f", "true")], "name string, schema string")
+    got = sorted((r.number, r.turn, json.loads(r.json)["arguments"], json.loads(r.json)["result"], r.errors)
+                 for r in link_tool_calls(calls, results, tools).collect())
+    assert got == [(1, 1, 1, "x", []), (2, 1, 2, "y", []), (3, 7, 1, None, ["$: unknown tool"])]
+
+
+@pytest.mark.parametrize("value, schema, errors", [
+    (1, {"type": "text"}, ["$: schema not understood"]), ({"a": 1}, {"properties": {"a": True, "b": False}}, []),
+    ({"b": 1}, {"properties": {"b": False}}, ["$.b: not allowed"]), (3, {"minimum": 4}, ["$: breaks minimum"]),
+    (0.3, {"multipleOf": 0.1, "maximum": 1}, []), ("ab", {"pattern": "^a.$", "maxLength": 1}, ["$: breaks maxLength"]),
+    ("ab", {"pattern": "("}, ["$: schema not understood"]), (True, {"enum": [1]}, ["$: breaks enum"]), (1.0, {"const": 1}, []),
+    (5, {"anyOf": [{"type": "string"}, {"minimum": 6}]}, ["$: breaks anyOf"]), (5, {"if": {}}, ["$: if not supported"]),
+    ([{"next": [3]}], {"$ref": "#/$defs/n", "$defs": {"n": {"items": {"properties": {"next": {"$ref": "#/$defs/n"}}}}}}, []),
+    ([1, "x"], {"items": {"$ref": "#/$defs/i"}, "$defs": {"i": {"type": "integer"}}}, ["$[1]: not of type integer"]),
+    (1, {"$ref": "#"}, ["$: reference # not supported"]), (10 ** 400, {"type": "integer"}, []), (1, 7, ["$: schema not understood"]),
+    ({"$result": "a"}, {"type": "integer"}, []), ({"z": 1}, {"additionalProperties": {"type": "string"}}, ["$.z: not of type string"])])
+def test_schemas_give_errors_and_never_fail(value, schema, errors):
+    assert schema_errors(value, schema) == errors
