@@ -9,9 +9,10 @@ smoothed ratio passes a threshold are the page's content clusters.
 
 A cluster names the part of the page that holds the article.  Its short lines
 (a heading, a one-word paragraph) belong to the article too, so every line of
-the article or main element around it is taken.  On pages without one, the part
-around the cluster is widened to the page's heading and to the next element that
-was left out.
+the article or main element around it is taken, also if other parts of the page,
+such as readers' opinions, hold clusters of their own.  On pages without one, the
+part around the cluster is widened to the page's heading and to the next element
+that was left out; lists that are nothing but links are taken off its ends.
 
 Elements beside an article (menus, adverts, comments ...) are left out by their
 tag, role or class before any ratio is computed.  A name can mislead: a form or a
@@ -22,6 +23,8 @@ an element that holds most of the page's text is read like any other.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -72,17 +75,21 @@ class Line:
     text: str
     tags: int                   # inline tags
     unlinked: int               # characters outside links
-    sections: tuple[int, ...]   # numbers of the sections around it, outermost first
+    section: int                # number of the innermost section around it
     titled: bool                # whether it is the page's heading
 
 
 class PageLines(HTMLParser):
-    """Lines of text of one page, and the tags of its sections by number."""
+    """Lines of text of one page, and the tags and parents of its sections by number.
+
+    Sections are numbered as they open, so those inside a section follow it without a gap.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.tags = [""]
+        self.tags, self.parents = [""], [0]
+        self._count: Counter = Counter()          # open sections by tag
         self.skipped: set[int] = set()            # sections that mostly stand beside the article
         self._open: list[tuple[str, int]] = []    # tag and number of each open section
         self._unread_at: int | None = None        # depth of the outermost section that is not read
@@ -93,7 +100,7 @@ class PageLines(HTMLParser):
     def _end_line(self):
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append(Line(text, self._tags, self._unlinked, tuple(number for _, number in self._open),
+            self.lines.append(Line(text, self._tags, self._unlinked, self._open[-1][1] if self._open else 0,
                                    self._in_title))
         self._text, self._tags, self._unlinked = [], 0, 0
 
@@ -103,7 +110,7 @@ class PageLines(HTMLParser):
         if tag in UNREAD:
             return False
         if tag == "header":  # an article's own header holds its title
-            return not any(t in ("article", "main") for t, _ in self._open)
+            return not (self._count["article"] or self._count["main"])
         if tag in ("html", "body", "main", "article"):
             return False
         for name, value in attrs:
@@ -125,7 +132,9 @@ class PageLines(HTMLParser):
         skipped = self._unread_at is None and self._is_skipped(tag, attrs)
         if tag in SECTIONS or skipped:
             self._end_line()
+            self.parents.append(self._open[-1][1] if self._open else 0)
             self._open.append((tag, len(self.tags)))
+            self._count[tag] += 1
             if skipped:
                 self.skipped.add(len(self.tags))
             if tag in UNREAD and self._unread_at is None:
@@ -144,18 +153,18 @@ class PageLines(HTMLParser):
     def handle_endtag(self, tag):
         if tag == "a":
             self._in_link = False
-        if tag in INLINE and not any(t == tag for t, _ in self._open):
+        if tag in INLINE and not self._count[tag]:
             return
         self._end_line()
         self._in_title &= tag in INLINE
         if tag not in INLINE and self._open and self._open[-1][0] in INLINE:
-            tag = self._open[-1][0] if not any(t == tag for t, _ in self._open) else tag
-        for depth in range(len(self._open), 0, -1):
-            if self._open[depth - 1][0] == tag:
-                del self._open[depth - 1:]
-                if self._unread_at is not None and depth <= self._unread_at:
-                    self._unread_at = None
-                break
+            tag = tag if self._count[tag] else self._open[-1][0]
+        closed = not self._count[tag]
+        while not closed:
+            closed = self._open[-1][0] == tag
+            self._count[self._open.pop()[0]] -= 1
+        if self._unread_at is not None and len(self._open) < self._unread_at:
+            self._unread_at = None
 
     def handle_data(self, data):
         if self._unread_at is None:
@@ -176,52 +185,93 @@ def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return np.convolve(ratios, kernel)[middle] / np.convolve(np.ones(len(ratios)), kernel)[middle]
 
 
-def _held(lines: list[Line], sizes: list[int]) -> dict[int, int]:
-    """The sum of some lines' sizes in each section."""
-    held: dict[int, int] = {}
+def _held(page: PageLines, lines: list[Line], sizes: list[int]) -> list[int]:
+    """The sum of some lines' sizes in each section, those inside it included."""
+    held = [0] * len(page.tags)
     for line, size in zip(lines, sizes):
-        for number in line.sections:
-            held[number] = held.get(number, 0) + size
+        held[line.section] += size
+    for number in range(len(held) - 1, 0, -1):
+        held[page.parents[number]] += held[number]
     return held
 
 
+def _within(page: PageLines, chosen: set[int]) -> list[bool]:
+    """For each section whether it is one of some sections or inside one."""
+    inside = [False] * len(page.tags)
+    for number in range(1, len(inside)):
+        inside[number] = number in chosen or inside[page.parents[number]]
+    return inside
+
+
 def _read_lines(page: PageLines) -> tuple[list[Line], list[int]]:
     """The lines outside skipped sections, and how many skipped lines stand before each."""
     sizes = [line.unlinked for line in page.lines]
-    held = _held(page.lines, sizes)
-    skipped = set(page.skipped)
-    while True:
-        seen = [skipped.isdisjoint(line.sections) for line in page.lines]
-        read = [line for line, s in zip(page.lines, seen) if s]
-        # Menus are links, so they hold little here.  Sections that hold most of the text enclose each other.
-        most = min((n for n in skipped if 2 * held.get(n, 0) > sum(sizes)), default=None)
-        if most is None or any(line.titled or any(page.tags[n] in ("article", "main") for n in line.sections)
-                               for line in read):
-            return read, [i for i, s in zip(np.cumsum(np.logical_not(seen)).tolist(), seen) if s]
-        skipped.remove(most)
+    held = _held(page, page.lines, sizes)
+    articles = _within(page, {n for n, tag in enumerate(page.tags) if tag in ("article", "main")})
+    # Menus are links, so they hold little here.  Sections that hold most of the text enclose each other.
+    large = sorted(n for n in page.skipped if 2 * held[n] > sum(sizes))
+
+    def seen_without(opened: int) -> list[bool]:
+        hidden = _within(page, page.skipped - set(large[:opened]))
+        return [not hidden[line.section] for line in page.lines]
+
+    def shows_article(opened: int) -> bool:
+        return any(s and (line.titled or articles[line.section]) for line, s in zip(page.lines, seen_without(opened)))
+
+    # Open as few of them as show an article.
+    seen = seen_without(bisect_left(range(len(large)), True, key=shows_article))
+    read = [line for line, s in zip(page.lines, seen) if s]
+    return read, [i for i, s in zip(np.cumsum(np.logical_not(seen)).tolist(), seen) if s]
+
+
+def _is_menu(lines: list[Line]) -> bool:
+    """Whether some lines are several links and hardly anything else."""
+    return (sum(line.tags for line in lines) > 1 and not any(line.titled for line in lines)
+            and 5 * sum(line.unlinked for line in lines) <= sum(len(line.text) for line in lines))
+
+
+def _without_menus(lines: list[Line], first: int, last: int) -> tuple[int, int]:
+    """The bounds without the menus at both ends; a menu is all lines in a row of one section."""
+    while first < last:
+        end = next((i for i in range(first, last + 1) if lines[i].section != lines[first].section), last + 1)
+        if end > last or not _is_menu(lines[first:end]):
+            break
+        first = end
+    while first < last:
+        start = next((i for i in range(last, first - 1, -1) if lines[i].section != lines[last].section), first - 1)
+        if start < first or not _is_menu(lines[start + 1:last + 1]):
+            break
+        last = start
+    return first, last
 
 
 def _article_bounds(page: PageLines, lines: list[Line], before: list[int], content: np.ndarray) -> tuple[int, int]:
     """First and end line of the article whose clusters are marked in ``content``."""
-    held = _held(lines, [len(line.text) * int(c) for line, c in zip(lines, content)])
-    enough = 0.9 * sum(len(line.text) for line, c in zip(lines, content) if c)
+    held = _held(page, lines, [len(line.text) * int(c) for line, c in zip(lines, content)])
+    titles = _held(page, lines, [int(line.titled) for line in lines])
     # The innermost section that can be an article and has nine tenths of the clustered text lies inside it.
-    core = max((n for n, size in held.items() if size >= enough and page.tags[n] not in PARTS), default=0)
-    if not core:
-        return 0, len(lines)
-    around = next(line.sections for line in lines if core in line.sections)
-    around = around[:around.index(core) + 1]
-    named = [n for tag in ("article", "main") for n in around if page.tags[n] == tag]
-    titled = [n for n in around if page.tags[n] not in ("html", "body")
-              and any(line.titled and n in line.sections for line in lines)]
-    core = named[0] if named else titled[-1] if titled else core
-    inside = [i for i, line in enumerate(lines) if core in line.sections]
+    core = max((n for n, size in enumerate(held) if n and size >= 0.9 * held[0] and page.tags[n] not in PARTS), default=0)
+    around = [core]
+    while page.parents[around[-1]]:
+        around.append(page.parents[around[-1]])
+    named = [n for tag in ("article", "main") for n in reversed(around) if page.tags[n] == tag]
+    if not named:  # an article beside other texts
+        named = [n for n, tag in enumerate(page.tags) if tag in ("article", "main") and 3 * held[n] >= held[0] > 0]
+        named.sort(key=lambda n: -held[n])
+    if not core and not named:
+        first, last = _without_menus(lines, 0, len(lines) - 1)
+        return first, last + 1
+    titled = [n for n in around if page.tags[n] not in ("html", "body") and titles[n]]
+    core = named[0] if named else titled[0] if titled else core
+    belongs = _within(page, {core})
+    inside = [i for i, line in enumerate(lines) if belongs[line.section]]
     first, last = inside[0], inside[-1]
     if not named:
         while first and before[first - 1] == before[first]:
             first -= 1
         while last + 1 < len(lines) and before[last + 1] == before[last]:
             last += 1
+        first, last = _without_menus(lines, first, last)
     if not any(line.titled for line in lines[first:last + 1]):
         first = max((i for i in range(first) if lines[i].titled), default=first)
     return first, last + 1

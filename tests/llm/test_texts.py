@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -283,3 +284,21 @@ def test_forward_backward_over_segments_is_exact():
         step = (forward[-1] @ np.exp(transitions)) * np.exp(s)
         forward.append(step / step.sum())
     assert np.allclose(marginal[389], forward[-1]) and np.isclose(changes.sum(), 398)
+
+
+def test_unnamed_menus_and_opinions_stay_out():
+    """Made-up pages whose menus and reader comments have no telling name."""
+    article = f"<h1>Title</h1><p>{sentence(1, 40)}</p><p>See <a href='x'>this</a>.</p><p>{sentence(2, 30)}</p>"
+    text = f"Title {sentence(1, 40)} See this. {sentence(2, 30)}"
+    menu = "<ul><li><a href=a>Home</a></li><li><a href=b>News</a><li><a href=c>Shop</a></ul>"
+    assert main_text(f"<body>{menu}<div>{article}</div>{menu}</body>") == text
+    assert main_text(f"<body>{menu}{article}<div><a href=a>Terms</a> | <a href=b>Privacy</a></div></body>") == text
+    opinions = "".join(f"<div><b>Reader</b><p>{sentence(i, 20)}</p></div>" for i in range(5))
+    assert main_text(f"<body><article>{article}</article><div class='user-opinions'>{opinions}</div></body>") == text
+
+
+def test_unclosed_elements_take_little_time():
+    started = time.monotonic()
+    assert main_text("<div><p>x" * 50_000).count("x") == 50_000
+    assert main_text("<form><b>x" * 20_000)
+    assert time.monotonic() - started < 15
