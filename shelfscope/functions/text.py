@@ -105,21 +105,28 @@ def let(value: Column, body) -> Column:
     return F.try_element_at(F.transform(F.array(value), body), F.lit(1))
 
 
+def product_slug(c: Column | str) -> Column:
+    """The segment of a product URL's path that names the product (the one before a closing ``p``)."""
+    def pick(parts: Column) -> Column:
+        last = F.try_element_at(parts, F.lit(-1))
+        return F.when((last == "p") & (F.size(parts) >= 2), F.try_element_at(parts, F.lit(-2))).otherwise(last)
+
+    return let(F.split(F.regexp_replace(url_path(c), r"^/+|/+$", ""), "/"), pick)
+
+
 def product_name_from_url(c: Column | str) -> Column:
     """Master product name derived from a product URL's slug."""
-    path = F.regexp_replace(url_path(c), r"^/+|/+$", "")
+    s = F.regexp_replace(product_slug(c), r"\.html", "")
+    s = F.regexp_replace(s, r"[_\-]", " ")
+    s = F.regexp_replace(s, r"\b[0-9]{5,}\b", "")
+    return let(python_title(collapse_spaces(s)), lambda t: F.when(
+        F.coalesce(F.length(t), F.lit(0)) > 2, t).otherwise(F.lit(UNKNOWN_PRODUCT)))
 
-    def from_parts(parts: Column) -> Column:
-        n = F.size(parts)
-        last = F.try_element_at(parts, F.lit(-1))
-        slug = F.when((last == "p") & (n >= 2), F.try_element_at(parts, F.lit(-2))).otherwise(last)
-        s = F.regexp_replace(slug, r"\.html", "")
-        s = F.regexp_replace(s, r"[_\-]", " ")
-        s = F.regexp_replace(s, r"\b[0-9]{5,}\b", "")
-        return let(python_title(collapse_spaces(s)), lambda t: F.when(
-            F.coalesce(F.length(t), F.lit(0)) > 2, t).otherwise(F.lit(UNKNOWN_PRODUCT)))
-
-    return let(F.split(path, "/"), from_parts)
+
+def item_code(url: Column | str) -> Column:
+    """The store's own code at the end of a product URL's slug; null without one."""
+    code = F.regexp_extract(F.replace(product_slug(url), F.lit(".html"), F.lit("")), r"[-_]([0-9]+)\z", 1)
+    return F.when(F.lower(trim_space(url)).rlike("^https?://"), F.nullif(code, F.lit("")))
 
 
 def clean_display_name(c: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Offers over time and across stores: episodes, honesty, cheapest stores."""
+"""Offers over time and across stores: episodes, honesty, cheapest stores, pack sizes, baskets."""
 
 from __future__ import annotations
 
@@ -81,6 +81,12 @@ def offer_honesty(audited: DataFrame) -> DataFrame:
         F.avg("real_saving_pct").alias("mean_real_saving_pct"))
 
 
+def current_prices(prices: DataFrame) -> DataFrame:
+    """(link_id, price): what a shopper pays by the link's newest row."""
+    paid = effective_price(F.col("list_price"), F.col("promo_price"))
+    return prices.groupBy("link_id").agg(F.max_by(paid, F.struct("observed_at", "price_id")).alias("price"))
+
+
 def cheapest_stores(prices: DataFrame, links: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """For each product sold at two or more stores: where it is cheapest now and what that saves.
 
@@ -88,9 +94,7 @@ def cheapest_stores(prices: DataFrame, links: DataFrame, products: DataFrame, st
     its links.  Each step leaves fewer rows: one per link, then one per product and store, so
     a product that very many links point to is a handful of rows when its stores meet.
     """
-    paid = effective_price(F.col("list_price"), F.col("promo_price"))
-    newest = prices.groupBy("link_id").agg(F.max_by(paid, F.struct("observed_at", "price_id")).alias("price"))
-    at_store = (newest.join(links.select("link_id", "product_id", "store_id"), "link_id")
+    at_store = (current_prices(prices).join(links.select("link_id", "product_id", "store_id"), "link_id")
                 .groupBy("product_id", "store_id").agg(F.min("price").alias("price")))
     named = at_store.join(checked_broadcast(stores.select("store_id", "store"), DIMENSION_BROADCAST_ROWS), "store_id")
     compared = named.groupBy("product_id").agg(
@@ -102,3 +106,76 @@ def cheapest_stores(prices: DataFrame, links: DataFrame, products: DataFrame, st
     return compared.join(products.select("product_id", "product_name"), "product_id").select(
         "product_id", "product_name", "stores", cheapest.alias("cheapest"), "lowest_price", "highest_price",
         saving.alias("saving_pct"))
+
+
+def with_pack(products: DataFrame) -> DataFrame:
+    """Products whose name ends in a pack size, with ``article``, ``measure`` and ``amount``.
+
+    A pack is a number with g, kg, ml or l, or x with a number of pieces.  Names lack decimal
+    points: before up to three digits of kg or l, a word of one to three digits is the whole
+    number (``1 5L`` is 1500 ml).  Amounts are in g, ml or pieces; packs of 0 are left out.
+    """
+    words = F.split("product_name", " ")
+    last, before = F.lower(F.try_element_at(words, F.lit(-1))), F.try_element_at(words, F.lit(-2))
+    number = F.regexp_extract(last, r"^(?:([0-9]{1,6})(?:k?g|ml|l)|x([0-9]{1,6}))\z", 1)
+    pieces = F.regexp_extract(last, r"^x([0-9]{1,6})\z", 1)
+    unit = F.regexp_extract(last, r"^[0-9]{1,6}(k?g|ml|l)\z", 1)
+    large = unit.isin("kg", "l")
+    split = large & (F.length(number) <= 3) & F.coalesce(before.rlike(r"^[0-9]{1,3}\z"), F.lit(False))
+    thousandths = F.when(split, F.concat(before, F.rpad(number, 3, "0"))).when(large, F.concat(number, F.lit("000")))
+    amount = F.when(pieces != "", pieces).otherwise(F.coalesce(thousandths, number)).try_cast("long")
+    measure = (F.when(pieces != "", F.lit("piece")).when(unit.isin("kg", "g"), F.lit("g"))
+               .when(unit.isin("ml", "l"), F.lit("ml")))
+    article = F.array_join(F.slice(words, F.lit(1), F.size(words) - F.when(split, 2).otherwise(1)), " ")
+    return (products.withColumn("article", article).withColumn("measure", measure).withColumn("amount", amount)
+            .where(F.col("measure").isNotNull() & (F.col("amount") > 0)))
+
+
+def compare_pack_sizes(prices: DataFrame, links: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Price per kilo, litre or piece of every pack of an article that a store sells in several sizes.
+
+    A pack is overpriced if a smaller one costs less per unit.  Unit prices are compared as
+    decimals with 25 digits behind the point, which tell any two of them apart.
+    """
+    sizes = with_pack(products).select("product_id", "article", "measure", "amount")
+    st = checked_broadcast(stores.select("store_id", "store"), DIMENSION_BROADCAST_ROWS)
+    group = ["store", "article", "measure"]
+    packs = (links.select("link_id", "product_id", "store_id").join(sizes, "product_id").join(st, "store_id")
+             .join(current_prices(prices), "link_id").groupBy(*group, "amount").agg(F.min("price").alias("price")))
+    each = F.col("price").cast("decimal(24,14)") / F.col("amount").cast("decimal(10,0)")
+    smaller = Window.partitionBy(*group).orderBy("amount").rowsBetween(Window.unboundedPreceding, -1)
+    compared = (packs.withColumn("_each", each).withColumn("_least", F.min("_each").over(smaller))
+                .withColumn("_sizes", F.count("*").over(Window.partitionBy(*group))).where("_sizes > 1"))
+    unit = F.when(F.col("measure") == "piece", 1).otherwise(1000)
+    return compared.select(*group, "amount", "price",
+                           (F.col("price").cast("double") * unit / F.col("amount")).alias("unit_price"),
+                           F.coalesce(F.col("_least") < F.col("_each"), F.lit(False)).alias("overpriced"))
+
+
+def basket_inflation(history: DataFrame, names: DataFrame) -> DataFrame:
+    """Cost of a basket at each store at the end of every month, and its change without new items.
+
+    ``history`` has ``store``, ``product_name``, ``observed_at`` and prices; ``names`` the
+    basket's ``product_name``.  A name costs what its newest row at the store says, however old.
+    Months run from the store's first basket price to the newest row of all.  The change
+    compares names that had a price a month earlier; it is null in a store's first month.
+    """
+    month = F.trunc("observed_at", "month")
+    rows = history.where(F.col("observed_at").isNotNull())
+    last = rows.agg(F.max(month)).first()[0]
+    paid = effective_price(F.col("list_price"), F.col("promo_price"))
+    monthly = (rows.join(names, "product_name", "left_semi").groupBy("store", "product_name", month.alias("month"))
+               .agg(F.max_by(paid, F.struct("observed_at", "price_id")).alias("price")))
+    item = Window.partitionBy("store", "product_name").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(item), -1), F.lit(last).cast("date"))
+    every = (monthly.withColumn("until", until).withColumn("earlier", F.lag("price").over(item))
+             .select("store", "price", "earlier", F.col("month").alias("since"),
+                     F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    # In later months without a new price, the price of the month before is the same.
+    before = F.when(F.col("month") == F.col("since"), F.col("earlier")).otherwise(F.col("price"))
+    sums = every.withColumn("before", before).groupBy("store", "month").agg(
+        F.sum("price").alias("total"), F.count("*").alias("items"), F.sum("before").alias("was"),
+        F.sum(F.when(F.col("before").isNotNull(), F.col("price"))).alias("now"))
+    change = F.when(F.col("was") != 0, (F.col("now") - F.col("was")).cast("double") / F.col("was").cast("double") * 100)
+    return sums.select("store", "month", F.col("total").cast("decimal(22,2)").alias("total"), "items",
+                       change.alias("change_pct"))

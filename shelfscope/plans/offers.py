@@ -1,4 +1,4 @@
-"""Offer jobs over a folder of tables: discount episodes, offer honesty, cheapest stores.
+"""Offer jobs over a folder of tables: episodes, honesty, cheapest stores, pack sizes, baskets.
 
 Each function takes ``(spark, data_dir)`` and returns a lazy DataFrame; the ``*_SQL``
 constants state the same results in plain SQL, and tests compare.
@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import offers as O
-from shelfscope.operators.audit import audit
+from shelfscope.operators.audit import audit, price_history
 from shelfscope.plans.audit import AUDIT_PRICES_SQL
 from shelfscope.plans.common import tables
+from shelfscope.plans.reports import basket_names
 
 
 def promo_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,17 @@ def cheapest_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.cheapest_stores(t.prices, t.links, t.products, t.stores)
 
 
+def compare_pack_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    return O.compare_pack_sizes(t.prices, t.links, t.products, t.stores)
+
+
+def basket_inflation(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
+    t = tables(spark, data_dir)
+    return O.basket_inflation(price_history(t.prices, t.links, t.products, t.stores),
+                              basket_names(spark, data_dir, names))
+
+
 PROMO_EPISODES_SQL = """
 WITH rows AS (
   SELECT *, coalesce(promo_price < list_price, false) AS discounted,
@@ -84,3 +96,62 @@ SELECT c.product_id, p.product_name, c.stores,
        THEN CAST(highest_price - lowest_price AS DOUBLE) / CAST(highest_price AS DOUBLE) * 100 END AS saving_pct
 FROM compared c JOIN products p USING (product_id)
 """
+
+COMPARE_PACK_SIZES_SQL = """
+WITH newest AS (
+  SELECT link_id, coalesce(promo_price, list_price) AS price FROM prices WHERE link_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY link_id ORDER BY observed_at DESC NULLS LAST, price_id DESC) = 1
+),
+words AS (
+  SELECT product_id, string_split(product_name, ' ') AS w, lower(w[-1]) AS pack,
+    regexp_extract(pack, '^([0-9]{1,6})(kg|g|ml|l)$', 1) AS n, regexp_extract(pack, '^([0-9]{1,6})(kg|g|ml|l)$', 2) AS u,
+    regexp_extract(pack, '^x([0-9]{1,6})$', 1) AS pieces
+  FROM products
+),
+named AS (
+  SELECT *, u IN ('kg', 'l') AND length(n) <= 3 AND len(w) > 1
+            AND regexp_full_match(coalesce(w[-2], ''), '[0-9]{1,3}') AS split
+  FROM words
+),
+packs AS (
+  SELECT product_id, array_to_string(w[:len(w) - (CASE WHEN split THEN 2 ELSE 1 END)], ' ') AS article,
+    CASE WHEN pieces <> '' THEN 'piece' WHEN u IN ('kg', 'g') THEN 'g' ELSE 'ml' END AS measure,
+    CAST(CASE WHEN pieces <> '' THEN pieces WHEN split THEN w[-2] || rpad(n, 3, '0')
+              WHEN u IN ('kg', 'l') THEN n || '000' ELSE n END AS BIGINT) AS amount
+  FROM named WHERE pieces <> '' OR n <> ''
+),
+offered AS (
+  SELECT store, article, measure, amount, min(price) AS price
+  FROM links JOIN packs USING (product_id) JOIN stores USING (store_id) JOIN newest USING (link_id)
+  WHERE amount > 0 GROUP BY ALL
+)
+SELECT a.store, a.article, a.measure, a.amount, a.price,
+  CAST(a.price AS DOUBLE) * (CASE a.measure WHEN 'piece' THEN 1 ELSE 1000 END) / a.amount AS unit_price,
+  bool_or(b.amount < a.amount AND b.price * a.amount < a.price * b.amount) AS overpriced
+FROM offered a JOIN offered b USING (store, article, measure)
+GROUP BY a.store, a.article, a.measure, a.amount, a.price HAVING count(*) > 1
+"""
+
+BASKET_INFLATION_SQL = """
+WITH history AS (
+  SELECT store, product_name, category_id, observed_at, price_id, coalesce(promo_price, list_price) AS price
+  FROM prices JOIN links USING (link_id) JOIN products USING (product_id) JOIN stores USING (store_id)
+  WHERE observed_at IS NOT NULL
+),
+basket AS (SELECT * FROM history WHERE product_name IN (SELECT product_name FROM products WHERE category_id = 3)),
+months AS (
+  SELECT store, unnest(generate_series(date_trunc('month', min(observed_at)),
+    (SELECT date_trunc('month', max(observed_at)) FROM history), INTERVAL 1 MONTH)) AS month
+  FROM basket GROUP BY store
+),
+priced AS (
+  SELECT m.store, m.month, b.product_name, arg_max(b.price, (b.observed_at, b.price_id)) AS price
+  FROM months m JOIN basket b ON b.store = m.store AND b.observed_at < m.month + INTERVAL 1 MONTH GROUP BY ALL
+)
+SELECT a.store, CAST(a.month AS DATE) AS month, CAST(sum(a.price) AS DECIMAL(22,2)) AS total, count(*) AS items,
+  CASE WHEN sum(b.price) <> 0 THEN CAST(sum(a.price) FILTER (b.price IS NOT NULL) - sum(b.price) AS DOUBLE)
+    / CAST(sum(b.price) AS DOUBLE) * 100 END AS change_pct
+FROM priced a LEFT JOIN priced b
+  ON a.store = b.store AND a.product_name = b.product_name AND b.month = a.month - INTERVAL 1 MONTH
+GROUP BY a.store, a.month
+"""

@@ -60,7 +60,7 @@ def search_products(spark: SparkSession, data_dir: str, q: str = DEFAULT_QUERY)
     return R.search_products(latest, q)
 
 
-def _basket_names(spark: SparkSession, data_dir: str, names=None) -> DataFrame:
+def basket_names(spark: SparkSession, data_dir: str, names=None) -> DataFrame:
     """Requested names as a one-column frame (default: names of category 3)."""
     t = tables(spark, data_dir)
     if names is None:
@@ -81,7 +81,7 @@ def _basket(spark: SparkSession, data_dir: str, names=None) -> tuple[DataFrame,
     audit keeps each product's history whole while skipping all others.
     """
     t = tables(spark, data_dir)
-    wanted = _basket_names(spark, data_dir, names)
+    wanted = basket_names(spark, data_dir, names)
     products = t.products.join(wanted, "product_name", "left_semi")
     audit_rows = A.audit(t.prices, t.links, products, t.stores)
     return R.basket_items(audit_rows), wanted

@@ -10,7 +10,7 @@ import pytest
 
 from shelfscope.operators import offers as O
 from shelfscope.operators.medians import exact_medians
-from shelfscope.operators.quality import suspect_prices
+from shelfscope.operators.quality import replayed_runs, suspect_prices
 from shelfscope.plans import catalog, link_health, offers, quality, trends
 from shelfscope.tables import read_table
 from tests.conftest import compare_with_sql, data_root
@@ -18,6 +18,8 @@ from tests.conftest import compare_with_sql, data_root
 T0 = datetime.datetime(2026, 1, 1)
 CASES = [(offers.promo_episodes, offers.PROMO_EPISODES_SQL), (offers.offer_honesty, offers.OFFER_HONESTY_SQL),
          (offers.cheapest_stores, offers.CHEAPEST_STORES_SQL), (quality.quarantine_prices, quality.QUARANTINE_PRICES_SQL),
+         (quality.remove_replays, quality.REMOVE_REPLAYS_SQL), (offers.compare_pack_sizes, offers.COMPARE_PACK_SIZES_SQL),
+         (offers.basket_inflation, offers.BASKET_INFLATION_SQL),
          (trends.category_price_trend, trends.CATEGORY_PRICE_TREND_SQL),
          (link_health.failing_links, link_health.FAILING_LINKS_SQL),
          (catalog.deduplicate_catalog, catalog.DEDUPLICATE_CATALOG_SQL)]
@@ -78,3 +80,25 @@ def test_a_second_clean_up_changes_nothing(spark, tmp_path):
     for name in ("products", "links", "prices"):
         old, new = read_table(spark, first, name), read_table(spark, second, name)
         assert old.count() and old.exceptAll(new).count() == new.exceptAll(old).count() == 0
+
+
+@pytest.mark.parametrize("name, pack", [
+    ("Gaseosa Cola 1 5L", ("Gaseosa Cola", "ml", 1500)), ("Arroz 500G", ("Arroz", "g", 500)), ("Pan X6", ("Pan", "piece", 6)),
+    ("Yerba 1 25Kg", ("Yerba", "g", 1250)), ("Yerba 1Kg", ("Yerba", "g", 1000)), ("Vino 7 1500L", ("Vino 7", "ml", 1_500_000)),
+    ("Vino 7 750Ml", ("Vino 7", "ml", 750)), ("Agua 0L", None), ("Arroz", None), ("Arroz 500G Rico", None), ("5L", ("", "ml", 5000)),
+    ("Pan 1234567G", None)])
+def test_packs(spark, name, pack):
+    found = O.with_pack(spark.createDataFrame([(name,)], "product_name string")).first()
+    assert (found and (found.article, found.measure, found.amount)) == pack
+
+
+def test_a_replay_of_a_replay(spark):
+    """Made-up runs: 2 repeats 1 and holds more, 3 repeats both, 4 only overlaps."""
+    prices = spark.createDataFrame(
+        [(i, link, run, D(price), None, T0) for i, (run, link, price) in enumerate([
+            (1, 1, 5), (1, 2, 6), (2, 1, 5), (2, 2, 6), (2, 3, 7), (3, 3, 7), (3, 2, 6), (3, 1, 5), (3, 1, 5), (3, 9, 9),
+            (4, 1, 5), (None, 1, 5), (4, None, 5)])],
+        "price_id long, link_id long, run_id long, list_price decimal(12,2), promo_price decimal(12,2), observed_at timestamp")
+    replays, repeated = replayed_runs(prices)
+    assert sorted(map(tuple, replays.collect())) == [(2, 1), (3, 1), (3, 2)]
+    assert sorted((r.price_id, r.replayed_run_id) for r in repeated.collect()) == [(2, 1), (3, 1), (5, 2), (6, 1), (7, 1), (8, 1)]
