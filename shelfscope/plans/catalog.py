@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.text import match_key, product_name_from_url
 from shelfscope.operators import catalog as C
 from shelfscope.operators import deduplication as D
+from shelfscope.operators import matching as M
 from shelfscope.plans.common import tables
 from shelfscope.session import cut_lineage, new_output_dir
 from shelfscope.tables import table_path
@@ -122,6 +123,30 @@ def deduplicate_catalog(spark: SparkSession, data_dir: str, root: str | None = N
     return spark.read.parquet(table_path(root, "prices")).select("price_id", "run_id", "link_id", "product_id")
 
 
+def complete_links(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fill in the links' store-side names and item codes and take them off the catch-all product.
+
+    Writes the complete next ``links`` and ``products`` tables under ``root`` (by default a new
+    folder of the work folder) and returns each link with its names and code.
+    """
+    t = tables(spark, data_dir)
+    root = (root or new_output_dir(spark, "complete_links")).rstrip("/")
+    links, products = M.complete_links(t.links, t.products, t.raw_observations)
+    links.write.mode("overwrite").parquet(table_path(root, "links"))
+    products.write.mode("overwrite").parquet(table_path(root, "products"))
+    named = spark.read.parquet(table_path(root, "products")).select("product_id", "product_name")
+    return spark.read.parquet(table_path(root, "links")).join(named, "product_id", "left").select(
+        "link_id", "retail_name", "retail_code", "product_name")
+
+
+def match_new_products(spark: SparkSession, data_dir: str, similarity: float = 0.75) -> DataFrame:
+    """Known products that new workbook links probably belong to, written for review before seeding."""
+    t = tables(spark, data_dir)
+    path = f"{new_output_dir(spark, 'match_new_products')}/matches"
+    M.match_new_products(C.ingest_link_sheets(t.workbook_rows), t.products, similarity).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     frames = {name: getattr(t, name) for name in
@@ -458,3 +483,25 @@ FROM moved m LEFT JOIN l ON l.link_id = m.link_id LEFT JOIN p ON p.product_id =
 QUALIFY run_id IS NULL OR m.link_id IS NULL
   OR row_number() OVER (PARTITION BY run_id, m.link_id ORDER BY price_id DESC) = 1
 """
+
+MATCH_NEW_PRODUCTS_SQL = f"""
+WITH sheet AS ({INGEST_LINK_SHEETS_SQL}),
+found AS (SELECT {_name_sql('url')} AS name FROM (SELECT {_TRIM.format('url')} AS url FROM sheet)),
+new AS (
+  SELECT name, count(*) AS links FROM found
+  WHERE name <> 'Producto Desconocido' AND name NOT IN (SELECT product_name FROM products) GROUP BY name
+),
+known AS (SELECT DISTINCT product_name AS name FROM products WHERE product_name <> 'Producto Desconocido'),
+split AS (
+  SELECT name, links, list_filter(regexp_split_to_array(strip_accents(lower(name)), '[^\\p{{L}}\\p{{Nd}}]+'), lambda w: w <> '') AS w
+  FROM (SELECT name, links FROM new UNION ALL SELECT name, NULL FROM known)
+),
+words AS (
+  SELECT name, links, list_distinct(CASE WHEN regexp_full_match(w[-1], '[0-9]+') THEN w[:-2] ELSE w END) AS w FROM split
+),
+keyed AS (SELECT *, list_sort(list_filter(w, lambda x: regexp_matches(x, '[0-9]'))) AS sizes FROM words WHERE len(w) > 0)
+SELECT a.name AS new_name, b.name AS product_name,
+  CAST(len(list_intersect(a.w, b.w)) AS DOUBLE) / len(list_distinct(list_concat(a.w, b.w))) AS similarity, a.links
+FROM keyed a JOIN keyed b ON a.links IS NOT NULL AND b.links IS NULL AND a.sizes = b.sizes
+WHERE len(list_intersect(a.w, b.w)) >= 0.75 * len(list_distinct(list_concat(a.w, b.w)))
+"""
