@@ -16,8 +16,12 @@ anywhere else is removed.  No index over all texts is ever built:
    else it is one less than that of the position before, so one pass in text
    order yields all matching statistics.
 4. An anchor with very many different segments (the edges of a passage that a
-   large part of the corpus quotes) fits no bin.  Its 400-byte strings are counted by
-   hash instead, pre-aggregated like any other count.
+   large part of the corpus quotes) fits no bin.  Its strings are counted in blocks of
+   neighbouring starts, measured from the anchor.  If the bytes that a block spans stand
+   in several segments, all its strings are repeated, and one of the segments stays as a
+   witness for others.  If the bytes common to the block's strings stand in one segment
+   only, none is.  Segments with equal common bytes go to a bin once they are few enough;
+   the blocks of all others are halved.
 
 On request, passages of more than a number of whole words are removed as well,
 however few bytes they take.  Their strings are runs of one word more than that
@@ -38,11 +42,15 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.frames import free_name
 from shelfscope.llm.words import U64, RangeHash, byte_chunks, find_words, text_buffers
-from shelfscope.session import cut_lineage
+from shelfscope.session import checked_broadcast, cut_lineage
 
 ANCHOR_BYTES = 32
 BIN_BYTES = 1 << 19
 CROWDED = 1_000  # different segments around one anchor
+# Blocks of string starts to begin with; the bytes common to a block's strings must not be none.
+BYTE_BLOCK, WORD_BLOCK = 256, 16
+MAX_BROADCAST_TEXTS = 50_000
+GRID = 1 << 20  # number of a string that starts at its anchor, a multiple of all blocks
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -249,28 +257,92 @@ def _index_bin(length: int, over_words: int | None):
                 table.column("bytes").take(pa.array(places)).to_pylist(), over_words + 1)
             found.append((places[row], low, high))
         rows, low, high = map(np.concatenate, zip(*found))
+        if "low" in table.column_names:  # parts of segments
+            offset = table.column("low").to_numpy()[rows]
+            low, high = low + offset, high + offset
         return pa.table({"segment": table.column("segment").take(pa.array(rows)), "low": low, "high": high})
     return index
 
 
-def _string_rows(length: int, over_words: int | None):
+BLOCK_COLUMNS = "first long, last long, width long, block long, core long, whole long, low long, high long"
+
+
+def _blocks_of(content: bytes, anchor: int, first: int, last: int | None, width: int, length: int, words: int | None):
+    """The strings ``first`` to ``last`` of one segment in blocks of ``width`` starts, by columns of BLOCK_COLUMNS.
+
+    ``words`` is the length of word strings; without it, strings have ``length`` bytes.
+    """
+    data = np.frombuffer(content, np.uint8)
+    hashes, grams = RangeHash(data), np.arange(len(data) - ANCHOR_BYTES + 1)
+    at = int(np.argmax(hashes(grams, grams + ANCHOR_BYTES).view(np.int64) | 1 == anchor | 1))
+    if words:
+        found = find_words(data, np.array([0, len(data)]))
+        start, end, count = found.start, found.end[words - 1:], len(found.start) - words + 1
+        before = int(np.searchsorted(start, at, side="right"))
+    else:
+        start, end, count, before = grams, np.arange(length, len(data) + 1), len(data) - length + 1, at
+    last = count if last is None else last
+    # Strings are numbered from the anchor, so equal strings have equal numbers in all segments.
+    # Those of words have numbers of their own.
+    shift = (3 if words else 1) * GRID - before
+    block = np.arange((first + shift) // width, (last - 1 + shift) // width + 1)
+    begin, stop = block * width - shift, (block + 1) * width - shift
+    a, b = np.maximum(begin, first), np.minimum(stop, last)
+    # Every string of the block covers what lies between the last start and the first end.
+    latest = start[stop - 1] if words else stop - 1
+    soonest = found.end[begin + words - 1] if words else begin + length
+    core, whole = hashes(latest, soonest).view(np.int64), hashes(start[a], end[b - 1]).view(np.int64)
+    return a, b, np.full(len(a), width), block, core, np.where(b - a == width, whole, 0), start[a], end[b - 1]
+
+
+def _count_blocks(length: int, over_words: int | None):
+    names = [c.split()[0] for c in BLOCK_COLUMNS.split(", ")]
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for segment, copies, content in zip(*(batch.column(c).to_pylist()
-                                                  for c in ("segment", "copies", "bytes"))):
-                if segment & 1:
-                    _, low, high, names = _word_strings([content], over_words + 1)
-                else:
-                    low = np.arange(len(content) - length + 1)
-                    high = low + length
-                    names = RangeHash(np.frombuffer(content, np.uint8))(low, high).view(np.int64)
+            found = [_blocks_of(r["bytes"], r["anchor"], r["first"], r["last"], r["width"], length,
+                                over_words + 1 if r["segment"] & 1 else None) for r in batch.to_pylist()]
+            owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+            if found:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(low), segment)), pa.array(np.full(len(low), copies)),
-                     pa.array(low), pa.array(high), pa.array(names)],
-                    names=["segment", "copies", "low", "high", "string"])
+                    [batch.column(c).take(owner) for c in ("anchor", "segment", "bytes")]
+                    + [pa.array(np.concatenate(c)) for c in zip(*found)], names=["anchor", "segment", "bytes", *names])
     return rows
 
 
+def _crowded_repeats(crowded: DataFrame, length: int, over_words: int | None) -> tuple[DataFrame, DataFrame]:
+    """(repeats, rest) for segments of anchors that fit no bin: ``anchor``, ``segment`` and ``bytes``.
+
+    ``repeats`` has ``segment``, ``low`` and ``high``; ``rest`` has parts of segments to be
+    compared in bins: ``segment``, ``low``, ``bytes`` and ``company``, equal for those to be
+    compared.
+    """
+    of_words = F.col("segment").bitwiseAND(1) == 1
+    state = crowded.select("anchor", "segment", "bytes", F.lit(0).cast("long").alias("first"),
+                           F.lit(None).cast("long").alias("last"),
+                           F.when(of_words, WORD_BLOCK).otherwise(BYTE_BLOCK).cast("long").alias("width"))
+    same_start, repeats, rest = ["width", "block"], None, None
+    while True:
+        rows = cut_lineage(state.mapInArrow(_count_blocks(length, over_words),
+                                            f"anchor long, segment long, bytes binary, {BLOCK_COLUMNS}"))
+        shared = (rows.where("whole <> 0").groupBy(*same_start, "whole")
+                  .agg(F.count("*").alias("n"), F.min("segment").alias("witness")).where("n > 1"))
+        marked = rows.join(shared, [*same_start, "whole"], "left")
+        settled = marked.where("n IS NOT NULL").select("segment", "low", "high")
+        open_rows = marked.where("n IS NULL OR segment = witness").drop("n", "witness")
+        sizes = open_rows.groupBy(*same_start, "core").agg(F.count("*").alias("size")).where("size > 1")
+        open_rows = cut_lineage(open_rows.join(sizes, [*same_start, "core"]))
+        few = open_rows.where(F.col("size") <= CROWDED).select(
+            "segment", "low", F.expr("substring(bytes, int(low + 1), int(high - low))").alias("bytes"),
+            F.xxhash64(*same_start, "core").alias("company"))
+        repeats = settled if repeats is None else repeats.unionByName(settled)
+        rest = few if rest is None else rest.unionByName(few)
+        state = open_rows.where(F.col("size") > CROWDED).select(
+            "anchor", "segment", "bytes", "first", "last", F.expr("width div 2").alias("width"))
+        if state.isEmpty():
+            return repeats, rest
+
+
 def repeated_spans(docs: DataFrame, text_hash: str, length: int = 400,
                    over_words: int | None = None) -> DataFrame:
     """Spans to remove from each distinct text: ``text_hash`` and ``spans``, (start, end) in bytes.
@@ -307,14 +379,23 @@ def repeated_spans(docs: DataFrame, text_hash: str, length: int = 400,
                .select("segment", "bytes", F.pmod(F.xxhash64("anchor"), F.lit(bins)).alias("bin"))
                .groupBy("bin").applyInArrow(_index_bin(length, over_words), "segment long, low long, high long"))
 
-    strings = cut.where(F.col("kinds") > CROWDED).mapInArrow(
-        _string_rows(length, over_words), "segment long, copies long, low long, high long, string long")
-    repeated = strings.groupBy("string").agg(F.sum("copies").alias("copies")).where("copies > 1")
-    counted = strings.drop("copies").join(repeated.select("string"), "string").select("segment", "low", "high")
+    crowded = wanted.where(F.col("kinds") > CROWDED)
+    if not crowded.isEmpty():
+        # Few texts hold one of these, so they are found without moving all texts once more.
+        theirs = crowded.groupBy(F.col("at.text_hash").alias(text_hash)).agg(F.collect_list(F.struct(
+            F.col("at.start").alias("start"), F.col("at.size").alias("size"), "anchor", "segment",
+            "copies", "kinds")).alias("_crowded"))
+        pieces = docs.select(text_hash, "text").join(checked_broadcast(theirs, MAX_BROADCAST_TEXTS), text_hash).mapInArrow(
+            _cut_out("_crowded"), "anchor long, segment long, copies long, kinds long, bytes binary")
+        repeats, rest = _crowded_repeats(cut_lineage(pieces.dropDuplicates(["anchor", "segment"])), length, over_words)
+        parts = 1 + (rest.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // BIN_BYTES
+        compared = (rest.withColumn("bin", F.pmod("company", F.lit(parts))).groupBy("bin")
+                    .applyInArrow(_index_bin(length, over_words), "segment long, low long, high long"))
+        indexed = indexed.unionByName(repeats).unionByName(compared)
 
     # A segment with several copies is among the whole ones already.
     single = kinds.where("copies = 1").select("segment", "at.text_hash", "at.start")
-    partly = (indexed.unionByName(counted).join(single, "segment")
+    partly = (indexed.join(single, "segment")
               .select("text_hash", F.struct((F.col("start") + F.col("low")).alias("start"),
                                             (F.col("start") + F.col("high")).alias("end")).alias("span")))
     return whole.unionByName(partly).groupBy("text_hash").agg(F.collect_set("span").alias("spans"))

@@ -17,6 +17,7 @@ from shelfscope.llm.decontamination import benchmark_leaks, without_leaks
 from shelfscope.llm.near_duplicates import keep_one_of_each, near_duplicates
 from shelfscope.llm.page_text import extract_main_text, main_text
 from shelfscope.llm.piece_encoding import PieceTable, encode_documents, encode_units
+from shelfscope.llm import repeated_spans
 from shelfscope.llm.repeated_spans import longest_repeats, removal_digests, without_repeats
 from shelfscope.llm.token_counts import PieceCounter, fitting_characters, prefix_token_counts, total_tokens
 
@@ -110,14 +111,15 @@ def test_longest_repeats_equal_brute_force():
         assert best[bounds[i] + p] == common
 
 
-def test_removed_bytes_equal_brute_force(docs):
-    texts = [(text or "").encode() for _, text, _ in ROWS]
+def _removals(rows: list[tuple]) -> list[str]:
+    """What must be left of (doc_id, text, ...) by counting every string of 400 bytes."""
+    texts = [(row[1] or "").encode() for row in rows]
     seen = {}
     for t in texts:
         for i in range(len(t) - 399):
             seen[t[i:i + 400]] = seen.get(t[i:i + 400], 0) + 1
     expected = []
-    for (doc_id, _, _), t in zip(ROWS, texts):
+    for (doc_id, *_), t in zip(rows, texts):
         gone = np.zeros(len(t) + 1, bool)
         for i in range(len(t) - 399):
             if seen[t[i:i + 400]] > 1:
@@ -125,12 +127,29 @@ def test_removed_bytes_equal_brute_force(docs):
         runs = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
         kept = bytes(b for b, g in zip(t, gone) if not g)
         expected.append(str((doc_id, len(t), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())))
-    assert sorted(str(tuple(r)) for r in removal_digests(docs).collect()) == sorted(expected)
+    return sorted(expected)
+
+
+def test_removed_bytes_equal_brute_force(docs):
+    assert sorted(str(tuple(r)) for r in removal_digests(docs).collect()) == _removals(ROWS)
     cut = {r.doc_id: r.text for r in without_repeats(docs).collect()}
     assert cut[1] == cut[2] == "" and cut[5] is None and cut[12] == ROWS[-1][1]
     assert removal_digests(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("crowded, copies", [(3, 60), (repeated_spans.CROWDED, 1_200)])
+def test_a_passage_that_very_many_texts_quote(spark, monkeypatch, crowded, copies):
+    """Made-up texts that quote all or a part of one passage, some with equal surroundings."""
+    monkeypatch.setattr(repeated_spans, "CROWDED", crowded)
+    passage, pick = sentence(31, 110), random.Random(8)
+    rows = []
+    for i in range(copies):
+        part = passage[pick.randrange(0, 250):][:pick.choice([380, 401, 450, 900])] if i % 3 else passage
+        rows.append((i, f"{sentence(i % (copies // 2), 12)} {part} {sentence(pick.randrange(copies), 12)}"))
+    got = removal_digests(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(str(tuple(r)) for r in got.collect()) == _removals(rows)
+
+
 def test_short_repeated_passages_of_many_words_are_cut(spark):
     """Passages of 51 words go though they are shorter than 400 bytes; those of 50 words stay."""
     passage, shorter = sentence(21, 51), sentence(22, 50)
