@@ -55,15 +55,18 @@ def final_prices(prices: DataFrame) -> DataFrame:
 
 def price_history(prices: DataFrame, links: DataFrame, products: DataFrame,
                   stores: DataFrame) -> DataFrame:
-    """Join prices to links, products and stores (inner joins; inactive links stay)."""
+    """Join prices to links, products and stores (inner joins; inactive links stay).
+
+    Links get their product and store first, so prices are dealt out by link only and those of
+    a product with very many links never meet in one task.
+    """
     p = prices.select("price_id", "link_id", "run_id", "list_price", "promo_price",
                       "final_price", "observed_at")
     lk = links.select("link_id", "product_id", "store_id", "url", "active")
     pr = products.select("product_id", "product_name", "category_id")
     st = checked_broadcast(stores.select("store_id", "store"), DIMENSION_BROADCAST_ROWS)
-    return (p.join(lk, "link_id")
-            .join(pr, "product_id")
-            .join(st, "store_id")
+    placed = lk.join(pr, "product_id").join(st, "store_id")
+    return (p.join(placed, "link_id")
             .select("price_id", "link_id", "run_id", "product_id", "product_name",
                     "category_id", "store_id", "store", "url", "active", "list_price",
                     "promo_price", "final_price", "observed_at"))

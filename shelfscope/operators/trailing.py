@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.session import checked_broadcast
+from shelfscope.session import checked_broadcast, cut_lineage
 
 # Broadcast the hot-key side tables only up to this many keys.
 MAX_BROADCAST_HOT_KEYS = 2000
@@ -41,7 +41,7 @@ def _order(ts: str, tie: str) -> list[Column]:
 
 
 def trailing_sum_count(df: DataFrame, key: str, ts: str, tie: str, value: str,
-                       frame: int = 21, hot_rows: int = 2_000_000,
+                       frame: int = 21, hot_rows: int = 250_000,
                        quantiles: int = 512, tie_bucket: int = 1 << 20,
                        sum_col: str = "hist_sum", count_col: str = "hist_count",
                        sizes: DataFrame | None = None) -> DataFrame:
@@ -60,7 +60,7 @@ def trailing_sum_count(df: DataFrame, key: str, ts: str, tie: str, value: str,
     sizes = df if sizes is None else sizes
 
     counts = sizes.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") > hot_rows).select(key)
+    hot = cut_lineage(counts.filter(F.col("_n") > hot_rows).select(key))
     n_hot = hot.limit(MAX_BROADCAST_HOT_KEYS + 1).count()
     if n_hot == 0:
         # No key is large enough to need splitting: one window partition per key.
@@ -68,10 +68,11 @@ def trailing_sum_count(df: DataFrame, key: str, ts: str, tie: str, value: str,
     if n_hot <= MAX_BROADCAST_HOT_KEYS:
         hot = F.broadcast(hot)
     pcts = [i / quantiles for i in range(1, quantiles)]
-    bounds = (sizes.join(hot, key, "left_semi")
-              .groupBy(key)
-              .agg(F.array_sort(F.array_distinct(
-                  F.percentile_approx(micros, pcts, 10 * quantiles))).alias("_bounds")))
+    bounds = cut_lineage(
+        sizes.join(hot, key, "left_semi")
+        .groupBy(key)
+        .agg(F.array_sort(F.array_distinct(
+            F.percentile_approx(micros, pcts, 10 * quantiles))).alias("_bounds")))
     bounds = checked_broadcast(bounds, MAX_BROADCAST_HOT_KEYS)
 
     rows = df.join(bounds, key, "left")
@@ -99,19 +100,15 @@ def trailing_sum_count(df: DataFrame, key: str, ts: str, tie: str, value: str,
             .withColumn("_lcnt", F.count(value).over(prev)))
 
     hot_rows_df = rows.filter(F.col("_r").isNotNull())
-    tails = (hot_rows_df.filter(F.col("_size") - F.col("_pos") < frame)
-             .select(key, ts, tie, F.col(value).alias("_v"), F.lit(1).alias("_data"),
-                     *[F.lit(None).cast(t).alias(c) for c, t in
-                       (("_r", "int"), ("_pt", "boolean"), ("_tb", "long"))]))
-    probes = (hot_rows_df.filter(F.col("_pos") == 1)
-              .select(key, ts, tie, F.lit(None).cast(df.schema[value].dataType).alias("_v"),
-                      F.lit(0).alias("_data"), "_r", "_pt", "_tb"))
+    # The last rows of each chunk carry their value; its first row asks for those before it.
+    ends = F.array_compact(F.array(F.when(F.col("_size") - F.col("_pos") < frame, F.lit(1)),
+                                   F.when(F.col("_pos") == 1, F.lit(0))))
+    edges = hot_rows_df.select(*chunk, ts, tie, F.col(value).alias("_v"), F.explode(ends).alias("_data"))
     wh = (Window.partitionBy(key)
           .orderBy(*_order(ts, tie), F.col("_data").asc())
           .rowsBetween(-2 * frame, -1))
     collected = F.collect_list(F.when(F.col("_data") == 1, F.col("_v"))).over(wh)
-    halos = (tails.unionByName(probes)
-             .withColumn("_h", collected)
+    halos = (edges.withColumn("_h", collected)
              .filter(F.col("_data") == 0)
              .select(*chunk, F.slice("_h", F.greatest(F.size("_h") - frame + 1, F.lit(1)),
                                      frame).alias("_halo")))

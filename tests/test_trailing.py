@@ -103,3 +103,12 @@ def test_hot_products_are_dealt_out_by_chunk(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     plain = A.audit(*tables, hot_rows=10**9)
     assert_same_rows(got, plain.select("price_id", "history_count", "verdict").collect())
+
+
+def test_rows_of_one_large_key_are_spread_over_tasks(spark):
+    rows = spark.range(300_000).select(
+        F.lit(1).alias("k"), F.timestamp_seconds("id").alias("ts"), "id", F.col("id").cast("decimal(12,2)").alias("v"))
+    out = trailing_sum_count(rows, "k", "ts", "id", "v")
+    sizes = out.groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 150_000
+    assert out.where("hist_count <> least(id, 21)").count() == 0
