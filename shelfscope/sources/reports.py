@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.session import checked_broadcast
+from shelfscope.session import checked_broadcast, cut_lineage
 
 FAILURE_REPORT_COLUMNS = ["url", "store", "name", "error_type", "list_price"]
 # Per-block and per-file rows are broadcast up to this many, else shuffled.
@@ -53,10 +53,12 @@ def _unbalanced(text: Column) -> Column:
 def numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every line of the files under ``path`` with its file and 1-based line number."""
     paths = [path] if isinstance(path, str) else list(path)
-    lines = (spark.read.option("recursiveFileLookup", "true").text(paths)
-             .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("file"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_rid")))
+    # Reports are many small files, slow to open, so they are read once.
+    lines = cut_lineage(
+        spark.read.option("recursiveFileLookup", "true").text(paths)
+        .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_block_start").alias("_block"),
+                F.monotonically_increasing_id().alias("_rid")))
     blocks = lines.groupBy("file", "_block").agg(F.min("_rid").alias("_first"),
                                                  F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(

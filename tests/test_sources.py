@@ -163,3 +163,13 @@ def test_a_wide_header_whose_names_span_lines(spark, tmp_path):
     (tmp_path / "y.csv").write_text("c\n", encoding="utf-8")
     rows = read_csv_by_header(spark, str(tmp_path), [names[0], names[89]])
     assert [tuple(r)[:2] for r in rows.collect()] == [("0", "89")]
+
+
+def test_report_files_are_read_once(spark, tmp_path):
+    # Made-up reports, which go away before their lines are used.
+    report = tmp_path / "report.csv"
+    report.write_text("url,store\nhttps://a.example/p,A\nhttps://b.example/p,B,extra\n")
+    accepted, rejected = read_reports(spark, str(tmp_path), ["url", "store"])
+    report.unlink()
+    assert [(r.line, r.url, r.store) for r in accepted.collect()] == [(2, "https://a.example/p", "A")]
+    assert [r.line for r in rejected.collect()] == [3]
