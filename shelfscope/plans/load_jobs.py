@@ -47,23 +47,23 @@ def load_snapshot(spark: SparkSession, raw: DataFrame, base_prices: DataFrame,
     batch = (raw.filter(F.col("snapshot_ts") == F.lit(snapshot_ts))
              .dropDuplicates(["snapshot_ts", "seq"]))
     gate = L.quality_gate(batch, min_positive).first()
+    this_run = spark.createDataFrame([(int(run_id),)], "run_id bigint")
     if gate is None:  # empty input opens no run
         return empty_run(spark)
     attempted = int(gate["rows"])
     if not gate["passed"] and not skip_gate:
-        store.write_prices(spark.createDataFrame([], SCHEMAS["prices"]), [int(run_id)])
+        store.write_prices(spark.createDataFrame([], SCHEMAS["prices"]), this_run)
         store.write_runs("runs", _ledger_row(spark, run_id, snapshot_ts, FAILED_STATUS,
                                              attempted, 0, f"quality gate: {gate['reason']}"))
         return empty_run(spark)
 
     rows = L.price_rows(L.dedupe_batch(batch), run_id, observed_at)
-    this_run = spark.createDataFrame([(int(run_id),)], "run_id bigint")
     base_id = store.max_price_id(base_prices, except_runs=this_run)
     rows = (assign_ids(rows, ["link_id"], base_id, "price_id")
             .withColumn("is_real_offer", F.lit(None).cast("boolean"))
             .withColumn("is_trap", F.lit(False))
             .select(*PRICE_COLUMNS))
-    store.write_prices(rows, [int(run_id)])
+    store.write_prices(rows, this_run)
     recon = L.load_reconciliation(batch).withColumn("run_id", F.lit(int(run_id)).cast("long"))
     store.write_runs("load_reconciliation", recon)
     written = store.stored_prices().filter(F.col("run_id") == F.lit(int(run_id)))

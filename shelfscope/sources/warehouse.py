@@ -1,10 +1,13 @@
 """The price store: loaded runs kept beside the base price table.
 
-Prices loaded by the load jobs go to ``<root>/prices``, partitioned by
-``run_id``.  Writing a run uses dynamic partition overwrite, so loading or
-replaying a run again replaces exactly that run's rows and nothing else.
+Prices loaded by the load jobs go to ``<root>/prices``, one folder per load:
+a single run, or all runs of one batch of the stream, so a backlog of many
+runs takes few files.  Each row keeps the time of its load.  Of a run that was
+loaded more than once only the newest load counts, and repeating a load
+replaces its folder (dynamic partition overwrite), so loading or replaying a
+run again replaces exactly that run's rows and nothing else.
 The run ledger (``<root>/runs``) and the per-stage counts
-(``<root>/load_reconciliation``) are partitioned the same way.
+(``<root>/load_reconciliation``) are kept the same way.
 
 The current price table is the base table with every run present in the
 store replaced by the store's rows (:meth:`PriceStore.prices`).
@@ -12,10 +15,12 @@ store replaced by the store's rows (:meth:`PriceStore.prices`).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.session import work_dir
+from shelfscope.session import checked_broadcast, work_dir
 
 PRICE_COLUMNS = ["price_id", "link_id", "run_id", "list_price", "promo_price", "final_price",
                  "is_real_offer", "is_trap", "observed_at"]
@@ -23,6 +28,7 @@ LEDGER_COLUMNS = ["run_id", "started_at", "status", "items_attempted", "items_lo
                   "error_log"]
 OK_STATUS = "exitoso"
 FAILED_STATUS = "fallido"
+MAX_BROADCAST_RUNS = 200_000
 
 
 class PriceStore:
@@ -46,22 +52,29 @@ class PriceStore:
         if not self._exists(name):
             return None
         df = self.spark.read.parquet(self.path(name))
-        # The run id comes back from the folder names, where it reads as int.
-        return df.withColumn("run_id", F.col("run_id").cast("long"))
+        newest = df.groupBy("run_id").agg(F.max("loaded_at").alias("loaded_at"))
+        return (df.join(checked_broadcast(newest, MAX_BROADCAST_RUNS), ["run_id", "loaded_at"], "left_semi")
+                .drop("loaded_at", "load"))
 
-    def write_prices(self, df: DataFrame, run_ids: list[int]) -> None:
-        """Replace the prices of ``run_ids``, also of those without a row in ``df``.
+    def write_prices(self, df: DataFrame, runs: DataFrame, load: str | None = None) -> None:
+        """Replace the prices of ``runs`` (``run_id``), also of those without a row in ``df``.
 
-        Only partitions that get a row are overwritten, so each run gets a
-        marker row without a price id, which :meth:`stored_prices` leaves out.
+        Only runs that get a row are replaced, so each run gets a marker row
+        without a price id, which :meth:`stored_prices` leaves out.
         """
-        markers = self.spark.createDataFrame([(r,) for r in run_ids], "run_id bigint")
-        self.write_runs("prices", df.unionByName(markers, allowMissingColumns=True))
+        rows = df.unionByName(runs.select("run_id"), allowMissingColumns=True)
+        self.write_runs("prices", rows.hint("rebalance", "run_id"), load)
+
+    def write_runs(self, name: str, df: DataFrame, load: str | None = None) -> None:
+        """Replace the rows of the runs present in ``df`` (others stay).
 
-    def write_runs(self, name: str, df: DataFrame) -> None:
-        """Replace the partitions of the runs present in ``df`` (others stay)."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(self.path(name)))
+        ``load`` names what is loaded, the same when it is repeated; without it every run is
+        a load of its own.
+        """
+        key = F.lit(load) if load else F.concat(F.lit("run-"), F.col("run_id"))
+        (df.withColumns({"loaded_at": F.lit(time.time_ns()), "load": key})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load").parquet(self.path(name)))
 
     def stored_prices(self) -> DataFrame | None:
         stored = self.read("prices")

@@ -4,14 +4,17 @@ Raw rows are read as a file stream.  Each micro-batch is processed by
 ``foreachBatch`` in three idempotent steps, so a restart from the
 checkpoint (which may replay the last batch) never loses or doubles a run:
 
-1. the batch's rows are staged under
-   ``staging/snapshot_ts=<t>/batch_id=<n>`` (overwritten when the batch is
+1. what runs are built from is staged under
+   ``staging/snapshot_day=<d>/batch_id=<n>`` (overwritten when the batch is
    replayed);
 2. every snapshot touched by the batch is rebuilt from all staged rows of
    that snapshot, so a snapshot that lands twice, late or split over
    batches still gives one run; landed copies collapse in the dedupe step;
-3. the rebuilt runs replace their partitions of the price store and their
-   ledger rows (dynamic partition overwrite).
+3. the rebuilt runs replace their earlier rows in the price store and its
+   ledger.
+
+Folders stand for days and batches, never for single snapshots, so a backlog of
+very many snapshots takes few files.
 
 A run's id comes from its snapshot (``unix_micros(snapshot_ts)``), so the
 mapping is fixed across restarts.
@@ -24,13 +27,14 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import loading as L
 from shelfscope.operators.ids import assign_ids
-from shelfscope.session import checked_broadcast
+from shelfscope.session import checked_broadcast, cut_lineage
 from shelfscope.sources.warehouse import FAILED_STATUS, OK_STATUS, PRICE_COLUMNS, PriceStore
 from shelfscope.streaming.files import stream_files
 from shelfscope.tables import SCHEMAS
 
 FILES_PER_TRIGGER = 200
 MAX_BROADCAST_SNAPSHOTS = 100_000
+STAGED_COLUMNS = ["snapshot_ts", "seq", "link_id", "list_price", "promo_price"]
 OUTPUT = ["snapshot_ts", "link_id", "list_price", "promo_price", "final_price"]
 
 
@@ -38,22 +42,30 @@ def run_id_of(snapshot_ts) -> F.Column:
     return F.unix_micros(snapshot_ts)
 
 
+def _day_of(snapshot_ts) -> F.Column:
+    """Days since 1970 in UTC, whatever the session's time zone."""
+    return F.floor(F.unix_micros(snapshot_ts) / 86_400_000_000)
+
+
 def _process(store: PriceStore, base_prices: DataFrame, min_positive: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged_path = store.path("staging")
-        (batch.withColumn("batch_id", F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_ts", "batch_id").parquet(staged_path))
-        # A batch touches a handful of snapshots (runs are made a few times a
-        # day), so their times are read to the driver and prune the staged
-        # folders by name: only the touched snapshots' files are opened.
-        touched_ts = [r[0] for r in batch.select("snapshot_ts").distinct().collect()]
-        touched = spark.createDataFrame([(t,) for t in touched_ts], "snapshot_ts timestamp")
-        staged = spark.read.schema(batch.schema.add("batch_id", "long")).parquet(staged_path)
-        raw = (staged.filter(F.col("snapshot_ts").isin(touched_ts)).drop("batch_id")
+        staged_path, load = store.path("staging"), f"batch-{batch_id}"
+        rows = (batch.select(*STAGED_COLUMNS).where("snapshot_ts IS NOT NULL")
+                .withColumns({"snapshot_day": _day_of(F.col("snapshot_ts")), "batch_id": F.lit(int(batch_id))}))
+        (rows.hint("rebalance", "snapshot_day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("snapshot_day", "batch_id").parquet(staged_path))
+        staged = spark.read.schema(rows.schema).parquet(staged_path)
+        touched = cut_lineage(staged.where(F.col("batch_id") == int(batch_id)).select("snapshot_ts").distinct())
+        # The days that a batch touches prune the staged folders by name.
+        days = [r[0] for r in touched.select(_day_of(F.col("snapshot_ts"))).distinct().collect()]
+        if not days:
+            return
+        raw = (staged.where(F.col("snapshot_day").isin(days)).select(*STAGED_COLUMNS)
+               .join(checked_broadcast(touched, MAX_BROADCAST_SNAPSHOTS), "snapshot_ts", "left_semi")
                .dropDuplicates(["snapshot_ts", "seq"]))
-        gate = L.quality_gate(raw, min_positive)
+        gate = cut_lineage(L.quality_gate(raw, min_positive))
         passed = gate.filter(F.col("passed")).select("snapshot_ts")
         deduped = L.dedupe_batch(raw).join(
             checked_broadcast(passed, MAX_BROADCAST_SNAPSHOTS), "snapshot_ts", "left_semi")
@@ -67,8 +79,8 @@ def _process(store: PriceStore, base_prices: DataFrame, min_positive: int):
                     F.lit(None).cast("boolean").alias("is_real_offer"),
                     F.lit(False).alias("is_trap")))
         rows = assign_ids(rows, ["run_id", "link_id"], base_id, "price_id").select(*PRICE_COLUMNS)
-        store.write_prices(rows, [r[0] for r in runs.collect()])
-        loaded = store.stored_prices().join(runs, "run_id", "left_semi").groupBy("run_id").agg(F.count(F.lit(1)).alias("items_loaded"))
+        store.write_prices(rows, runs, load)
+        loaded = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("items_loaded"))
         ledger = (gate.select(run_id_of(F.col("snapshot_ts")).alias("run_id"),
                               F.col("snapshot_ts").alias("started_at"),
                               F.col("rows").alias("items_attempted"), "passed", "reason")
@@ -81,7 +93,7 @@ def _process(store: PriceStore, base_prices: DataFrame, min_positive: int):
                           F.when(~F.col("passed"), F.concat(F.lit("quality gate: "),
                                                             F.col("reason")))
                           .alias("error_log")))
-        store.write_runs("runs", ledger)
+        store.write_runs("runs", ledger, load)
     return handle
 
 

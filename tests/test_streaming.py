@@ -13,7 +13,7 @@ from shelfscope.plans import streaming_jobs as P
 from shelfscope.sources.warehouse import PriceStore
 from shelfscope.streaming import incremental_load as IL
 from shelfscope.streaming import latest_verdicts as LV
-from shelfscope.tables import read_table
+from shelfscope.tables import SCHEMAS, read_table
 from tests.conftest import sf_dir
 
 
@@ -79,6 +79,29 @@ def test_incremental_load_one_run_per_snapshot(spark):
     assert store.read("runs").count() == snaps
 
 
+def test_a_backlog_of_many_snapshots_takes_few_files(spark):
+    work = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
+    landing, store = f"{work}/landing", PriceStore(spark, f"{work}/store")
+    base = spark.createDataFrame([], SCHEMAS["prices"])
+
+    def land(snapshots, seq, price):
+        rows = spark.range(snapshots).selectExpr(
+            "timestamp_seconds(1700000000 + id * 60) AS snapshot_ts", f"{seq}L AS seq", "7L AS link_id",
+            f"'{price}' AS list_price")
+        columns = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in SCHEMAS["raw_observations"]]
+        rows.select(*columns).coalesce(1).write.mode("append").parquet(landing)
+        IL.start(spark, landing, base, store, f"{work}/ckpt").awaitTermination()
+
+    land(60, 1, 10)
+    files = [f for _, _, names in os.walk(store.root) for f in names if f.endswith(".parquet")]
+    assert len(files) < 30
+    land(2, 2, 20)  # late rows of the first two snapshots
+    loaded = IL.loaded_rows(store)
+    assert sorted(int(r.list_price) for r in loaded.collect()) == [10] * 58 + [20] * 2
+    assert loaded.select("snapshot_ts").distinct().count() == store.read("runs").count() == 60
+
+
 def test_registered_streaming_jobs_run(spark):
     assert P.incremental_load(spark, sf_dir("sf0.001")).count() > 0
     assert P.streaming_latest_verdicts(spark, sf_dir("sf0.001")).count() > 0
