@@ -53,11 +53,13 @@ def _successors(lines: DataFrame) -> DataFrame:
     events = assign_ids(taking.unionByName(leaving), ["url", "t", "arrival"], 0, "place")
     taker = F.when(F.col("arrival") == 0, F.struct("url", "t"))
     events = events.withColumn("stretch", F.floor(F.col("place") / STRETCH)).withColumn("taker", taker)
-    after = Window.partitionBy("stretch").orderBy("place").rowsBetween(1, Window.unboundedFollowing)
-    later = Window.orderBy("stretch").rowsBetween(1, Window.unboundedFollowing)
+    # Read backwards: a frame that grows from row to row takes one pass, one that shrinks is
+    # gone through again for every row.
+    after = Window.partitionBy("stretch").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
     firsts = events.groupBy("stretch").agg(F.min_by("taker", F.when(F.col("taker").isNotNull(), F.col("place"))).alias("f"))
-    firsts = firsts.select("stretch", F.first("f", ignorenulls=True).over(later).alias("beyond"))
-    found = (events.withColumn("found", F.first("taker", ignorenulls=True).over(after))
+    firsts = firsts.select("stretch", F.last("f", ignorenulls=True).over(later).alias("beyond"))
+    found = (events.withColumn("found", F.last("taker", ignorenulls=True).over(after))
              .join(checked_broadcast(firsts, MAX_BROADCAST_ROWS), "stretch", "left")
              .withColumn("found", F.coalesce("found", "beyond")))
     return found.where("arrival = 1 AND found.url = url").select("t", F.col("found.t").alias("next"))

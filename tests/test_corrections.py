@@ -61,3 +61,12 @@ def test_sheets_are_read_as_typed(spark, tmp_path):
     (folder / "x.csv").write_text('nuevo_link,nota,viejo_link\nb,,a\n,,\n"c\nd",x," e"\n', encoding="utf-8")
     rows = read_correction_sheets(spark, str(tmp_path)).orderBy("line").collect()
     assert [tuple(r) for r in rows] == [(T0, 1, "a", "b"), (T0, 2, None, None), (T0, 3, " e", "c\nd")]
+
+
+def test_each_line_finds_its_successor_in_one_pass(spark):
+    """Frames that shrink from row to row take time with the square of a stretch."""
+    lines = spark.range(1, 3001).selectExpr("id AS t", "concat('u', id) AS old", "concat('u', id + 1) AS new",
+                                            "false AS retire")
+    found = C._successors(lines)
+    assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert found.where("next = t + 1").count() == found.count() == 2999
