@@ -152,20 +152,37 @@ def compare_pack_sizes(prices: DataFrame, links: DataFrame, products: DataFrame,
                            F.coalesce(F.col("_least") < F.col("_each"), F.lit(False)).alias("overpriced"))
 
 
-def basket_inflation(history: DataFrame, names: DataFrame) -> DataFrame:
+def _newest_month(prices: DataFrame, links: DataFrame):
+    """First day of the newest month with a price of one of ``links``; None without any.
+
+    Months are tried from the newest on, so usually the prices of one month meet the links.
+    """
+    month, earlier = F.trunc("observed_at", "month"), prices
+    while (last := earlier.agg(F.max(month)).first()[0]) is not None:
+        if not prices.where(month == F.lit(last)).join(links, "link_id", "left_semi").isEmpty():
+            break
+        earlier = prices.where(month < F.lit(last))
+    return last
+
+
+def basket_inflation(prices: DataFrame, links: DataFrame, products: DataFrame, stores: DataFrame,
+                     names: DataFrame) -> DataFrame:
     """Cost of a basket at each store at the end of every month, and its change without new items.
 
-    ``history`` has ``store``, ``product_name``, ``observed_at`` and prices; ``names`` the
-    basket's ``product_name``.  A name costs what its newest row at the store says, however old.
-    Months run from the store's first basket price to the newest row of all.  The change
-    compares names that had a price a month earlier; it is null in a store's first month.
+    ``names`` has the basket's ``product_name``.  A name costs what its newest row at the store
+    says, however old.  Months run from the store's first basket price to the newest row of all.
+    The change compares names that had a price a month earlier; it is null in a store's first month.
     """
-    month = F.trunc("observed_at", "month")
-    rows = history.where(F.col("observed_at").isNotNull())
-    last = rows.agg(F.max(month)).first()[0]
-    paid = effective_price(F.col("list_price"), F.col("promo_price"))
-    monthly = (rows.join(names, "product_name", "left_semi").groupBy("store", "product_name", month.alias("month"))
-               .agg(F.max_by(paid, F.struct("observed_at", "price_id")).alias("price")))
+    st = checked_broadcast(stores.select("store_id", "store"), DIMENSION_BROADCAST_ROWS)
+    placed = (links.select("link_id", "product_id", "store_id")
+              .join(products.select("product_id", "product_name"), "product_id").join(st, "store_id"))
+    paid = prices.where(F.col("observed_at").isNotNull()).select(
+        "link_id", "price_id", "observed_at",
+        effective_price(F.col("list_price"), F.col("promo_price")).alias("paid"))
+    last = _newest_month(paid.select("link_id", "observed_at"), placed)
+    monthly = (paid.join(placed.join(names, "product_name", "left_semi"), "link_id")
+               .groupBy("store", "product_name", F.trunc("observed_at", "month").alias("month"))
+               .agg(F.max_by("paid", F.struct("observed_at", "price_id")).alias("price")))
     item = Window.partitionBy("store", "product_name").orderBy("month")
     until = F.coalesce(F.add_months(F.lead("month").over(item), -1), F.lit(last).cast("date"))
     every = (monthly.withColumn("until", until).withColumn("earlier", F.lag("price").over(item))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import offers as O
-from shelfscope.operators.audit import audit, price_history
+from shelfscope.operators.audit import audit
 from shelfscope.plans.audit import AUDIT_PRICES_SQL
 from shelfscope.plans.common import tables
 from shelfscope.plans.reports import basket_names
@@ -36,8 +36,7 @@ def compare_pack_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_inflation(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
     t = tables(spark, data_dir)
-    return O.basket_inflation(price_history(t.prices, t.links, t.products, t.stores),
-                              basket_names(spark, data_dir, names))
+    return O.basket_inflation(t.prices, t.links, t.products, t.stores, basket_names(spark, data_dir, names))
 
 
 PROMO_EPISODES_SQL = """

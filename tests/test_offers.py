@@ -102,3 +102,29 @@ def test_a_replay_of_a_replay(spark):
     replays, repeated = replayed_runs(prices)
     assert sorted(map(tuple, replays.collect())) == [(2, 1), (3, 1), (3, 2)]
     assert sorted((r.price_id, r.replayed_run_id) for r in repeated.collect()) == [(2, 1), (3, 1), (5, 2), (6, 1), (7, 1), (8, 1)]
+
+
+def test_basket_months_end_with_the_newest_price_of_a_known_link(spark):
+    """Made-up prices; the newest one belongs to a link that the catalog lacks."""
+    times = [datetime.datetime(2026, m, 5) for m in (1, 2, 4, 7)]
+    prices = spark.createDataFrame(
+        [(i, link, D(10 + i), None, t) for i, (link, t) in enumerate(zip((1, 1, 2, 3), times))],
+        "price_id long, link_id long, list_price decimal(12,2), promo_price decimal(12,2), observed_at timestamp")
+    links = spark.createDataFrame([(1, 1, 1), (2, 2, 1)], "link_id long, product_id long, store_id long")
+    products = spark.createDataFrame([(1, "milk"), (2, "bread")], "product_id long, product_name string")
+    stores = spark.createDataFrame([(1, "A")], "store_id long, store string")
+    names = spark.createDataFrame([("milk",)], "product_name string")
+    got = O.basket_inflation(prices, links, products, stores, names).orderBy("month").collect()
+    assert [(r.month.month, r.total) for r in got] == [(1, D(10)), (2, D(11)), (3, D(11)), (4, D(11))]
+
+
+def test_basket_prices_are_shuffled_as_one_amount(spark):
+    """List and promo price become the price paid before prices meet their links."""
+    folder = os.path.join(data_root(), "odd")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = offers.basket_inflation(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "list_price" not in plan[:plan.rindex("Join Inner, (link_id")]
