@@ -77,6 +77,21 @@ def test_copies_that_share_four_fifths_are_dropped(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
 
 
+def test_whole_texts_are_shuffled_once_to_keep_one_of_each(spark):
+    """Made-up rows, one of them repeated: those joined by id and text are not dealt out again."""
+    rows = [(1, sentence(21, 40)), (1, sentence(21, 40)), (None, sentence(22, 40)), (None, sentence(22, 40))]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[:plan.index("SortMergeJoin")]
+        assert sorted(map(str, kept.collect())) == sorted({str(r) for r in kept.collect()})
+        assert kept.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_a_large_group_of_near_copies_is_linked_exactly(spark):
     """Hundreds of copies with one or several words changed, compared in blocks."""
     base, rows = sentence(9, 150).split(), []
