@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from shelfscope.plans import link_health, snapshots
@@ -173,3 +174,16 @@ def test_report_files_are_read_once(spark, tmp_path):
     report.unlink()
     assert [(r.line, r.url, r.store) for r in accepted.collect()] == [(2, "https://a.example/p", "A")]
     assert [r.line for r in rejected.collect()] == [3]
+
+
+def test_backup_files_are_listed_and_read_once(spark, tmp_path, monkeypatch):
+    """Made-up backups: records of one cell, of several lines, and with fewer or more cells than the header."""
+    (tmp_path / "a.csv").write_text('name\n"say ""a""\nb"\n""\nplain,more\n', encoding="utf-8")
+    (tmp_path / "b.csv").write_text('url,"na,me",name\nu,,"x\ny"\nshort\n"",1,2,3\n', encoding="utf-8")
+    reads, read = [], DataFrameReader.csv
+    monkeypatch.setattr(DataFrameReader, "csv", lambda self, *a, **k: reads.append(a) or read(self, *a, **k))
+    rows = read_csv_by_header(spark, str(tmp_path), ["name", "url", "na,me"]).collect()
+    assert len(reads) == 1
+    assert sorted((r.file[-5:], r.position, r.name, r.url, r["na,me"]) for r in rows) == [
+        ("a.csv", 0, 'say "a"\nb', None, None), ("a.csv", 1, "", None, None), ("a.csv", 2, "plain", None, None),
+        ("b.csv", 0, "x\ny", "u", None), ("b.csv", 1, None, "short", None), ("b.csv", 2, "2", "", "1")]
